@@ -1,0 +1,4 @@
+-- Titles of films without any inventory copy.
+SELECT f.title
+FROM film f
+WHERE NOT EXISTS (SELECT 1 FROM inventory i WHERE i.film_id = f.film_id)

@@ -1,0 +1,6 @@
+-- Films per category name: joined link rows, NULL names counted as 0.
+SELECT c.name, count(c.name) AS count_df
+FROM film_category fc
+JOIN film f ON fc.film_id = f.film_id
+JOIN category c ON fc.category_id = c.category_id
+GROUP BY c.name

@@ -1,0 +1,19 @@
+-- Top three actor names in category Children plus every name whose count repeats.
+WITH b AS (
+    SELECT a.first_name, a.last_name, count(*) AS film_count
+    FROM actor a
+    JOIN film_actor fa ON a.actor_id = fa.actor_id
+    JOIN film f ON fa.film_id = f.film_id
+    JOIN film_category fc ON f.film_id = fc.film_id
+    JOIN category c ON fc.category_id = c.category_id
+    WHERE c.name = 'Children'
+    GROUP BY a.first_name, a.last_name
+)
+SELECT * FROM (
+    SELECT * FROM b
+    ORDER BY film_count DESC, first_name ASC NULLS FIRST, last_name ASC NULLS FIRST
+    LIMIT 3
+)
+UNION ALL
+SELECT * FROM b
+WHERE film_count IN (SELECT film_count FROM b GROUP BY film_count HAVING count(*) > 1)
