@@ -1,8 +1,8 @@
 """The seven rental reports.
 
-Each report takes a :class:`~reelstats.sources.tables.Catalog` (or a folder
-path) and returns a lazy DataFrame. Every row of the fact tables counts as
-stored: repeated rows and every saved version of a rental take part, as the
+Each report takes a session and a :class:`~reelstats.sources.tables.Catalog`
+(or a folder path) and returns a lazy DataFrame. Every row of the fact tables
+counts as stored: repeated rows and every saved version of a rental take part, as the
 reports have always been defined over the raw extracts.
 
 Scale notes. Joins through the bridges ``film_actor`` and ``film_category``
@@ -57,7 +57,7 @@ def rental_rows_per_film(cat: Catalog) -> DataFrame:
     )
 
 
-def films_per_category(source: str | Catalog, spark: SparkSession | None = None) -> DataFrame:
+def films_per_category(spark: SparkSession, source: str | Catalog) -> DataFrame:
     """Films in each category name, largest count first.
 
     ``count_df`` counts joined link rows whose category name is not NULL, so a
@@ -97,7 +97,7 @@ def actor_rental_counts(cat: Catalog) -> DataFrame:
 
 
 def top_actors_by_rentals(
-    source: str | Catalog, spark: SparkSession | None = None, k: int = DEFAULT_TOP_ACTORS
+    spark: SparkSession, source: str | Catalog, k: int = DEFAULT_TOP_ACTORS
 ) -> DataFrame:
     """The ``k`` actor names whose films were rented most.
 
@@ -158,7 +158,7 @@ def category_payments(cat: Catalog) -> DataFrame:
     )
 
 
-def revenue_per_category(source: str | Catalog, spark: SparkSession | None = None) -> DataFrame:
+def revenue_per_category(spark: SparkSession, source: str | Catalog) -> DataFrame:
     """Payments for each category name's films, largest first.
 
     A film in two categories gives its full revenue to both; refunds count.
@@ -167,7 +167,7 @@ def revenue_per_category(source: str | Catalog, spark: SparkSession | None = Non
     return category_payments(cat).orderBy(F.desc("film_amount"), F.asc_nulls_first("name"))
 
 
-def films_not_in_inventory(source: str | Catalog, spark: SparkSession | None = None) -> DataFrame:
+def films_not_in_inventory(spark: SparkSession, source: str | Catalog) -> DataFrame:
     """Titles of films with no copy, in binary (code point) order; duplicates kept."""
     cat = catalog(spark, source)
     inv = cat.table("inventory").select("film_id").where(F.col("film_id").isNotNull())
@@ -206,8 +206,8 @@ def category_actor_film_counts(cat: Catalog, category: str = DEFAULT_CATEGORY) -
 
 
 def top_category_actors(
+    spark: SparkSession,
     source: str | Catalog,
-    spark: SparkSession | None = None,
     category: str = DEFAULT_CATEGORY,
     k: int = DEFAULT_TOP_CATEGORY_ACTORS,
 ) -> DataFrame:
@@ -252,7 +252,7 @@ def store_places(cat: Catalog) -> DataFrame:
     )
 
 
-def store_city_activity(source: str | Catalog, spark: SparkSession | None = None) -> DataFrame:
+def store_city_activity(spark: SparkSession, source: str | Catalog) -> DataFrame:
     """Rental rows by the renting store's city and the customer's active flag.
 
     Ordered by active, country, city ascending with NULL last.
@@ -331,8 +331,8 @@ def category_hours_by_city(
 
 
 def category_city_hours(
+    spark: SparkSession,
     source: str | Catalog,
-    spark: SparkSession | None = None,
     patterns: tuple[str, ...] = DEFAULT_CITY_PATTERNS,
     half_even: bool = False,
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 # Column kinds and the Spark types accepted for each.
 INTEGER = "integer"
@@ -129,3 +130,30 @@ def catalog(spark: SparkSession | None, source: str | Catalog) -> Catalog:
     if session is None:
         raise ValueError("reading a folder needs a SparkSession")
     return Catalog(session, source)
+
+
+def _fields_or_none(cat: Catalog, name: str) -> dict[str, T.DataType]:
+    """Column types of table ``name``, or no columns when it cannot be read."""
+    try:
+        df = cat._frames[name] if name in cat._frames else cat.spark.read.parquet(cat.path(name))
+    except (AnalysisException, KeyError):
+        return {}
+    return {f.name: f.dataType for f in df.schema.fields}
+
+
+def schema_report(spark: SparkSession, source: str | Catalog) -> DataFrame:
+    """One row per required column: (table_name, column_name, present, type_ok).
+
+    Built from the table schemas alone; no data is read. Unlike
+    :meth:`Catalog.check_all` it does not raise, so it can be stored as an
+    audit of the inputs.
+    """
+    cat = catalog(spark, source)
+    rows = []
+    for name, columns in REQUIRED_COLUMNS.items():
+        fields = _fields_or_none(cat, name)
+        for column, kind in columns:
+            present = column in fields
+            rows.append((name, column, present, present and type_ok(fields[column], kind)))
+    schema = "table_name string, column_name string, present boolean, type_ok boolean"
+    return cat.spark.createDataFrame(rows, schema)
