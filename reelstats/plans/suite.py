@@ -36,7 +36,7 @@ REPORT_ORDER = [
 def default_output_root(spark: SparkSession) -> str:
     """Where results go when no folder is given: under the cluster's shared
     checkpoint folder, else under the SQL warehouse folder."""
-    shared = spark.sparkContext.getCheckpointDir() or checkpoint_root(spark)
+    shared = checkpoint_root(spark) or spark.sparkContext.getCheckpointDir()
     base = shared or spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/{OUTPUT_FOLDER}"
 

@@ -15,7 +15,7 @@ FOLDERS = ["sf0.001", "sf0.01", "odd"]
 @pytest.mark.parametrize("name", sorted(reports.REPORTS))
 def test_report_matches_sql(spark, folder, name):
     cat = Catalog(spark, data_dir(folder))
-    df = reports.REPORTS[name](cat)
+    df = reports.REPORTS[name](spark, cat)
     assert_same_bag(df, duck(data_dir(folder)), plan_sql(name))
 
 
@@ -25,22 +25,22 @@ def _values(df, col):
 
 def test_sorted_reports_keep_order(spark):
     cat = Catalog(spark, data_dir("sf0.01"))
-    counts = _values(reports.films_per_category(cat), "count_df")
+    counts = _values(reports.films_per_category(spark, cat), "count_df")
     assert counts == sorted(counts, reverse=True)
-    amounts = _values(reports.revenue_per_category(cat), "film_amount")
+    amounts = _values(reports.revenue_per_category(spark, cat), "film_amount")
     assert amounts == sorted(amounts, reverse=True)
-    titles = _values(reports.films_not_in_inventory(cat), "title")
+    titles = _values(reports.films_not_in_inventory(spark, cat), "title")
     assert titles == sorted(titles)
-    hours = _values(reports.category_city_hours(cat), "sum_hours")
+    hours = _values(reports.category_city_hours(spark, cat), "sum_hours")
     assert hours == sorted(hours, reverse=True) and all(h > 0 for h in hours)
-    top = reports.top_actors_by_rentals(cat).collect()
+    top = reports.top_actors_by_rentals(spark, cat).collect()
     assert len(top) <= 10
     keys = [(-r.rent_quantity, r.first_name or "", r.last_name or "") for r in top]
     assert keys == sorted(keys)
 
 
 def test_store_city_activity_order_nulls_last(spark):
-    rows = reports.store_city_activity(Catalog(spark, data_dir("odd"))).collect()
+    rows = reports.store_city_activity(spark, Catalog(spark, data_dir("odd"))).collect()
     big = "\U0010ffff"
     keys = [
         (r.active is None, r.active or 0, r.country is None, r.country or big, r.city is None, r.city or big)
@@ -50,5 +50,5 @@ def test_store_city_activity_order_nulls_last(spark):
 
 
 def test_top_actor_plan_is_top_k(spark):
-    plan = reports.top_actors_by_rentals(Catalog(spark, data_dir("sf0.001")))._jdf.queryExecution().executedPlan().toString()
+    plan = reports.top_actors_by_rentals(spark, Catalog(spark, data_dir("sf0.001")))._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
