@@ -110,6 +110,14 @@ class Catalog:
             raise SchemaError(f"{name} lacks column(s) {', '.join(missing)}")
         return df
 
+    def with_table(self, name: str, df: DataFrame) -> "Catalog":
+        """A catalog over the same folder whose table ``name`` is ``df``."""
+        frames = dict(self._frames)
+        frames[name] = df
+        other = Catalog(self.spark, self.root, frames)
+        other._checked = set(self._checked) - {name}
+        return other
+
     def check_all(self, names: Iterable[str] = RENTAL_TABLES) -> None:
         """Validate every named table up front, so a run fails before any report starts."""
         for name in names:

@@ -1,14 +1,14 @@
-"""Revenue, stock and customer-activity reports against plain SQL on DuckDB, on clean and odd data."""
+"""Revenue, stock, customer-activity and catalogue reports against plain SQL on DuckDB, on clean and odd data."""
 
 from __future__ import annotations
 
 import pytest
 from conftest import assert_same_bag, data_dir, duck
 
-from reelstats.plans import activity, inventory, revenue
+from reelstats.plans import activity, catalogue, inventory, revenue
 from reelstats.sources.tables import Catalog
 
-CASES = {**revenue.QUERIES, **inventory.QUERIES, **activity.QUERIES}
+CASES = {**revenue.QUERIES, **inventory.QUERIES, **activity.QUERIES, **catalogue.QUERIES}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -19,6 +19,12 @@ def test_report_matches_sql(spark, folder, name):
     assert_same_bag(fn(spark, cat), duck(data_dir(folder)), sql)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_clean_catalogue_written_matches_sql(spark, scratch_dir, folder):
+    written = catalogue.write_film_catalogue(spark, data_dir(folder), f"{scratch_dir}/{folder}")
+    assert_same_bag(written, duck(data_dir(folder)), catalogue.FILM_CATALOGUE_CLEAN_SQL)
+
+
 def test_top_lists_keep_order(spark):
     cat = Catalog(spark, data_dir("sf0.01"))
     top = revenue.top_customers_by_revenue(spark, cat).collect()
