@@ -36,7 +36,7 @@ from reelstats.functions.columns import elapsed_micros
 from reelstats.operators.versions import PAYMENT_COLUMNS, RENTAL_COLUMNS, current_rentals, distinct_payments
 from reelstats.plans.suite import default_output_root
 from reelstats.sources import snapshots
-from reelstats.sources.output import checkpoint_root, write_table
+from reelstats.sources.output import materialize, write_table
 from reelstats.sources.tables import Catalog, catalog
 
 RENTAL_TABLES_CHECKED = ["film", "category", "film_category", "actor", "film_actor", "inventory",
@@ -75,19 +75,6 @@ def job_table(spark: SparkSession, job: str, source: str | Catalog, out_root: st
     return f"{root}/{job}/{tag}"
 
 
-def _computed_once(spark: SparkSession, df: DataFrame, staging: str) -> DataFrame:
-    """``df`` computed once and cut from its lineage.
-
-    Uses the cluster's shared checkpoint folder when one is set; otherwise
-    writes ``df`` to the job's own ``staging`` folder and reads it back.
-    """
-    if spark.sparkContext.getCheckpointDir() or checkpoint_root(spark):
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-        return df.checkpoint(eager=True)
-    return spark.read.parquet(write_table(df, staging))
-
-
 # --- Current state -----------------------------------------------------------------------------
 
 def merge_current_state(current: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -251,7 +238,7 @@ def load_payments(spark: SparkSession, payments: DataFrame, path: str) -> None:
     if existing is not None:
         months = batch.select("year", "month").distinct()
         batch = existing.join(months, ["year", "month"], "left_semi").select(*batch.columns).unionByName(batch)
-    merged = _computed_once(spark, distinct_payments(batch), f"{path}_staging")
+    merged = materialize(spark, distinct_payments(batch), f"{path}_staging")
     _overwrite_partitions(spark, merged, path, ["year", "month"])
 
 
@@ -328,7 +315,7 @@ def quarantine_payments(payment: DataFrame, rental: DataFrame, renter: DataFrame
 
 def _split_write(spark: SparkSession, tagged: DataFrame, path: str) -> DataFrame:
     """Write valid rows to ``path/clean`` and failing rows to ``path/quarantine``; return the latter."""
-    once = _computed_once(spark, tagged, f"{path}/tagged")
+    once = materialize(spark, tagged, f"{path}/tagged")
     write_table(once.where(F.col("reason").isNull()).drop("reason"), f"{path}/clean")
     write_table(once.where(F.col("reason").isNotNull()), f"{path}/quarantine")
     return spark.read.parquet(f"{path}/quarantine")

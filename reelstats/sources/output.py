@@ -25,3 +25,19 @@ def checkpoint_root(spark) -> str | None:
     """The shared folder the cluster names in ``spark.checkpoint.dir``, if any."""
     value = spark.conf.get("spark.checkpoint.dir", None)
     return value.rstrip("/") if value else None
+
+
+def materialize(spark, df: DataFrame, staging: str) -> DataFrame:
+    """``df`` computed once and cut from its lineage.
+
+    Uses the cluster's shared checkpoint folder (``spark.checkpoint.dir``)
+    when one is set; otherwise writes ``df`` to the job's own ``staging``
+    folder and reads it back. Either way the result survives the loss of
+    executors, unlike a cache.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() or checkpoint_root(spark):
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(checkpoint_root(spark))
+        return df.checkpoint(eager=True)
+    return spark.read.parquet(write_table(df, staging))
