@@ -45,11 +45,40 @@ def read_latest(spark: SparkSession, table: str) -> DataFrame | None:
     return None if version is None else read_version(spark, table, version)
 
 
+def _log_version(spark: SparkSession, table: str, version: int) -> None:
+    log = spark.createDataFrame([(version,)], "version bigint").withColumn("published_at", F.current_timestamp())
+    log.write.mode("append").parquet(f"{table}/versions")
+
+
 def publish(spark: SparkSession, table: str, df: DataFrame) -> int:
     """Write ``df`` as the next version of ``table`` and log it; returns the version number."""
     current = latest_version(spark, table)
     version = 0 if current is None else current + 1
     write_table(df, f"{table}/data/version={version}")
-    log = spark.createDataFrame([(version,)], "version bigint").withColumn("published_at", F.current_timestamp())
-    log.write.mode("append").parquet(f"{table}/versions")
+    _log_version(spark, table, version)
+    return version
+
+
+def read_part(spark: SparkSession, table: str, version: int, part: str) -> DataFrame:
+    """One named part of a version published with :func:`publish_parts`."""
+    return spark.read.parquet(f"{table}/data/version={version}/{part}")
+
+
+def read_latest_part(spark: SparkSession, table: str, part: str) -> DataFrame | None:
+    """The named part of the newest published version, or None before the first run."""
+    version = latest_version(spark, table)
+    return None if version is None else read_part(spark, table, version, part)
+
+
+def publish_parts(spark: SparkSession, table: str, parts: dict[str, DataFrame]) -> int:
+    """Write several DataFrames as the parts of one new version, logged once after all are written.
+
+    Readers see either every part of the new version or none of it, which is
+    what keeps a state table and the totals derived from it in step.
+    """
+    current = latest_version(spark, table)
+    version = 0 if current is None else current + 1
+    for name, df in parts.items():
+        write_table(df, f"{table}/data/version={version}/{name}")
+    _log_version(spark, table, version)
     return version
