@@ -6,8 +6,9 @@ number cannot be avoided; what matters is that no task holds a whole hot
 group. The inputs are first reduced to distinct (member, key) rows, the
 self-join is a sort-merge join whose skewed partitions adaptive execution
 splits (``spark.sql.adaptive.skewJoin.enabled``), and the count per pair is
-partially aggregated before its shuffle. The cast-similarity join also
-drops, before the join, pairs whose cast sizes alone rule out the threshold.
+partially aggregated before its shuffle. The co-rental pairs set the largest
+renters apart before pairing, and the cast-similarity join drops, before the
+join, pairs whose cast sizes alone rule out the threshold.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstats.operators.ranking import top_k
 from reelstats.plans.facts import CURRENT_RENTAL_SQL, rentals_now
 from reelstats.sources.tables import Catalog, catalog
 
@@ -67,7 +69,19 @@ GROUP BY 1, 2
 def film_co_rental_pairs(
     spark: SparkSession, source: str | Catalog, min_customers: int = DEFAULT_MIN_CUSTOMERS
 ) -> DataFrame:
-    """Pairs of films (a < b) rented by at least ``min_customers`` common customers (current rentals)."""
+    """Pairs of films (a < b) rented by at least ``min_customers`` common customers (current rentals).
+
+    The customers with the most distinct films (the walk-in account above
+    all) would each produce the square of their film count in pairs. So the
+    ``min_customers - 1`` largest renters are set apart: pairs are formed
+    from the other customers only, and each such pair then adds the number
+    of set-apart customers who rented both films (a lookup in at most
+    ``min_customers - 1`` rows per film). A pair that no ordinary customer
+    rented has at most ``min_customers - 1`` renters, so nothing qualifying
+    is missed and every count is exact.
+    """
+    if min_customers < 1:
+        raise ValueError("min_customers must be at least 1")
     cat = catalog(spark, source)
     inv = cat.table("inventory").select("inventory_id", "film_id")
     rented = (
@@ -78,8 +92,26 @@ def film_co_rental_pairs(
         .select("customer_id", "film_id")
         .distinct()
     )
-    return _pairs(rented, "film_id", "customer_id", "film_a", "film_b", "customers").where(
-        F.col("customers") >= min_customers)
+    hot_ids = top_k(rented.groupBy("customer_id").agg(F.count(F.lit(1)).alias("films")), min_customers - 1,
+                    [F.desc("films"), F.asc("customer_id")]).select("customer_id")
+    # At most min_customers - 1 rows, so the broadcast is bounded.
+    hot = rented.join(F.broadcast(hot_ids), "customer_id", "left_semi")
+    ordinary = rented.join(F.broadcast(hot_ids), "customer_id", "left_anti")
+    counted = _pairs(ordinary, "film_id", "customer_id", "film_a", "film_b", "customers")
+    in_a = hot.select(F.col("film_id").alias("film_a"), "customer_id")
+    in_b = hot.select(F.col("film_id").alias("film_b"), "customer_id")
+    extra = (
+        counted.select("film_a", "film_b")
+        .join(in_a, "film_a")
+        .join(in_b, ["film_b", "customer_id"])
+        .groupBy("film_a", "film_b")
+        .agg(F.count(F.lit(1)).alias("extra"))
+    )
+    return (
+        counted.join(extra, ["film_a", "film_b"], "left")
+        .select("film_a", "film_b", (F.col("customers") + F.coalesce("extra", F.lit(0))).alias("customers"))
+        .where(F.col("customers") >= min_customers)
+    )
 
 
 FILM_CO_RENTAL_PAIRS_SQL = f"""
