@@ -13,7 +13,7 @@ join, pairs whose cast sizes alone rule out the threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstats.operators.ranking import top_k
@@ -73,12 +73,12 @@ def film_co_rental_pairs(
 
     The customers with the most distinct films (the walk-in account above
     all) would each produce the square of their film count in pairs. So the
-    ``min_customers - 1`` largest renters are set apart: pairs are formed
-    from the other customers only, and each such pair then adds the number
-    of set-apart customers who rented both films (a lookup in at most
-    ``min_customers - 1`` rows per film). A pair that no ordinary customer
-    rented has at most ``min_customers - 1`` renters, so nothing qualifying
-    is missed and every count is exact.
+    ``min_customers - 1`` largest renters are set apart, each as one bit of
+    a per-film mask. Pairs are formed from the other customers only and
+    counted in one aggregation that also ANDs the two films' masks; the
+    bits left are the set-apart customers who rented both films. A pair that
+    no ordinary customer rented has at most ``min_customers - 1`` renters,
+    so nothing qualifying is missed and every count is exact.
     """
     if min_customers < 1:
         raise ValueError("min_customers must be at least 1")
@@ -92,24 +92,30 @@ def film_co_rental_pairs(
         .select("customer_id", "film_id")
         .distinct()
     )
-    hot_ids = top_k(rented.groupBy("customer_id").agg(F.count(F.lit(1)).alias("films")), min_customers - 1,
-                    [F.desc("films"), F.asc("customer_id")]).select("customer_id")
-    # At most min_customers - 1 rows, so the broadcast is bounded.
-    hot = rented.join(F.broadcast(hot_ids), "customer_id", "left_semi")
-    ordinary = rented.join(F.broadcast(hot_ids), "customer_id", "left_anti")
-    counted = _pairs(ordinary, "film_id", "customer_id", "film_a", "film_b", "customers")
-    in_a = hot.select(F.col("film_id").alias("film_a"), "customer_id")
-    in_b = hot.select(F.col("film_id").alias("film_b"), "customer_id")
-    extra = (
-        counted.select("film_a", "film_b")
-        .join(in_a, "film_a")
-        .join(in_b, ["film_b", "customer_id"])
-        .groupBy("film_a", "film_b")
-        .agg(F.count(F.lit(1)).alias("extra"))
+    largest = top_k(rented.groupBy("customer_id").agg(F.count(F.lit(1)).alias("films")), min_customers - 1,
+                    [F.desc("films"), F.asc("customer_id")])
+    # At most min_customers - 1 rows, each given its own bit; the broadcast is bounded.
+    hot_bits = largest.select(
+        "customer_id",
+        F.pow(F.lit(2), F.row_number().over(Window.orderBy(F.desc("films"), F.asc("customer_id"))) - 1)
+        .cast("bigint").alias("bit"))
+    film_masks = (
+        rented.join(F.broadcast(hot_bits), "customer_id")
+        .groupBy("film_id").agg(F.bit_or("bit").alias("mask"))
+    )
+    ordinary = (
+        rented.join(F.broadcast(hot_bits.select("customer_id")), "customer_id", "left_anti")
+        .join(film_masks, "film_id", "left")
+        .select("customer_id", "film_id", F.coalesce("mask", F.lit(0)).alias("mask"))
     )
+    left = ordinary.select("customer_id", F.col("film_id").alias("film_a"), F.col("mask").alias("mask_a"))
+    right = ordinary.select("customer_id", F.col("film_id").alias("film_b"), F.col("mask").alias("mask_b"))
     return (
-        counted.join(extra, ["film_a", "film_b"], "left")
-        .select("film_a", "film_b", (F.col("customers") + F.coalesce("extra", F.lit(0))).alias("customers"))
+        left.join(right, "customer_id")
+        .where(F.col("film_a") < F.col("film_b"))
+        .groupBy("film_a", "film_b")
+        .agg(F.count(F.lit(1)).alias("_ordinary"), F.max(F.col("mask_a").bitwiseAND(F.col("mask_b"))).alias("_both"))
+        .select("film_a", "film_b", (F.col("_ordinary") + F.bit_count("_both")).alias("customers"))
         .where(F.col("customers") >= min_customers)
     )
 
