@@ -1,10 +1,10 @@
-"""Ranking operators: deterministic top-k, tied rows and dense competition ranks.
+"""Ranking operators: deterministic top-k, tied rows and competition ranks.
 
 All of them stay distributed. ``top_k`` plans as Spark's
 ``TakeOrderedAndProject`` (each task keeps its own k best rows, the driver
 merges at most k rows per task). ``tied_rows`` finds repeated values with a
-grouped count, and ``rank_at_most`` ranks within groups with a window whose
-partitions are the groups, never one global partition.
+grouped count, and ``rank_at_most`` ranks with a window whose rank filter
+Spark applies as a group limit in every map task before the shuffle.
 """
 
 from __future__ import annotations
@@ -48,12 +48,9 @@ def rank_at_most(
 ) -> DataFrame:
     """Rows whose competition rank within ``partition_by`` is at most ``k``, ties kept.
 
-    With partition keys Spark plans a window group limit, so each map task
-    already drops rows that cannot reach rank ``k`` before the shuffle.
-    Without keys, the candidate rows are first cut to those not worse than the
-    k-th best value, which bounds the single ranking partition by ``k`` plus ties.
+    Spark plans the filter on the rank as a window group limit: each map
+    task first keeps only its rows that can still reach rank ``k`` (its best
+    ``k`` plus ties), so the shuffle, and without keys the single ranking
+    partition, holds at most ``k`` rows plus ties per task.
     """
-    if partition_by:
-        return df.withColumn(name, competition_rank(order, partition_by)).where(F.col(name) <= k)
-    ranked = df.withColumn(name, competition_rank(order))
-    return ranked.where(F.col(name) <= k)
+    return df.withColumn(name, competition_rank(order, partition_by)).where(F.col(name) <= k)

@@ -10,8 +10,8 @@ rentals. So nothing below puts one customer's rentals in one task:
 * the previous rental of each rental is found per (customer, day), with one
   summary row per customer and day carrying the last rental of earlier days
   (:func:`reelstats.operators.sweep.previous_row`);
-* RFM scores rank distinct measure values, not customers, and the ranks are
-  joined back.
+* RFM scores rank distinct measure values, not customers, with a
+  range-partitioned cumulative count, and the ranks are joined back.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.columns import SECONDS_PER_DAY, elapsed_micros, floor_div, money, month_start
-from reelstats.operators.sweep import previous_row
+from reelstats.operators.sweep import previous_row, total_before
 from reelstats.plans.facts import CURRENT_RENTAL_SQL, PAYMENT_ONCE_SQL, payments_once, rentals_now
 from reelstats.sources.tables import Catalog, catalog
 
@@ -98,18 +98,14 @@ FROM r
 def _band_scores(measures: DataFrame, value: str, worse_is_larger: bool, name: str, customers: F.Column) -> DataFrame:
     """Score = 1 + floor(bands * c / N), c = customers with a strictly worse ``value``.
 
-    Counts are taken per distinct value; a window over those (a few thousand
-    rows, not one per customer) gives each value the number of customers
-    strictly worse, which is joined back to the customers.
+    Customers are counted per distinct value; a cumulative count over those
+    values, range-partitioned so no task holds them all, gives each value the
+    number of customers strictly worse, which is joined back to the customers.
     """
     per_value = measures.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    order = F.col(value).desc() if worse_is_larger else F.col(value).asc()
-    worse_first = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    scored = per_value.select(
-        value,
-        (F.lit(1) + F.floor(F.lit(RFM_BANDS) * F.coalesce(F.sum("_n").over(worse_first), F.lit(0)) / customers))
-        .cast("int").alias(name),
-    )
+    worse = total_before(per_value, value, "_n", "_worse", descending=worse_is_larger)
+    scored = worse.select(
+        value, (F.lit(1) + F.floor(F.lit(RFM_BANDS) * F.col("_worse") / customers)).cast("int").alias(name))
     return measures.join(scored, value)
 
 
@@ -122,13 +118,11 @@ def customer_rfm_segments(spark: SparkSession, source: str | Catalog) -> DataFra
     strictly worse measure; equal measures share a score.
     """
     cat = catalog(spark, source)
-    rentals = rentals_now(cat, "customer_id", "rental_date")
-    as_of = rentals.agg(F.max("rental_date")).scalar()
-    per_customer = (
-        rentals.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("frequency"), F.max("rental_date").alias("_last"))
-    )
+    # One pass over current rentals; the NULL-customer group only feeds as_of.
+    grouped = rentals_now(cat, "customer_id", "rental_date").groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("frequency"), F.max("rental_date").alias("_last"))
+    as_of = grouped.agg(F.max("_last")).scalar()
+    per_customer = grouped.where(F.col("customer_id").isNotNull())
     paid = (
         payments_once(cat, "customer_id", "amount")
         .where(F.col("customer_id").isNotNull())

@@ -13,11 +13,12 @@ distinct measure values (count of counts), which the rows are joined to.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.functions.columns import matches_any, money, whole_hours
 from reelstats.operators.versions import current_rentals, distinct_payments
+from reelstats.operators.sweep import total_before
 from reelstats.plans import reports
 from reelstats.sources.tables import Catalog, catalog
 
@@ -160,9 +161,9 @@ def rank_by_value(df: DataFrame, value: str, k: int, name: str = "rank") -> Data
     ``df``; the rows then join to the at most ``k`` qualifying values.
     """
     freq = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))
-    ahead = Window.orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, -1)
     ranks = (
-        freq.withColumn(name, (F.coalesce(F.sum("_rows").over(ahead), F.lit(0)) + 1).cast("int"))
+        total_before(freq, value, "_rows", "_ahead", descending=True)
+        .withColumn(name, (F.col("_ahead") + 1).cast("int"))
         .where(F.col(name) <= k)
         .select(value, name)
     )
