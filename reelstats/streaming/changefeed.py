@@ -74,9 +74,13 @@ def read_feed(spark: SparkSession, path: str, schema: T.StructType, files_per_ba
 def apply_rental_batch(
     spark: SparkSession, batch: DataFrame, table: str, measure: Measure | None = None
 ) -> None:
-    """Apply one micro-batch of rental rows to the state (and totals) published at ``table``."""
+    """Apply one micro-batch of rental rows to the state (and totals) published at ``table``.
+
+    The batch's newest versions are used by several joins, so they are kept
+    in memory for the batch; a lost block is recomputed from the batch's files.
+    """
     state = snapshots.read_latest_part(spark, table, "state")
-    newest = current_rentals(batch.select(*RENTAL_COLUMNS))
+    newest = current_rentals(batch.select(*RENTAL_COLUMNS)).persist()
     if state is None:
         winners, replaced, new_state = newest, None, newest
     else:
@@ -103,6 +107,7 @@ def apply_rental_batch(
         measures = [c for c in deltas.columns if c not in keys]
         parts["totals"] = deltas.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in measures])
     snapshots.publish_parts(spark, table, parts)
+    newest.unpersist()
 
 
 def run_rental_stream(
