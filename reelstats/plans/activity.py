@@ -16,6 +16,8 @@ rentals. So nothing below puts one customer's rentals in one task:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -95,18 +97,28 @@ FROM r
 """
 
 
-def _band_scores(measures: DataFrame, value: str, worse_is_larger: bool, name: str, customers: F.Column) -> DataFrame:
-    """Score = 1 + floor(bands * c / N), c = customers with a strictly worse ``value``.
+def _band_scores(measures: DataFrame, customers: F.Column) -> DataFrame:
+    """r_score, f_score and m_score = 1 + floor(bands * c / N), c = customers strictly worse.
 
-    Customers are counted per distinct value; a cumulative count over those
-    values, range-partitioned so no task holds them all, gives each value the
-    number of customers strictly worse, which is joined back to the customers.
+    Customers are counted per distinct value of each measure, the three
+    measures stacked in one table with recency negated, so that for all
+    three a smaller value is worse. One range-partitioned cumulative count
+    over that table gives every value its number of customers with a
+    strictly smaller one; no task holds all the values.
     """
-    per_value = measures.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    worse = total_before(per_value, value, "_n", "_worse", descending=worse_is_larger)
-    scored = worse.select(
-        value, (F.lit(1) + F.floor(F.lit(RFM_BANDS) * F.col("_worse") / customers)).cast("int").alias(name))
-    return measures.join(scored, value)
+    worse_first = {"r_score": -F.col("recency_days"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
+    stacked = reduce(DataFrame.unionByName, [
+        measures.select(F.lit(score).alias("_score"), value.cast("decimal(38,2)").alias("_value"))
+        for score, value in worse_first.items()
+    ])
+    per_value = stacked.groupBy("_score", "_value").agg(F.count(F.lit(1)).alias("_n"))
+    scores = total_before(per_value, "_value", "_n", "_worse", keys=["_score"]).select(
+        "_score", "_value", (F.lit(1) + F.floor(F.lit(RFM_BANDS) * F.col("_worse") / customers)).cast("int").alias("_s"))
+    out = measures
+    for score, value in worse_first.items():
+        mine = scores.where(F.col("_score") == score).select(F.col("_value"), F.col("_s").alias(score))
+        out = out.join(mine, value.cast("decimal(38,2)") == F.col("_value")).drop("_value")
+    return out
 
 
 def customer_rfm_segments(spark: SparkSession, source: str | Catalog) -> DataFrame:
@@ -136,9 +148,7 @@ def customer_rfm_segments(spark: SparkSession, source: str | Catalog) -> DataFra
         money(F.coalesce("_paid", F.lit(0))).alias("monetary"),
     )
     customers = per_customer.agg(F.count(F.lit(1))).scalar()
-    scored = _band_scores(measures, "recency_days", True, "r_score", customers)
-    scored = _band_scores(scored, "frequency", False, "f_score", customers)
-    scored = _band_scores(scored, "monetary", False, "m_score", customers)
+    scored = _band_scores(measures, customers)
     return scored.select("customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
 
 
