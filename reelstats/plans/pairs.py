@@ -172,7 +172,125 @@ WHERE shared / (sa.size + sb.size - shared) >= {DEFAULT_JACCARD_THRESHOLD}
 """
 
 
+
+
+DEFAULT_MIN_BASKETS = 50
+DEFAULT_MAX_SET_SIZE = 3
+# Bits available for set-apart baskets in one BIGINT mask.
+MASK_BITS = 62
+
+
+def _baskets(cat: Catalog) -> DataFrame:
+    """Distinct (customer_id, film_id) over current rentals of a known film; NULL customers drop."""
+    inv = cat.table("inventory").select("inventory_id", "film_id")
+    return (
+        rentals_now(cat, "inventory_id", "customer_id")
+        .where(F.col("customer_id").isNotNull() & F.col("inventory_id").isNotNull())
+        .join(inv, "inventory_id")
+        .join(cat.table("film").select("film_id"), "film_id", "left_semi")
+        .select("customer_id", "film_id")
+        .distinct()
+    )
+
+
+def frequent_film_sets(
+    spark: SparkSession,
+    source: str | Catalog,
+    min_customers: int = DEFAULT_MIN_BASKETS,
+    max_size: int = DEFAULT_MAX_SET_SIZE,
+) -> DataFrame:
+    """Sets of 1 to ``max_size`` films (ids ascending) contained in at least ``min_customers`` baskets.
+
+    Level-wise counting (Apriori): a set can only be frequent if each of its
+    subsets is, so level n only counts sets built from frequent sets of
+    level n - 1, and each basket is first cut to its frequent films. The
+    ``min_customers - 1`` largest baskets (the walk-in account above all)
+    would produce the most combinations, so, as in
+    :func:`film_co_rental_pairs`, they are set apart as bits of a per-film
+    mask and counted by ANDing the masks of a set's films; a set no ordinary
+    basket holds has fewer than ``min_customers`` baskets. Sizes above 3 are
+    not supported.
+    """
+    if not 1 <= max_size <= 3:
+        raise ValueError("max_size must be 1, 2 or 3")
+    if min_customers < 1:
+        raise ValueError("min_customers must be at least 1")
+    cat = catalog(spark, source)
+    baskets = _baskets(cat)
+    singles = baskets.groupBy("film_id").agg(F.count(F.lit(1)).alias("customers")).where(
+        F.col("customers") >= min_customers)
+    result = singles.select(F.array("film_id").alias("films"), "customers")
+    if max_size == 1:
+        return result
+    held = min(min_customers - 1, MASK_BITS)
+    largest = top_k(baskets.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")), held,
+                    [F.desc("n"), F.asc("customer_id")])
+    # At most 62 rows, each given its own bit; the broadcast is bounded.
+    bits = largest.select("customer_id", F.pow(F.lit(2), F.row_number().over(
+        Window.orderBy(F.desc("n"), F.asc("customer_id"))) - 1).cast("bigint").alias("bit"))
+    kept = baskets.join(singles.select("film_id"), "film_id", "left_semi")
+    masks = kept.join(F.broadcast(bits), "customer_id").groupBy("film_id").agg(F.bit_or("bit").alias("mask"))
+    ordinary = (
+        kept.join(F.broadcast(bits.select("customer_id")), "customer_id", "left_anti")
+        .join(masks, "film_id", "left")
+        .select("customer_id", "film_id", F.coalesce("mask", F.lit(0)).alias("mask"))
+    )
+
+    def side(tag: str) -> DataFrame:
+        return ordinary.select("customer_id", F.col("film_id").alias(f"f{tag}"), F.col("mask").alias(f"m{tag}"))
+
+    pair_rows = side("1").join(side("2"), "customer_id").where(F.col("f1") < F.col("f2"))
+    pairs = (
+        pair_rows.groupBy("f1", "f2")
+        .agg(F.count(F.lit(1)).alias("_n"), F.max(F.col("m1").bitwiseAND(F.col("m2"))).alias("_both"))
+        .select("f1", "f2", (F.col("_n") + F.bit_count("_both")).alias("customers"))
+        .where(F.col("customers") >= min_customers)
+    )
+    result = result.unionByName(pairs.select(F.array("f1", "f2").alias("films"), "customers"))
+    if max_size == 2:
+        return result
+    # Candidate triples: every two-film subset is frequent.
+    ab = pairs.select(F.col("f1").alias("a"), F.col("f2").alias("b"))
+    candidates = (
+        ab.join(ab.select(F.col("a"), F.col("b").alias("c")), "a")
+        .where(F.col("b") < F.col("c"))
+        .join(ab.select(F.col("a").alias("b"), F.col("b").alias("c")), ["b", "c"], "left_semi")
+    )
+    triple_rows = (
+        pair_rows.select("customer_id", F.col("f1").alias("a"), F.col("f2").alias("b"), "m1", "m2")
+        .join(candidates, ["a", "b"])
+        .join(side("3").select("customer_id", F.col("f3").alias("c"), "m3"), ["customer_id", "c"])
+    )
+    triples = (
+        triple_rows.groupBy("a", "b", "c")
+        .agg(F.count(F.lit(1)).alias("_n"),
+             F.max(F.col("m1").bitwiseAND(F.col("m2")).bitwiseAND(F.col("m3"))).alias("_all"))
+        .select("a", "b", "c", (F.col("_n") + F.bit_count("_all")).alias("customers"))
+        .where(F.col("customers") >= min_customers)
+    )
+    return result.unionByName(triples.select(F.array("a", "b", "c").alias("films"), "customers"))
+
+
+FREQUENT_FILM_SETS_SQL = f"""
+WITH b AS (SELECT DISTINCT r.customer_id, i.film_id
+           FROM ({CURRENT_RENTAL_SQL}) r JOIN inventory i ON r.inventory_id = i.inventory_id
+           JOIN film f ON f.film_id = i.film_id WHERE r.customer_id IS NOT NULL),
+s1 AS (SELECT film_id FROM b GROUP BY film_id HAVING count(*) >= {DEFAULT_MIN_BASKETS}),
+k AS (SELECT * FROM b WHERE film_id IN (SELECT film_id FROM s1))
+SELECT [film_id] AS films, count(*) AS customers FROM k GROUP BY film_id
+UNION ALL
+SELECT [x.film_id, y.film_id], count(*) FROM k x JOIN k y ON x.customer_id = y.customer_id AND x.film_id < y.film_id
+GROUP BY x.film_id, y.film_id HAVING count(*) >= {DEFAULT_MIN_BASKETS}
+UNION ALL
+SELECT [x.film_id, y.film_id, z.film_id], count(*) FROM k x
+JOIN k y ON x.customer_id = y.customer_id AND x.film_id < y.film_id
+JOIN k z ON y.customer_id = z.customer_id AND y.film_id < z.film_id
+GROUP BY x.film_id, y.film_id, z.film_id HAVING count(*) >= {DEFAULT_MIN_BASKETS}
+"""
+
+
 QUERIES = {
+    "frequent_film_sets": (frequent_film_sets, FREQUENT_FILM_SETS_SQL),
     "actor_costar_pairs": (actor_costar_pairs, ACTOR_COSTAR_PAIRS_SQL),
     "film_co_rental_pairs": (film_co_rental_pairs, FILM_CO_RENTAL_PAIRS_SQL),
     "film_cast_similarity": (film_cast_similarity, FILM_CAST_SIMILARITY_SQL),

@@ -88,3 +88,30 @@ def test_pagerank_matches_linear_solution(spark, scratch_dir, folder):
     for a in actors:
         assert abs(got[a] - want[index[a]]) <= 1e-6 * want[index[a]]
     assert abs(sum(got.values()) - 1.0) < 1e-9
+
+
+BASKETS_SQL = """
+SELECT DISTINCT r.customer_id, i.film_id FROM ({current}) r
+JOIN inventory i ON r.inventory_id = i.inventory_id JOIN film f ON f.film_id = i.film_id
+WHERE r.customer_id IS NOT NULL
+"""
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("min_customers", [3, 6, 50])
+def test_frequent_sets_match_enumeration(spark, folder, min_customers):
+    from itertools import combinations
+
+    from reelstats.plans.facts import CURRENT_RENTAL_SQL
+
+    baskets = defaultdict(set)
+    for customer, film in duck(data_dir(folder)).execute(BASKETS_SQL.format(current=CURRENT_RENTAL_SQL)).fetchall():
+        baskets[customer].add(film)
+    counts = defaultdict(int)
+    for films in baskets.values():
+        for size in (1, 2, 3):
+            for combo in combinations(sorted(films), size):
+                counts[combo] += 1
+    got = {tuple(r.films): r.customers for r in
+           pairs.frequent_film_sets(spark, data_dir(folder), min_customers=min_customers).collect()}
+    assert got == {k: v for k, v in counts.items() if v >= min_customers}
