@@ -286,3 +286,55 @@ QUERIES = {
     "rentals_per_store_day": (rentals_per_store_day, RENTALS_PER_STORE_DAY_SQL),
     "rolling_7day_rentals_by_store": (rolling_7day_rentals_by_store, ROLLING_7DAY_RENTALS_BY_STORE_SQL),
 }
+
+
+DEFAULT_FORECAST_DAYS = 28
+DEFAULT_HISTORY_WEEKS = 8
+
+
+def daily_store_rentals(cat: Catalog) -> DataFrame:
+    """Current rentals per store and calendar day, with 0 on days without rentals.
+
+    Each store's calendar runs from its first to its last rental day; the
+    days are generated per store (one row per store and day), not collected.
+    """
+    daily = _store_rentals(cat).groupBy("store_id", "rental_day").agg(F.count(F.lit(1)).alias("rentals"))
+    calendar = daily.groupBy("store_id").agg(F.min("rental_day").alias("_first"), F.max("rental_day").alias("_last"))
+    days = calendar.select("store_id", F.explode(F.sequence("_first", "_last")).alias("rental_day"))
+    return days.join(daily, ["store_id", "rental_day"], "left").select(
+        "store_id", "rental_day", F.coalesce("rentals", F.lit(0)).cast("bigint").alias("rentals"))
+
+
+def forecast_from_history(
+    daily: DataFrame, as_of: F.Column, days: int = DEFAULT_FORECAST_DAYS, weeks: int = DEFAULT_HISTORY_WEEKS
+) -> DataFrame:
+    """Seasonal-naive forecast: for each store and each of the ``days`` days after ``as_of``,
+    the mean rentals on the same weekday over the ``weeks`` weeks ending at ``as_of``.
+
+    ``daily`` holds store_id, rental_day, rentals with zero-filled days.
+    """
+    history = daily.where(
+        (F.col("rental_day") <= as_of) & (F.col("rental_day") > F.date_sub(as_of, 7 * weeks)))
+    profile = history.groupBy("store_id", F.dayofweek("rental_day").alias("_weekday")).agg(
+        F.avg("rentals").alias("rentals_forecast"), F.count(F.lit(1)).alias("basis_days"))
+    stores = daily.select("store_id").distinct()
+    horizon = stores.select("store_id", F.explode(F.sequence(F.date_add(as_of, 1), F.date_add(as_of, days)))
+                            .alias("forecast_day"))
+    return horizon.join(profile, (horizon.store_id == profile.store_id)
+                        & (F.dayofweek("forecast_day") == F.col("_weekday"))).select(
+        horizon.store_id, "forecast_day", "rentals_forecast", "basis_days")
+
+
+def rental_demand_forecast(
+    spark: SparkSession, source: str | Catalog, days: int = DEFAULT_FORECAST_DAYS, weeks: int = DEFAULT_HISTORY_WEEKS
+) -> DataFrame:
+    """Daily rentals per store for the ``days`` days after the last rental day, from the last ``weeks`` weeks.
+
+    Each future day gets the store's mean rentals on the same weekday over
+    the history window (days without rentals count as 0), with the number
+    of history days the mean is taken over.
+    """
+    cat = catalog(spark, source)
+    daily = daily_store_rentals(cat)
+    as_of = daily.agg(F.max("rental_day")).scalar()
+    return forecast_from_history(daily, as_of, days, weeks)

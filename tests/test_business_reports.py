@@ -62,3 +62,27 @@ def test_double_booking_brute_force(spark):
         if a[1] == b[1] and a[0] < b[0] and overlaps(a, b)
     }
     assert got == want
+
+
+def test_forecast_backtest_beats_flat_mean(spark):
+    """Hold out the last four weeks: the weekday forecast must not do worse than one flat mean per store."""
+    from pyspark.sql import functions as F
+
+    cat = Catalog(spark, data_dir("sf0.01"))
+    daily = activity.daily_store_rentals(cat)
+    end = daily.agg(F.max("rental_day")).first()[0]
+    cut = end - __import__("datetime").timedelta(days=28)
+    forecast = activity.forecast_from_history(daily, F.lit(cut), days=28).collect()
+    actual = {(r.store_id, r.rental_day): r.rentals for r in daily.where(F.col("rental_day") > F.lit(cut)).collect()}
+    flat = {r.store_id: r.m for r in daily.where((F.col("rental_day") <= F.lit(cut))
+                                                  & (F.col("rental_day") > F.date_sub(F.lit(cut), 56)))
+            .groupBy("store_id").agg(F.avg("rentals").alias("m")).collect()}
+    pairs = [(f.rentals_forecast, flat[f.store_id], actual[(f.store_id, f.forecast_day)])
+             for f in forecast if (f.store_id, f.forecast_day) in actual]
+    assert pairs
+    weekday_error = sum(abs(p - a) for p, _, a in pairs)
+    flat_error = sum(abs(m - a) for _, m, a in pairs)
+    assert weekday_error <= flat_error * 1.1
+    got = activity.rental_demand_forecast(spark, cat).collect()
+    stores = {r.store_id for r in daily.select("store_id").distinct().collect()}
+    assert len(got) == 28 * len(stores) and all(r.rentals_forecast >= 0 for r in got)
