@@ -11,7 +11,9 @@ rentals. So nothing below puts one customer's rentals in one task:
   summary row per customer and day carrying the last rental of earlier days
   (:func:`reelstats.operators.sweep.previous_row`);
 * RFM scores rank distinct measure values, not customers, with a
-  range-partitioned cumulative count, and the ranks are joined back.
+  range-partitioned cumulative count, and the ranks are joined back;
+* customer segments cluster one pre-aggregated row per customer with
+  MLlib's distributed k-means.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelstats.functions.columns import SECONDS_PER_DAY, elapsed_micros, floor_div, money, month_start
+from reelstats.functions.columns import SECONDS_PER_DAY, elapsed_hours, elapsed_micros, elapsed_seconds, floor_div, money, month_start
 from reelstats.operators.sweep import previous_row, total_before
 from reelstats.plans.facts import CURRENT_RENTAL_SQL, PAYMENT_ONCE_SQL, payments_once, rentals_now
 from reelstats.sources.tables import Catalog, catalog
@@ -338,3 +340,70 @@ def rental_demand_forecast(
     daily = daily_store_rentals(cat)
     as_of = daily.agg(F.max("rental_day")).scalar()
     return forecast_from_history(daily, as_of, days, weeks)
+
+
+DEFAULT_SEGMENTS = 4
+SEGMENT_SEED = 7
+SEGMENT_FEATURES = ["rentals", "paid", "avg_loan_hours", "recency_days"]
+
+
+def customer_behaviour(cat: Catalog) -> DataFrame:
+    """Per renter with current rentals: rentals, total paid, mean hours of returned loans, days since last rental."""
+    rentals = rentals_now(cat, "customer_id", "rental_date", "return_date")
+    as_of = rentals.agg(F.max("rental_date")).scalar()
+    hours = F.when(F.col("return_date") >= F.col("rental_date"), elapsed_hours("rental_date", "return_date"))
+    per_customer = (
+        rentals.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("rentals"), F.avg(hours).alias("avg_loan_hours"),
+             F.max("rental_date").alias("_last"))
+    )
+    paid = (
+        payments_once(cat, "customer_id", "amount").where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id").agg(F.sum("amount").alias("paid"))
+    )
+    return (
+        per_customer.join(cat.table("renter").select("customer_id"), "customer_id", "left_semi")
+        .join(paid, "customer_id", "left")
+        .select(
+            "customer_id",
+            F.col("rentals").cast("double").alias("rentals"),
+            F.coalesce(F.col("paid").cast("double"), F.lit(0.0)).alias("paid"),
+            F.coalesce("avg_loan_hours", F.lit(0.0)).alias("avg_loan_hours"),
+            (elapsed_seconds(F.col("_last"), F.lit(as_of)) / F.lit(float(SECONDS_PER_DAY))).alias("recency_days"),
+        )
+    )
+
+
+def customer_segments(spark: SparkSession, source: str | Catalog, k: int = DEFAULT_SEGMENTS) -> DataFrame:
+    """Cluster renters with current rentals into ``k`` segments by rentals, money, loan length and recency.
+
+    The four measures are standardised (zero mean, unit deviation) and
+    clustered with Spark MLlib's k-means (k-means|| initialisation, fixed
+    seed), which runs distributed. Returns each customer's segment, its
+    distance to the segment centre in standard units, and the raw measures.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    if k < 2:
+        raise ValueError("k must be at least 2")
+    cat = catalog(spark, source)
+    behaviour = customer_behaviour(cat)
+    pipeline = Pipeline(stages=[
+        VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="_raw"),
+        StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
+        KMeans(k=k, seed=SEGMENT_SEED, featuresCol="_features", predictionCol="segment"),
+    ])
+    model = pipeline.fit(behaviour)
+    centres = model.stages[-1].clusterCenters()
+    centre_table = spark.createDataFrame([(i, [float(x) for x in c]) for i, c in enumerate(centres)],
+                                         "segment int, _centre array<double>")
+    scored = model.transform(behaviour).withColumn("_f", vector_to_array("_features"))
+    distance = F.sqrt(F.aggregate(
+        F.zip_with("_f", "_centre", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x))
+    # k rows of centres: the broadcast is bounded by the number of segments.
+    return scored.join(F.broadcast(centre_table), "segment").select(
+        "customer_id", F.col("segment").cast("int"), distance.alias("distance"), *SEGMENT_FEATURES)
