@@ -7,6 +7,7 @@ rerun after a failed or stopped run replaces the folder without leftovers.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -41,3 +42,24 @@ def materialize(spark, df: DataFrame, staging: str) -> DataFrame:
             context.setCheckpointDir(checkpoint_root(spark))
         return df.checkpoint(eager=True)
     return spark.read.parquet(write_table(df, staging))
+
+
+def scratch_path(spark, name: str) -> str:
+    """A path for intermediate tables that every executor can read, new on each call.
+
+    It lies in the folder that ``spark.checkpoint.dir`` names. Only a local
+    session may go without that setting; it uses the SQL warehouse folder.
+    """
+    root = checkpoint_root(spark)
+    if root is None:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{root}/{name}-{uuid.uuid4().hex}"
+
+
+def write_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new scratch path and read back: computed once, and safe when executors are lost."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
