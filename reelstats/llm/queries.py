@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import byte_bpe, guess_cost, license_templates, wavelet
+from reelstats.llm import byte_bpe, divergence, guess_cost, license_templates, url_templates, wavelet, winnowing
 from reelstats.sources.output import scratch_path
 
 
@@ -58,3 +58,22 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", F.size(base).cast("bigint").alias("n_base"), F.array_min(firsts).alias("first_word"), F.array_max(firsts).alias("last_word"),
                         labels(base).alias("base_labels"), labels(F.col("matches")).alias("labels"),
                         F.coalesce(F.array_max(F.transform("matches", lambda m: m["certainty"])), F.lit(0.0)).alias("score"))
+
+
+def document_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Plain counts of every document, and whether it passes the length, repetition and divergence rules."""
+    judged = divergence.judge(_table(spark, folder, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "character_distance", "word_distance")
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document stand in benchmark passages, of how many items, and whether that makes it contaminated."""
+    found = winnowing.overlap(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    items = F.array_join(F.sort_array(F.col("items").cast("array<string>")), ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"), F.sha2(items, 256).alias("items_sha256"),
+                        winnowing.contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every page is allowed or blocked, by the longest rule that fits its URL or else by its path template."""
+    return url_templates.judge(_table(spark, folder, "pages"))
