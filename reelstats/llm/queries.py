@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import byte_bpe, divergence, guess_cost, license_templates, url_templates, wavelet, winnowing
+from reelstats.llm import byte_bpe, divergence, dom_trees, guess_cost, license_templates, pairwise_quality, token_groups, url_templates, wavelet, winnowing
 from reelstats.sources.output import scratch_path
 
 
@@ -77,3 +77,23 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether every page is allowed or blocked, by the longest rule that fits its URL or else by its path template."""
     return url_templates.judge(_table(spark, folder, "pages"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of distinct five-word runs, and the smallest id among the documents it is linked with."""
+    return token_groups.near_duplicates(_table(spark, folder, "documents")).select("doc_id", F.col("size").alias("n_shingles"), "component_id")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document. Every third document, by a checksum of its id, is held out from learning."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    ranking = pairwise_quality.learn(docs, _table(spark, folder, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), pairwise_quality.score(F.col("text"), ranking).alias("score"))
+    return scored.select("*", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length."""
+    found = _table(spark, folder, "pages").select("page_id", "url", dom_trees.extract_text(F.col("html")).alias("text"))
+    return found.select("*", F.length("text").cast("bigint").alias("n_chars"))
