@@ -19,7 +19,8 @@ linked if they share at least 80 of 100 elements of their union.
 No link between different sets is lost: steps 3 and 4 cover all pairs of
 groups. Frequent tokens are found in a sixteenth of the sets and kept in a
 bit field of fixed size; they decide the order alone, so results don't depend
-on them. Sets are compared through 64-bit hashes of their elements.
+on them. Another such field tells tasks which texts a comparison needs, so
+that the others aren't moved. Sets are compared through 64-bit hashes of their elements.
 
 NULL, empty and wordless texts have an empty set and no links. With fewer
 than five words the whole sequence is the one element. Rows of equal id are
@@ -99,57 +100,68 @@ def set_profile(text: Column) -> Column:
     return _udf(profile, kind, "set bigint, size bigint, bands array<bigint>")(text)
 
 
-def set_tokens(text: Column) -> Column:
-    """``struct(set, tokens)``: the set's number and all its tokens."""
-    kind = pa.struct([("set", pa.int64()), ("tokens", pa.list_(pa.int64()))])
+SET_TOKENS = pa.struct([("set", pa.int64()), ("tokens", pa.list_(pa.int64()))])
+
+
+def in_field(field: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Whether each value's bit is set in a field made by ``bit_field``."""
+    places = values & np.uint64((1 << FIELD_BITS) - 1)
+    return (field[(places >> np.uint64(6)).astype(np.int64)] >> (places & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def bit_field(values: DataFrame) -> np.ndarray:
+    """A bit for each value of the one column, by its lower bits. At most 2**FIELD_BITS bits come to the driver."""
+    place = F.col(values.columns[0]).bitwiseAND((1 << FIELD_BITS) - 1)
+    bits = values.select(F.shiftright(place, 6).cast("int").alias("word"), place.bitwiseAND(63).cast("int").alias("bit"))
+    field = np.zeros(1 << (FIELD_BITS - 6), np.uint64)
+    for word, value in bits.groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)"))).collect():
+        field[word] = np.uint64(value % 2**64)
+    return field
+
+
+def set_tokens(text: Column, wanted) -> Column:
+    """``struct(set, tokens)``: the set's number and all its tokens; none for sets that ``wanted`` (numbers to flags) leaves out."""
 
     def tokens(block: Block) -> pa.Array:
         flat, firsts = token_sets(block)
-        return pa.StructArray.from_arrays([_set_ids(flat, firsts), lists(flat.view(np.int64), firsts)], fields=list(kind))
+        ids = _set_ids(flat, firsts)
+        sizes = np.where(wanted(np.asarray(ids.fill_null(0)).view(np.uint64)), np.diff(firsts), 0)
+        kept = np.repeat(sizes > 0, np.diff(firsts))
+        return pa.StructArray.from_arrays([ids, lists(flat[kept].view(np.int64), np.concatenate([[0], np.cumsum(sizes)]))], fields=list(SET_TOKENS))
 
-    return _udf(tokens, kind, "set bigint, tokens array<bigint>")(text)
+    return _udf(tokens, SET_TOKENS, "set bigint, tokens array<bigint>")(text)
 
 
 def first_tokens(text: Column, frequent: np.ndarray) -> Column:
     """``struct(set, tokens)``: the tokens of which similar sets must share one, frequent ones last."""
-    kind = pa.struct([("set", pa.int64()), ("tokens", pa.list_(pa.int64()))])
 
     def tokens(block: Block) -> pa.Array:
         flat, firsts = token_sets(block)
-        places = flat & np.uint64((1 << FIELD_BITS) - 1)
-        late = (frequent[(places >> np.uint64(6)).astype(np.int64)] >> (places & np.uint64(63)) & np.uint64(1)).astype(bool)
+        late = in_field(frequent, flat)
         chosen = []
         for first, last in zip(firsts[:-1], firsts[1:]):
             own, behind, size = flat[first:last], late[first:last], last - first
             chosen.append(np.concatenate([own[~behind], own[behind]])[: size - -(-4 * size // 5) + 1])
-        return pa.StructArray.from_arrays([_set_ids(flat, firsts), lists(np.concatenate([*chosen, flat[:0]]).view(np.int64), np.cumsum([0, *map(len, chosen)]))], fields=list(kind))
-
-    return _udf(tokens, kind, "set bigint, tokens array<bigint>")(text)
-
+        return pa.StructArray.from_arrays([_set_ids(flat, firsts), lists(np.concatenate([*chosen, flat[:0]]).view(np.int64), np.cumsum([0, *map(len, chosen)]))], fields=list(SET_TOKENS))
 
-def _frequent_tokens(docs: DataFrame, sets: DataFrame) -> np.ndarray:
-    """A bit for each hash of a token that many sets hold. At most 2**FIELD_BITS bits come to the driver."""
-    some = _texts_of(docs, sets.where(F.pmod(F.col("set"), F.lit(SAMPLED_SETS)) == 0)).select(set_tokens(F.col("text")).alias("own")).select("own.*")
-    often = some.select(F.explode("tokens").alias("token")).groupBy("token").count().where(F.col("count") >= FREQUENT_FROM)
-    place = F.col("token").bitwiseAND((1 << FIELD_BITS) - 1)
-    bits = often.select(F.shiftright(place, 6).cast("int").alias("word"), place.bitwiseAND(63).cast("int").alias("bit"))
-    field = np.zeros(1 << (FIELD_BITS - 6), np.uint64)
-    for word, value in bits.groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)"))).collect():
-        field[word] = np.uint64(value % 2**64)
-    return field
+    return _udf(tokens, SET_TOKENS, "set bigint, tokens array<bigint>")(text)
 
 
-def _texts_of(docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The texts of the documents that stand for some sets."""
-    chosen = sets.select(F.col("doc_id").alias("chosen")).distinct()
-    return docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen")), "left_semi")
+def _frequent_tokens(docs: DataFrame) -> np.ndarray:
+    """A bit for each hash of a token that many texts hold."""
+    sampled = lambda sets: sets % np.uint64(SAMPLED_SETS) == 0
+    some = docs.select(set_tokens(F.col("text"), sampled).alias("own")).select(F.explode("own.tokens").alias("token"))
+    return bit_field(some.groupBy("token").count().where(F.col("count") >= FREQUENT_FROM).select("token"))
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those pairs of sets (``a``, ``b``) that are similar enough."""
     pairs = write_once(pairs, "set-pairs")
-    needed = sets.join(pairs.select(F.col("a").alias("set")).unionAll(pairs.select(F.col("b").alias("set"))).distinct(), "set", "left_semi")
-    own = write_once(_texts_of(docs, needed).select(set_tokens(F.col("text")).alias("own")).select("own.*"), "token-sets")
+    needed = pairs.select(F.col("a").alias("set")).unionAll(pairs.select(F.col("b").alias("set"))).distinct()
+    field = bit_field(needed)
+    own = docs.select("doc_id", set_tokens(F.col("text"), lambda ids: in_field(field, ids)).alias("own")).select("doc_id", "own.*").where(F.size("tokens") > 0)
+    first = sets.join(needed, "set", "left_semi").select("set", F.col("doc_id").alias("first_id"))
+    own = write_once(own.join(first, "set").where(F.col("doc_id").eqNullSafe(F.col("first_id"))).select("set", "tokens"), "token-sets")
     side = lambda name: own.select(F.col("set").alias(name), F.col("tokens").alias(f"{name}_tokens"))
     common = F.size(F.array_intersect("a_tokens", "b_tokens"))
     return pairs.join(side("a"), "a").join(side("b"), "b").where(9 * common >= 4 * (F.size("a_tokens") + F.size("b_tokens"))).select("a", "b").distinct()
@@ -190,7 +202,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = write_once(full.groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.max("size").alias("size"), F.any_value("bands").alias("bands")), "sets")
     links = write_once(_linked(_leader_pairs(sets), docs, sets), "set-links")
     groups = connected_components(links).select(F.col("node").alias("set"), F.col("component").alias("group"))
-    more = _linked(_pairs_between_groups(docs, sets, groups, _frequent_tokens(docs, sets)), docs, sets)
+    more = _linked(_pairs_between_groups(docs, sets, groups, _frequent_tokens(docs)), docs, sets)
     joined = connected_components(links.unionAll(more)).select(F.col("node").alias("set"), "component")
     placed = sets.join(joined, "set", "left").select("set", F.coalesce("component", "set").alias("component"), "doc_id")
     least = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
