@@ -43,8 +43,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents' token ids, beside what tells where they come from."""
-    coded = docs.select("doc_id", "lang", "source", byte_bpe.encode(F.col("text"), byte_bpe.default_ranks()).alias("coded"))
-    return coded.select("doc_id", "lang", "source", F.size("coded.ids").cast("bigint").alias("n_tokens"), F.col("coded.ids").alias("ids"))
+    coded = docs.select("doc_id", "lang", "source", byte_bpe.encode_ids(F.col("text"), byte_bpe.default_ranks()).alias("ids"))
+    return coded.select("doc_id", "lang", "source", F.size("ids").cast("bigint").alias("n_tokens"), "ids")
 
 
 STAGES = [

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 
 #: Bytes that separate words: the six ASCII white-space characters.
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])

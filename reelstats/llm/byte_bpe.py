@@ -265,6 +265,17 @@ def encode(text: Column, ranks_path: str) -> Column:
     return F.arrow_udf(body, "ids array<int>, offsets array<int>").asNondeterministic()(text)
 
 
+def encode_ids(text: Column, ranks_path: str) -> Column:
+    """The tokens of a text alone, at half the memory."""
+    kind = pa.list_(pa.int32())
+
+    def body(texts: pa.Array) -> pa.Array:
+        return by_block(lambda block: encode_block(block, vocabulary(ranks_path)).field("ids"), kind)(texts)
+
+    body.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return F.arrow_udf(body, "array<int>").asNondeterministic()(text)
+
+
 def decode(ids: Column, ranks_path: str) -> Column:
     """The bytes that token ids stand for. NULL gives no bytes; an unknown id is an error."""
 
