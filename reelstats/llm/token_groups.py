@@ -7,14 +7,13 @@ linked if they share at least 80 of 100 elements of their union.
 2. **Groups.** Sets that agree in a few combined minimums of their hashes are
    compared with one leader each; connected ones form a group. Most similar
    sets are then together, and no two members need comparing again.
-3. **Token-group matrix.** Similar sets must share one of their first tokens
-   in any fixed order: 20 of 100 of the larger set, 12 of 100 of the smaller.
-   These tokens are stored once for each group. Tokens that are frequent in
+3. **Token-group matrix.** In any fixed order of tokens, similar sets share
+   some of their first fifth. These tokens are stored once for each group. Tokens that are frequent in
    the corpus come last in the order, so that a passage found in very many
    documents joins nothing by itself.
-4. **Opening.** Only groups that share such a token are opened, and in them
-   only members whose sizes and token places leave room for enough common
-   elements. Those pairs are compared in full.
+4. **Opening.** Only groups that share such a token are opened. Of their
+   members, those pairs are compared in full that share so many first tokens
+   that the rest can still make up the whole overlap.
 
 No link between different sets is lost: steps 3 and 4 cover all pairs of
 groups. Frequent tokens are found in a sixteenth of the sets and kept in a
@@ -44,7 +43,7 @@ SEEDS = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64) * np.uint64(0xD
 #: The bit field of frequent tokens, and how they are found: in one of so many sets, at least so often.
 FIELD_BITS = 23
 SAMPLED_SETS = 16
-FREQUENT_FROM = 3
+FREQUENT_FROM = 2
 
 
 def token_sets(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -168,9 +167,9 @@ def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _leader_pairs(profiles: DataFrame) -> DataFrame:
-    """Each set with the smallest set that shares one of its bands."""
+    """Each set with one leader for each of its bands: another for each band, so that a set far from one may be near the next."""
     bands = profiles.select("set", "size", F.posexplode("bands").alias("band", "value"))
-    leaders = bands.groupBy("band", "value").agg(F.min(F.struct("set", "size")).alias("first"), F.max("set").alias("last")).where("first.set < last")
+    leaders = bands.groupBy("band", "value").agg(F.min(F.struct(F.xxhash64("set", "band").alias("order"), "set", "size")).alias("first"), F.count("*").alias("sets")).where("sets > 1")
     met = bands.join(leaders, ["band", "value"]).where(F.col("set") != F.col("first.set"))
     return met.where((5 * F.col("size") >= 4 * F.col("first.size")) & (5 * F.col("first.size") >= 4 * F.col("size"))).select(F.col("set").alias("a"), F.col("first.set").alias("b")).distinct()
 
@@ -179,19 +178,18 @@ def _pairs_between_groups(docs: DataFrame, sets: DataFrame, groups: DataFrame, f
     """Pairs of sets in different groups that may be similar."""
     chosen = docs.select("doc_id", first_tokens(F.col("text"), frequent).alias("own")).select("doc_id", "own.*")
     known = sets.join(groups, "set", "left").select("set", F.col("doc_id").alias("first_id"), "size", F.coalesce("group", "set").alias("group"))
-    members = chosen.join(known, "set").where(F.col("doc_id").eqNullSafe(F.col("first_id"))).select("set", "group", "size", F.posexplode("tokens").alias("place", "token"))
+    members = chosen.join(known, "set").where(F.col("doc_id").eqNullSafe(F.col("first_id"))).select("set", "group", "size", F.explode("tokens").alias("token"))
     members = members.repartition("token")
     shared = members.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("token")
     matrix = write_once(members.join(shared, "token", "left_semi"), "token-groups")
     cells = matrix.groupBy("token", "group").agg(F.min("size").alias("least"), F.max("size").alias("most"))
     near = (5 * F.col("g.most") >= 4 * F.col("h.least")) & (5 * F.col("h.most") >= 4 * F.col("g.least"))
     opened = cells.alias("g").join(cells.alias("h"), "token").where((F.col("g.group") < F.col("h.group")) & near).select("token", F.col("g.group").alias("g"), F.col("h.group").alias("h"))
-    side = lambda group, name: matrix.select("token", F.col("group").alias(group), F.col("set").alias(name), F.col("size").alias(f"{name}_size"), F.col("place").alias(f"{name}_place"))
+    side = lambda group, name: matrix.select("token", F.col("group").alias(group), F.col("set").alias(name), F.col("size").alias(f"{name}_size"))
     met = opened.join(side("g", "a"), ["token", "g"]).join(side("h", "b"), ["token", "h"])
-    room = F.least(F.col("a_size") - F.col("a_place"), F.col("b_size") - F.col("b_place"))
-    short = F.when(F.col("a_size") <= F.col("b_size"), F.struct(F.col("a_size").alias("size"), F.col("a_place").alias("place"))).otherwise(F.struct(F.col("b_size").alias("size"), F.col("b_place").alias("place")))
-    early = 9 * short["place"] <= short["size"]  # of the smaller set, a ninth of the tokens is enough
-    return met.where((9 * room >= 4 * (F.col("a_size") + F.col("b_size"))) & early).select("a", "b").distinct()
+    shared = met.groupBy("a", "b", "a_size", "b_size").agg(F.count("*").alias("shared"))
+    rest = F.ceil(4 * F.greatest("a_size", "b_size") / 5) - 1  # what may be common behind the first tokens of either
+    return shared.where(9 * (F.col("shared") + rest) >= 4 * (F.col("a_size") + F.col("b_size"))).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

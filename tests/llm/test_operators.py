@@ -1,0 +1,190 @@
+"""The operators for training text against plain versions of the same rules, on small rows built here.
+
+All texts, pages, labels and credentials are made up for these tests.
+"""
+
+from __future__ import annotations
+
+import os
+import random
+import re
+
+import numpy as np
+import pyarrow as pa
+import pytest
+import tiktoken
+from pyspark.sql import functions as F
+
+from reelstats.llm import byte_bpe, divergence, dom_trees, guess_cost, license_templates, pairwise_quality, token_groups, url_templates, wavelet, winnowing
+from reelstats.llm.blocks import blocks
+
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+ODD = [None, "", " ", "\n\n", "a", "it's 'S ''s 're", "  two  \n words\t ", "É ß 日本語 ½ 🙂", "x" * 5000, "The " * 400]
+
+
+def prose(seed: int, count: int) -> str:
+    pick = random.Random(seed)
+    return " ".join("".join(pick.choices("etaoinshr", k=pick.randint(2, 8))) for _ in range(count))
+
+
+@pytest.fixture(scope="module")
+def docs(spark):
+    """Odd texts, repeated rows, a NULL id, copies, near copies, and columns whose names operators also use."""
+    base = prose(1, 120).split()
+    near = [" ".join(base[:k] + ["changed"] + base[k + 1 :]) for k in (3, 60, 119)]
+    half = " ".join(base[:60]) + " " + prose(2, 60)
+    texts = [*ODD, " ".join(base), " ".join(base).upper(), *near, half, *(prose(k, 80) for k in range(10, 30))]
+    rows = [(k, t) for k, t in enumerate(texts)] + [(5, ODD[5]), (None, prose(99, 70)), (None, None)]
+    return spark.createDataFrame([(i, t, "en", "made-up", len(t or ""), "clash", 7) for i, t in rows], "doc_id bigint, text string, lang string, source string, n_chars bigint, hash string, size int")
+
+
+def test_tokens_equal_tiktoken_and_decode_to_the_text(docs):
+    ranks = byte_bpe.vocabulary(byte_bpe.default_ranks()).ranks
+    plain = tiktoken.Encoding("plain", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = {r.doc_id: r.text or "" for r in docs.where("doc_id is not null").collect()}
+    for row in byte_bpe.round_trip(docs, byte_bpe.default_ranks()).where("doc_id is not null").collect():
+        assert row.ids == plain.encode_ordinary(texts[row.doc_id])
+        assert bytes(row.decoded) == texts[row.doc_id].encode()
+        assert len(row.offsets) == len(row.ids) and row.offsets == sorted(row.offsets)
+
+
+def test_pieces_of_random_texts():
+    pick = random.Random(3)
+    texts = ["".join(pick.choice("a'strevlmd 1\n\t!é　") for _ in range(pick.randrange(50))) for _ in range(3000)]
+    words = byte_bpe.vocabulary(byte_bpe.default_ranks())
+    plain = tiktoken.Encoding("plain", pat_str=PATTERN, mergeable_ranks=words.ranks, special_tokens={})
+    found = [ids for block in blocks(pa.array(texts), 500) for ids in byte_bpe.encode_block(block, words).field("ids").to_pylist()]
+    assert found == [plain.encode_ordinary(t) for t in texts]
+
+
+def test_wavelet_matrix_lookups():
+    ids = np.random.default_rng(1).integers(0, 60, 3000)
+    matrix = wavelet.WaveletMatrix.build(ids)
+    assert (matrix.ids() == ids).all()
+    assert [matrix.access(k) for k in range(0, 3000, 97)] == ids[::97].tolist()
+    assert list(matrix.places(17)) == np.flatnonzero(ids == 17).tolist()
+    assert matrix.count(17, 1234) == (ids[:1234] == 17).sum() and matrix.count(999) == 0
+
+
+def test_token_files_hold_every_document_in_order(spark, docs, scratch_dir):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    plain = Tokenizer.from_file(path)
+    wavelet.write_corpus(docs, f"{scratch_dir}/shards", path)
+    rows = sorted(wavelet.read_corpus(spark, f"{scratch_dir}/shards").collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in rows] == sorted((r.doc_id for r in docs.select("doc_id").collect()), key=lambda i: (i is not None, i))
+    texts, start = {r.doc_id: r.text or "" for r in docs.where("doc_id is not null").collect()}, 0
+    for row in rows:
+        assert row.start == start
+        start += row.n_tokens
+        if row.doc_id is not None:
+            assert np.frombuffer(row.ids, "<u4").tolist() == [*plain.encode(texts[row.doc_id], add_special_tokens=False).ids, wavelet.END_ID]
+
+
+def test_near_duplicates_equal_all_pairs(docs):
+    rows = docs.select("doc_id", "text").collect()
+    sets = []
+    for row in rows:
+        words = re.findall("[^\x20\x09-\x0D]+", (row.text or "").lower())
+        sets.append({tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set())
+    label = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            common = len(sets[a] & sets[b])
+            if common and 100 * common >= 80 * len(sets[a] | sets[b]):
+                label = [label[b] if x == label[a] else x for x in label]
+    least = {x: min((r.doc_id for r, y in zip(rows, label) if y == x and r.doc_id is not None), default=None) for x in label}
+    wanted = sorted((str(r.doc_id), len(s), str(least[x])) for r, s, x in zip(rows, sets, label))
+    assert sorted((str(r.doc_id), r.size, str(r.component_id)) for r in token_groups.near_duplicates(docs).collect()) == wanted
+
+
+def test_benchmark_windows_equal_a_plain_search(spark, docs):
+    base = prose(1, 120).split()
+    items = [(1, " ".join(base[20:50])), (1, " ".join(base[20:50])), (2, prose(12, 80)), (3, "it s"), (4, None), (5, " ".join(base[:12]) + " otherwise"), (None, base[0])]
+    found = winnowing.overlap(docs, spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    cut = lambda text: re.findall("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    wanted = []
+    for row in docs.collect():
+        words, hit, those = cut(row.text), set(), set()
+        for item, text in items:
+            own = cut(text)
+            size = min(13, len(own))
+            for k in range(len(own) - size + 1) if item and size else ():
+                for at in range(len(words) - size + 1):
+                    if words[at : at + size] == own[k : k + size]:
+                        hit.update(range(at, at + size))
+                        those.add(item)
+        wanted.append((str(row.doc_id), len(words), len(hit), sorted(those)))
+    assert sorted((str(r.doc_id), r.n_words, r.n_hit, sorted(r["items"])) for r in found) == sorted(wanted)
+
+
+def test_repeated_windows_and_distance(spark, docs):
+    for row in divergence.judge(docs).where("doc_id is not null").join(docs.select("doc_id", "text").distinct(), "doc_id").collect():
+        words = re.findall("[^\x20\x09-\x0D]+", row.text or "")
+        threes = list(zip(words, words[1:], words[2:]))
+        hit = {k + j for k, three in enumerate(threes) if threes.count(three) > 1 for j in range(3)}
+        assert (row.n_words, row.n_repeat_words, row.word_chars) == (len(words), len(hit), sum(map(len, words)))
+        assert row.kept is not None and not (row.kept and row.base_failed)
+    p, q = F.array(F.lit(1.0), F.lit(0.0)), F.array(F.lit(0.0), F.lit(1.0))
+    assert spark.range(1).select(divergence.jensen_shannon(p, q), divergence.jensen_shannon(p, p)).first()[:] == (1.0, 0.0)
+
+
+def test_secrets_and_their_guess_cost(spark):
+    words = guess_cost.dictionary(byte_bpe.default_ranks())
+    cheap = ["password", "Password1990", "qwertyuiop", "aaaaaaaaaaaaaaaa", "12345678", "19901224"]
+    assert all(guess_cost.guess_cost(v, words) < guess_cost.HARD_TO_GUESS for v in cheap)
+    assert guess_cost.guess_cost("x9$Kq2!vZr7#Lw", words) > guess_cost.HARD_TO_GUESS
+    text = 'é passphrase: "x9$Kq2!vZr7#Lw" and token = changeme'  # made-up credentials
+    found = guess_cost.secrets(text, words)
+    assert [text[a:b] for _, a, b in found] == ["x9$Kq2!vZr7#Lw", "token = changeme"]
+    masked = spark.createDataFrame([(text,), (None,), ("",)], "t string").select(guess_cost.mask_secrets(F.col("t"), byte_bpe.default_ranks())).collect()
+    assert [r[0] for r in masked] == ["é passphrase: \"[secret]\" and [secret]", None, ""]
+
+
+def test_license_markup(spark):
+    texts = ["Released under the MIT License.", "Copyright (c) 2020 Some One.\nAll rights reserved.", "licensed under the best apache license", "GNU General Public License, version 3", None, ""]
+    rows = spark.createDataFrame(list(enumerate(texts)), "k int, t string").select("k", license_templates.license_matches(F.col("t")).alias("m")).orderBy("k").collect()
+    assert [sorted({x.label for x in r.m.matches}) for r in rows] == [["mit"], ["copyright", "reserved"], [], ["gpl", "gpl-3.0"], [], []]
+    with pytest.raises(ValueError):
+        license_templates.compile_template("open", "a [b")
+
+
+def test_url_rules_and_templates(spark):
+    urls = ["HTTP://www.Example.ORG/es/1?x", "https://a.example.org/en/12", "https://a.example.org/en/2", "https://x.com/de/3#t", "https://notcom/de/3", None, "no scheme", "https://only.host", "https://y.net/de/4"]
+    rows = url_templates.judge(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")).orderBy("page_id").collect()
+    assert [(r.host, r.path, r.rule) for r in rows] == [
+        ("www.example.org", "/es/1", "example.org/es/"), ("a.example.org", "/en/12", "example.org/en/1"), ("a.example.org", "/en/2", "org/"), ("x.com", "/de/3", "com/de/"),
+        ("notcom", "/de/3", None), ("", "", None), ("", "", None), ("only.host", "", None), ("y.net", "/de/4", None)]
+    assert {r.verdict for r in rows} <= {"allow", "block"} and rows[-1].verdict == "block"
+
+
+def test_quality_ranking_on_held_out_texts(spark):
+    good, bad = [prose(k, 90) for k in range(120)], [" ".join(w + "###" for w in prose(k, 90).split()) for k in range(120, 200)]
+    rows = [(k, t, int(k < 120)) for k, t in enumerate(good + bad)] + [(900, None, None), (901, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
+    ranking = pairwise_quality.learn(docs, docs.where("doc_id % 2 = 0").select("doc_id", "quality"))
+    told = docs.select("doc_id", "quality", pairwise_quality.score(F.col("text"), ranking).alias("score")).collect()
+    right = [(r.score >= 0.5) == bool(r.quality) for r in told if r.quality is not None and r.doc_id % 2]
+    assert sum(right) >= 0.95 * len(right) and all(0 <= r.score <= 1 for r in told)
+
+
+def test_page_text_leaves_the_frame_out(spark):
+    text = prose(5, 40)
+    page = f"""<html><body><nav><ul><li><a href=/>Home</a></ul></nav><div class="cookie-notice"><p>{prose(6, 20)}</p></div>
+        <article><h1>A &amp; B</h1><p>{text}<p>Short.</p></article><div id="comments"><div class="comment"><p>{prose(7, 30)}</p></div></div><footer>{prose(8, 9)}</footer>"""
+    rows = spark.createDataFrame([(0, page), (1, None), (2, ""), (3, "<p>")], "k int, html string").select("k", dom_trees.extract_text(F.col("html"))).orderBy("k").collect()
+    assert [r[1] for r in rows] == [f"A & B\n{text}\nShort.", "", "", ""]
+
+
+def test_empty_tables(spark, docs, scratch_dir):
+    none, items = docs.limit(0), spark.createDataFrame([], "item_id bigint, text string")
+    assert token_groups.near_duplicates(none).count() == 0
+    assert winnowing.overlap(none, items).count() == 0 and winnowing.overlap(docs, items).count() == docs.count()
+    assert divergence.judge(none).count() == 0
+    assert url_templates.judge(spark.createDataFrame([], "page_id int, url string")).count() == 0
+    assert pairwise_quality.learn(none, spark.createDataFrame([], "doc_id bigint, quality int")).scores(np.zeros((1, pairwise_quality.N_FEATURES))) == 0.5
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    wavelet.write_corpus(none, f"{scratch_dir}/no-shards", path)
+    assert wavelet.read_corpus(spark, f"{scratch_dir}/no-shards").count() == 0
+    assert byte_bpe.round_trip(none, byte_bpe.default_ranks()).count() == 0
