@@ -21,10 +21,11 @@ def _col(c: str | Column) -> Column:
 def elapsed_micros(start: str | Column, end: str | Column) -> Column:
     """Microseconds from ``start`` to ``end`` (negative when ``end`` is earlier).
 
-    For zone-less timestamps this is plain clock arithmetic, with no
-    daylight-saving adjustment. NULL when either side is NULL.
+    For zone-less timestamps this is plain clock arithmetic in any session
+    time zone, with no daylight-saving adjustment. NULL when either side is NULL.
     """
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    seconds = (_col(end) - _col(start)).cast("interval second").cast("decimal(18,6)")
+    return (seconds * MICROS_PER_SECOND).cast("bigint")
 
 
 def elapsed_seconds(start: str | Column, end: str | Column) -> Column:
@@ -54,6 +55,11 @@ def floor_div(numerator: Column, denominator: int) -> Column:
     return F.floor(numerator / F.lit(float(denominator))).cast("bigint")
 
 
+def hour_start(ts: str) -> Column:
+    """A zone-less timestamp without its minutes and seconds, in any session time zone."""
+    return F.expr(f"{ts} - make_dt_interval(0, 0, minute({ts}), extract(SECOND FROM {ts}))")
+
+
 def month_start(ts: str | Column) -> Column:
     """First day of the calendar month of a timestamp, as DATE."""
     return F.trunc(F.to_date(_col(ts)), "month")

@@ -313,18 +313,21 @@ def forecast_from_history(
     """Seasonal-naive forecast: for each store and each of the ``days`` days after ``as_of``,
     the mean rentals on the same weekday over the ``weeks`` weeks ending at ``as_of``.
 
-    ``daily`` holds store_id, rental_day, rentals with zero-filled days.
+    ``daily`` holds store_id, rental_day, rentals. Days without rentals count
+    as 0, from the store's first day to ``as_of``. A store too new to have seen
+    a weekday gets its mean over all its days there, with 0 ``basis_days``.
     """
-    history = daily.where(
-        (F.col("rental_day") <= as_of) & (F.col("rental_day") > F.date_sub(as_of, 7 * weeks)))
+    opened = daily.groupBy("store_id").agg(F.min("rental_day").alias("_first"))
+    window = opened.select("store_id", F.explode(F.sequence(F.greatest("_first", F.date_sub(as_of, 7 * weeks - 1)), as_of)).alias("rental_day"))
+    history = window.join(daily, ["store_id", "rental_day"], "left").select(
+        "store_id", "rental_day", F.coalesce("rentals", F.lit(0)).alias("rentals"))
     profile = history.groupBy("store_id", F.dayofweek("rental_day").alias("_weekday")).agg(
-        F.avg("rentals").alias("rentals_forecast"), F.count(F.lit(1)).alias("basis_days"))
-    stores = daily.select("store_id").distinct()
-    horizon = stores.select("store_id", F.explode(F.sequence(F.date_add(as_of, 1), F.date_add(as_of, days)))
-                            .alias("forecast_day"))
-    return horizon.join(profile, (horizon.store_id == profile.store_id)
-                        & (F.dayofweek("forecast_day") == F.col("_weekday"))).select(
-        horizon.store_id, "forecast_day", "rentals_forecast", "basis_days")
+        F.avg("rentals").alias("_mean"), F.count(F.lit(1)).alias("_days"))
+    overall = history.groupBy("store_id").agg(F.avg("rentals").alias("_overall"))
+    horizon = overall.withColumn("forecast_day", F.explode(F.sequence(F.date_add(as_of, 1), F.date_add(as_of, days)))).withColumn(
+        "_weekday", F.dayofweek("forecast_day"))
+    return horizon.join(profile, ["store_id", "_weekday"], "left").select(
+        "store_id", "forecast_day", F.coalesce("_mean", "_overall").alias("rentals_forecast"), F.coalesce("_days", F.lit(0)).cast("bigint").alias("basis_days"))
 
 
 def rental_demand_forecast(

@@ -21,16 +21,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstats.operators.components import connected_components
 from reelstats.plans.loads import job_table
 from reelstats.plans.pairs import cast_links
 from reelstats.sources.output import materialize
 from reelstats.sources.tables import Catalog, catalog
 
 DAMPING = 0.85
-PAGERANK_TOLERANCE = 1e-12
+PAGERANK_TOLERANCE = 1e-9
 PAGERANK_MAX_ITERATIONS = 400
 PAGERANK_STEPS_PER_CHECK = 10
-MAX_LABEL_ROUNDS = 10_000
 
 
 def _work_folder(spark: SparkSession, job: str, source: str | Catalog, out_root: str | None) -> str:
@@ -41,28 +41,14 @@ def _work_folder(spark: SparkSession, job: str, source: str | Catalog, out_root:
 def actor_connected_components(spark: SparkSession, source: str | Catalog, out_root: str | None = None) -> DataFrame:
     """Every actor id with ``component`` = the smallest actor id reachable through shared films.
 
-    Min-label propagation over the bipartite graph: each round gives every
-    film the least label of its cast, then every actor the least label of its
-    films. It stops when a round changes no label (at most the graph's
-    diameter plus one rounds).
+    Actors and films are nodes of one graph (even and odd numbers); an actor
+    without films is a component of its own.
     """
     cat = catalog(spark, source)
-    work = _work_folder(spark, "actor_connected_components", source, out_root)
-    links = materialize(spark, cast_links(cat), f"{work}/links")
-    labels = materialize(spark, cat.table("actor").select("actor_id", F.col("actor_id").alias("component")),
-                         f"{work}/labels-0")
-    for step in range(1, MAX_LABEL_ROUNDS + 1):
-        film_labels = links.join(labels, "actor_id").groupBy("film_id").agg(F.min("component").alias("film_label"))
-        offered = links.join(film_labels, "film_id").groupBy("actor_id").agg(F.min("film_label").alias("offer"))
-        updated = labels.join(offered, "actor_id", "left").select(
-            "actor_id", F.least("component", F.coalesce("offer", "component")).alias("component"))
-        updated = materialize(spark, updated, f"{work}/labels-{step}")
-        changed = updated.join(labels.withColumnRenamed("component", "before"), "actor_id").where(
-            F.col("component") != F.col("before")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    return labels
+    links = cast_links(cat).select((2 * F.col("actor_id")).alias("a"), (2 * F.col("film_id") + 1).alias("b"))
+    joined = connected_components(links).where("node % 2 = 0").select((F.col("node") / 2).cast("bigint").alias("actor_id"), F.col("component").alias("group"))
+    named = joined.join(joined.groupBy("group").agg(F.min("actor_id").alias("component")), "group").select("actor_id", "component")
+    return cat.table("actor").select("actor_id").join(named, "actor_id", "left").select("actor_id", F.coalesce("component", "actor_id").alias("component"))
 
 
 def actor_separation_degrees(
@@ -111,7 +97,7 @@ def actor_pagerank(spark: SparkSession, source: str | Catalog, out_root: str | N
     without links spreads its rank evenly over all actors. Isolated actors
     all hold the same rank at every step, so their share is carried as one
     number per step and the iteration only joins ranks with links. Power
-    iteration stops when the largest change over ten steps is below 1e-12
+    iteration stops when the largest change over ten steps is below 1e-9
     of the rank.
     """
     cat = catalog(spark, source)
@@ -152,6 +138,6 @@ def actor_pagerank(spark: SparkSession, source: str | Catalog, out_root: str | N
                 F.max(F.abs(F.col("rank") - F.col("before")) / F.col("rank"))).first()[0]
             checked = rank
             if change is None or change < PAGERANK_TOLERANCE:
-                break
-    return rank
+                return rank
+    raise RuntimeError(f"ranks still change after {PAGERANK_MAX_ITERATIONS} steps")
 

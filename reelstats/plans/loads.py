@@ -66,11 +66,11 @@ LATE_AFTER_SECONDS = 86_400
 def job_table(spark: SparkSession, job: str, source: str | Catalog, out_root: str | None = None) -> str:
     """The folder of a job's table for one source feed: ``<root>/<job>/<feed tag>``.
 
-    Each source folder gets its own target, so feeds never merge into each
-    other's state.
+    Each source folder gets its own target, and so does each catalog that was
+    given its tables directly, so feeds never merge into each other's state.
     """
     root = (out_root or default_output_root(spark)).rstrip("/")
-    origin = source.root if isinstance(source, Catalog) else source
+    origin = source.feed if isinstance(source, Catalog) else source
     tag = hashlib.sha1(str(origin).rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{root}/{job}/{tag}"
 
@@ -188,7 +188,7 @@ def extract_increment(spark: SparkSession, source_rows: DataFrame, table: str) -
         run, mark = last["run"] + 1, last["mark"]
     batch = source_rows.select(*RENTAL_COLUMNS)
     if mark is not None:
-        batch = batch.where(F.col("last_update") > F.lit(mark))
+        batch = batch.where(F.col("last_update") > F.lit(str(mark)).cast("timestamp_ntz"))  # as text: a datetime would take the session's zone
     write_table(batch, f"{table}/landing/run={run}")
     copied = spark.read.parquet(f"{table}/landing/run={run}")
     high = copied.agg(F.max("last_update")).first()[0]
@@ -254,10 +254,29 @@ PAYMENT_DEDUP_LOAD_SQL = "SELECT DISTINCT ON (payment_id) * FROM payment"
 
 
 def write_monthly_rentals(spark: SparkSession, rentals: DataFrame, path: str) -> None:
-    """Write current rentals partitioned by year and month of rental_date, replacing only those months."""
-    batch = current_rentals(rentals.select(*RENTAL_COLUMNS))
-    batch = batch.withColumn("year", F.year("rental_date")).withColumn("month", F.month("rental_date"))
-    _overwrite_partitions(spark, batch, path, ["year", "month"])
+    """Merge rentals into a table of current rentals partitioned by year and month of rental_date.
+
+    Only the months that the batch names, or that hold an earlier state of its
+    rentals, are written again, each with all its other rentals.
+    """
+    dated = lambda df: df.withColumn("year", F.year("rental_date")).withColumn("month", F.month("rental_date"))
+    batch = dated(current_rentals(rentals.select(*RENTAL_COLUMNS)))
+    existing = _read_or_none(spark, path)
+    if existing is not None:
+        months = batch.select("year", "month").unionByName(
+            existing.join(batch.select("rental_id"), "rental_id", "left_semi").select("year", "month")).distinct()
+        touched = existing.join(months, ["year", "month"], "left_semi").select(*RENTAL_COLUMNS)
+        batch = dated(current_rentals(touched.unionByName(rentals.select(*RENTAL_COLUMNS))))
+    _overwrite_partitions(spark, materialize(spark, batch, f"{path}_staging"), path, ["year", "month"])
+
+
+def monthly_rentals(spark: SparkSession, path: str) -> DataFrame:
+    """The rentals of a table written by ``write_monthly_rentals``, each once.
+
+    A month whose last rental has moved to another month keeps its old row in
+    the files; the newer state wins here.
+    """
+    return current_rentals(spark.read.parquet(path).select(*RENTAL_COLUMNS))
 
 
 def rental_monthly_partitions(spark: SparkSession, source: str | Catalog, out_root: str | None = None) -> DataFrame:
@@ -265,7 +284,8 @@ def rental_monthly_partitions(spark: SparkSession, source: str | Catalog, out_ro
     cat = catalog(spark, source)
     path = job_table(spark, "rental_monthly_partitions", source, out_root)
     write_monthly_rentals(spark, cat.table("rental"), path)
-    return spark.read.parquet(path).groupBy("year", "month").agg(F.count(F.lit(1)).alias("rentals")).select(
+    held = monthly_rentals(spark, path).select(F.year("rental_date").alias("year"), F.month("rental_date").alias("month"))
+    return held.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rentals")).select(
         F.col("year").cast("int"), F.col("month").cast("int"), "rentals")
 
 

@@ -92,9 +92,9 @@ def film_co_rental_pairs(
         .select("customer_id", "film_id")
         .distinct()
     )
-    largest = top_k(rented.groupBy("customer_id").agg(F.count(F.lit(1)).alias("films")), min_customers - 1,
+    largest = top_k(rented.groupBy("customer_id").agg(F.count(F.lit(1)).alias("films")), min(min_customers - 1, MASK_BITS),
                     [F.desc("films"), F.asc("customer_id")])
-    # At most min_customers - 1 rows, each given its own bit; the broadcast is bounded.
+    # At most min_customers - 1 rows and no more than a BIGINT has bits, each given its own; the broadcast is bounded.
     hot_bits = largest.select(
         "customer_id",
         F.pow(F.lit(2), F.row_number().over(Window.orderBy(F.desc("films"), F.asc("customer_id"))) - 1)
@@ -148,7 +148,7 @@ def film_cast_similarity(
     right = sized.select("actor_id", F.col("film_id").alias("film_b"), F.col("size").alias("size_b"))
     reachable = (
         (F.col("film_a") < F.col("film_b"))
-        & (F.least("size_a", "size_b") >= F.lit(threshold) * F.greatest("size_a", "size_b"))
+        & (F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold)  # rounds as the final test does
     )
     shared = (
         left.join(right, "actor_id")

@@ -122,18 +122,6 @@ def category_actor_counts(spark: SparkSession, source: str | Catalog) -> DataFra
     return reports.category_actor_film_counts(catalog(spark, source))
 
 
-CATEGORY_ACTOR_COUNTS_SQL = """
-SELECT a.first_name, a.last_name, count(*) AS film_count
-FROM actor a
-JOIN film_actor fa ON a.actor_id = fa.actor_id
-JOIN film f ON fa.film_id = f.film_id
-JOIN film_category fc ON f.film_id = fc.film_id
-JOIN category c ON fc.category_id = c.category_id
-WHERE c.name = 'Children'
-GROUP BY a.first_name, a.last_name
-"""
-
-
 def rental_copies(spark: SparkSession, source: str | Catalog) -> DataFrame:
     """Every rental row joined to its copy: the film and store it came from."""
     cat = catalog(spark, source)
@@ -187,12 +175,6 @@ def tied_category_actors(spark: SparkSession, source: str | Catalog) -> DataFram
     return tied_rows(reports.category_actor_film_counts(catalog(spark, source)), "film_count")
 
 
-TIED_CATEGORY_ACTORS_SQL = (
-    "WITH b AS (" + CATEGORY_ACTOR_COUNTS_SQL + ")\n"
-    "SELECT * FROM b WHERE film_count IN (SELECT film_count FROM b GROUP BY film_count HAVING count(*) > 1)"
-)
-
-
 def rentals_per_copy(spark: SparkSession, source: str | Catalog) -> DataFrame:
     """Rental rows per inventory_id, every stored row counted."""
     return reports.rentals_per_copy(catalog(spark, source)).select(
@@ -285,12 +267,6 @@ def category_actor_count_frequencies(spark: SparkSession, source: str | Catalog)
     return base.groupBy("film_count").agg(F.count("film_count").alias("names"))
 
 
-CATEGORY_ACTOR_COUNT_FREQUENCIES_SQL = (
-    "WITH b AS (" + CATEGORY_ACTOR_COUNTS_SQL + ")\n"
-    "SELECT film_count, count(film_count) AS names FROM b GROUP BY film_count"
-)
-
-
 def films_by_rentals(spark: SparkSession, source: str | Catalog) -> DataFrame:
     """Rental rows per stored film, most first, then by film_id."""
     per_film = reports.rental_rows_per_film(catalog(spark, source))

@@ -116,21 +116,6 @@ def tied_film_counts(spark: SparkSession, source: str | Catalog, category: str =
     )
 
 
-TIED_FILM_COUNTS_SQL = """
-WITH b AS (
-    SELECT a.first_name, a.last_name, count(*) AS film_count
-    FROM actor a
-    JOIN film_actor fa ON a.actor_id = fa.actor_id
-    JOIN film f ON fa.film_id = f.film_id
-    JOIN film_category fc ON f.film_id = fc.film_id
-    JOIN category c ON fc.category_id = c.category_id
-    WHERE c.name = 'Children'
-    GROUP BY a.first_name, a.last_name
-)
-SELECT film_count, count(*) AS names FROM b GROUP BY film_count HAVING count(*) > 1
-"""
-
-
 def top_revenue_category(spark: SparkSession, source: str | Catalog) -> DataFrame:
     """Category names whose payment total equals the greatest one (all exact ties)."""
     totals = reports.category_payments(catalog(spark, source))
@@ -185,23 +170,6 @@ def top_category_actors_ranked(
     )
 
 
-TOP_CATEGORY_ACTORS_RANKED_SQL = """
-WITH b AS (
-    SELECT a.first_name, a.last_name, count(*) AS film_count
-    FROM actor a
-    JOIN film_actor fa ON a.actor_id = fa.actor_id
-    JOIN film f ON fa.film_id = f.film_id
-    JOIN film_category fc ON f.film_id = fc.film_id
-    JOIN category c ON fc.category_id = c.category_id
-    WHERE c.name = 'Children'
-    GROUP BY a.first_name, a.last_name
-),
-r AS (SELECT *, CAST(rank() OVER (ORDER BY film_count DESC) AS INTEGER) AS rank FROM b)
-SELECT first_name, last_name, film_count, rank FROM r WHERE rank <= 3
-ORDER BY rank, first_name NULLS FIRST, last_name NULLS FIRST
-"""
-
-
 def city_customer_activity(spark: SparkSession, source: str | Catalog) -> DataFrame:
     """Active and inactive renters per city of residence, most inactive first."""
     cat = catalog(spark, source)
@@ -250,25 +218,3 @@ def top_category_per_city_pattern(
     )
     best = per_pattern.groupBy("pattern").agg(F.max("sum_hours").alias("sum_hours"))
     return per_pattern.join(best, ["pattern", "sum_hours"], "left_semi").select("pattern", "name", "sum_hours")
-
-
-TOP_CATEGORY_PER_CITY_PATTERN_SQL = """
-WITH rows AS (
-    SELECT c.name, ci.city, round(epoch(r.return_date - r.rental_date) / 3600) AS hours
-    FROM category c
-    JOIN film_category fc ON c.category_id = fc.category_id
-    JOIN film f ON fc.film_id = f.film_id
-    JOIN inventory i ON f.film_id = i.film_id
-    JOIN rental r ON i.inventory_id = r.inventory_id
-    JOIN renter cu ON r.customer_id = cu.customer_id
-    JOIN address ad ON cu.address_id = ad.address_id
-    JOIN city ci ON ad.city_id = ci.city_id
-),
-g AS (
-    SELECT 'a%' AS pattern, name, CAST(sum(hours) AS BIGINT) AS sum_hours FROM rows WHERE city LIKE 'a%' GROUP BY name
-    UNION ALL
-    SELECT '%-%' AS pattern, name, CAST(sum(hours) AS BIGINT) AS sum_hours FROM rows WHERE city LIKE '%-%' GROUP BY name
-)
-SELECT pattern, name, sum_hours FROM g
-WHERE sum_hours = (SELECT max(sum_hours) FROM g g2 WHERE g2.pattern = g.pattern)
-"""

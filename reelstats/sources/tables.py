@@ -8,6 +8,7 @@ schema alone, before any job runs.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,6 +80,8 @@ class Catalog:
 
     ``root`` is a folder holding ``<table>.parquet`` files or directories.
     ``frames`` supplies tables directly (they take precedence over ``root``).
+    ``feed`` names the source for jobs that keep state between runs; it is the
+    root folder by default, and new for each catalog without one.
     """
 
     def __init__(
@@ -86,9 +89,11 @@ class Catalog:
         spark: SparkSession,
         root: str | None = None,
         frames: Mapping[str, DataFrame] | None = None,
+        feed: str | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/") if root else None
+        self.feed = feed or self.root or uuid.uuid4().hex
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._checked: set[str] = set()
 

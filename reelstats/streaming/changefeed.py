@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from reelstats.functions.columns import money
 from reelstats.operators.versions import PAYMENT_COLUMNS, RENTAL_COLUMNS, current_rentals
+from reelstats.functions.columns import hour_start
 from reelstats.plans.facts import CURRENT_RENTAL_SQL, PAYMENT_ONCE_SQL
 from reelstats.plans.loads import job_table
 from reelstats.sources import snapshots
@@ -154,7 +155,7 @@ def store_hourly_rentals_stream(
     def per_hour(rows: DataFrame) -> DataFrame:
         return (
             rows.where(F.col("inventory_id").isNotNull()).join(inventory, "inventory_id")
-            .groupBy("store_id", F.date_trunc("hour", "rental_date").cast("timestamp_ntz").alias("hour"))
+            .groupBy("store_id", hour_start("rental_date").alias("hour"))
             .agg(F.count(F.lit(1)).alias("rentals"))
         )
 

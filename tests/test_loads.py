@@ -100,7 +100,7 @@ def test_snapshot_versions_are_published_in_order(spark):
     assert snapshots.read_latest(spark, table).count() == 5
 
 
-def test_monthly_partitions_replace_only_touched_months(spark):
+def test_monthly_partitions_keep_the_other_rentals_of_a_month(spark):
     path = tempfile.mkdtemp(prefix="reelstats-months-") + "/t"
     march = _rows(spark, [(1, T0, 10, 5, None, 1, T0), (2, T0, 10, 5, None, 1, T0)])
     april = _rows(spark, [(3, T0 + 40 * DAY, 10, 5, None, 1, T0 + 40 * DAY)])
@@ -108,7 +108,7 @@ def test_monthly_partitions_replace_only_touched_months(spark):
     loads.write_monthly_rentals(spark, _rows(spark, [(1, T0, 10, 5, T0 + DAY, 1, T0 + DAY)]), path)
     got = {(r.year, r.month): r.n for r in spark.read.parquet(path).groupBy("year", "month").count()
            .withColumnRenamed("count", "n").collect()}
-    assert got == {(2024, 3): 1, (2024, 4): 1}
+    assert got == {(2024, 3): 2, (2024, 4): 1}
 
 
 def test_quarantine_reasons_in_order(spark):

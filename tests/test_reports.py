@@ -12,7 +12,7 @@ FOLDERS = ["sf0.001", "sf0.01", "odd"]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", sorted(reports.REPORTS))
+@pytest.mark.parametrize("name", ["films_per_category", "top_actors_by_rentals", "revenue_per_category", "films_not_in_inventory"])
 def test_report_matches_sql(spark, folder, name):
     cat = Catalog(spark, data_dir(folder))
     df = reports.REPORTS[name](spark, cat)

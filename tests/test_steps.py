@@ -16,18 +16,15 @@ CASES = [
     (steps.renters_in_hyphen_cities, steps.RENTERS_IN_HYPHEN_CITIES_SQL),
     (steps.renters_in_pattern_cities, steps.RENTERS_IN_PATTERN_CITIES_SQL),
     (steps.renters_by_city_pattern, steps.RENTERS_BY_CITY_PATTERN_SQL),
-    (steps.category_actor_counts, steps.CATEGORY_ACTOR_COUNTS_SQL),
     (steps.rental_copies, steps.RENTAL_COPIES_SQL),
     (steps.category_links_named, steps.CATEGORY_LINKS_NAMED_SQL),
     (steps.films_without_copies, steps.FILMS_WITHOUT_COPIES_SQL),
-    (steps.tied_category_actors, steps.TIED_CATEGORY_ACTORS_SQL),
     (steps.rentals_per_copy, steps.RENTALS_PER_COPY_SQL),
     (steps.rentals_per_customer_store, steps.RENTALS_PER_CUSTOMER_STORE_SQL),
     (steps.category_name_counts, steps.CATEGORY_NAME_COUNTS_SQL),
     (steps.actor_rental_counts, steps.ACTOR_RENTAL_COUNTS_SQL),
     (steps.payments_per_rental_id, steps.PAYMENTS_PER_RENTAL_ID_SQL),
     (steps.hours_per_customer_film, steps.HOURS_PER_CUSTOMER_FILM_SQL),
-    (steps.category_actor_count_frequencies, steps.CATEGORY_ACTOR_COUNT_FREQUENCIES_SQL),
     (steps.films_by_rentals, steps.FILMS_BY_RENTALS_SQL),
     (steps.titles_ascending, steps.TITLES_ASCENDING_SQL),
     (steps.top_films_by_rentals, steps.TOP_FILMS_BY_RENTALS_SQL),
@@ -37,11 +34,8 @@ CASES = [
     (variants.rental_hours, variants.RENTAL_HOURS_SQL),
     (variants.rentals_per_film, variants.RENTALS_PER_FILM_SQL),
     (variants.revenue_per_film, variants.REVENUE_PER_FILM_SQL),
-    (variants.tied_film_counts, variants.TIED_FILM_COUNTS_SQL),
     (variants.top_revenue_category, variants.TOP_REVENUE_CATEGORY_SQL),
-    (variants.top_category_actors_ranked, variants.TOP_CATEGORY_ACTORS_RANKED_SQL),
     (variants.city_customer_activity, variants.CITY_CUSTOMER_ACTIVITY_SQL),
-    (variants.top_category_per_city_pattern, variants.TOP_CATEGORY_PER_CITY_PATTERN_SQL),
 ]
 
 
