@@ -219,27 +219,49 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, keys: list[str]) -> None:
-    """Replace only the partitions (by ``keys``) that ``df`` holds; others stay as they were."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*keys).parquet(path))
+def _replace_months(spark: SparkSession, months: DataFrame, path: str) -> None:
+    """Replace the months (``year``, ``month``) that ``months`` holds; the table's others stay as they were.
+
+    The new months are first written in full beside the table and noted in its
+    log. If the job stops while they move in, the next load moves them again.
+    """
+    write_table(months, f"{path}_staging")
+    _note(spark, path, "staged")
+    _move_in(spark, path)
+
+
+def _note(spark: SparkSession, path: str, step: str) -> None:
+    spark.createDataFrame([(step,)], "step string").coalesce(1).write.mode("append").parquet(f"{path}_log")
+
+
+def _move_in(spark: SparkSession, path: str) -> None:
+    staged = spark.read.parquet(f"{path}_staging")
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(path)
+    _note(spark, path, "moved in")
+
+
+def _monthly_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table as it is, after finishing a load that stopped while its months moved in; None if there is none yet."""
+    log = _read_or_none(spark, f"{path}_log")
+    if log is not None and log.where("step = 'staged'").count() > log.where("step = 'moved in'").count():
+        _move_in(spark, path)
+    return _read_or_none(spark, path)
 
 
 def load_payments(spark: SparkSession, payments: DataFrame, path: str) -> None:
     """Load payments into a table partitioned by year and month of payment_date, one row per payment_id.
 
     The months the batch touches are merged with what they already hold,
-    de-duplicated, checkpointed and overwritten; loading the same input
-    again leaves the table unchanged.
+    de-duplicated and replaced; loading the same input again leaves the table
+    unchanged, and a load that stopped halfway loses nothing.
     """
     batch = payments.select(*PAYMENT_COLUMNS).withColumn("year", F.year("payment_date")).withColumn(
         "month", F.month("payment_date"))
-    existing = _read_or_none(spark, path)
+    existing = _monthly_table(spark, path)
     if existing is not None:
         months = batch.select("year", "month").distinct()
         batch = existing.join(months, ["year", "month"], "left_semi").select(*batch.columns).unionByName(batch)
-    merged = materialize(spark, distinct_payments(batch), f"{path}_staging")
-    _overwrite_partitions(spark, merged, path, ["year", "month"])
+    _replace_months(spark, distinct_payments(batch), path)
 
 
 def payment_dedup_load(spark: SparkSession, source: str | Catalog, out_root: str | None = None) -> DataFrame:
@@ -261,13 +283,13 @@ def write_monthly_rentals(spark: SparkSession, rentals: DataFrame, path: str) ->
     """
     dated = lambda df: df.withColumn("year", F.year("rental_date")).withColumn("month", F.month("rental_date"))
     batch = dated(current_rentals(rentals.select(*RENTAL_COLUMNS)))
-    existing = _read_or_none(spark, path)
+    existing = _monthly_table(spark, path)
     if existing is not None:
         months = batch.select("year", "month").unionByName(
             existing.join(batch.select("rental_id"), "rental_id", "left_semi").select("year", "month")).distinct()
         touched = existing.join(months, ["year", "month"], "left_semi").select(*RENTAL_COLUMNS)
         batch = dated(current_rentals(touched.unionByName(rentals.select(*RENTAL_COLUMNS))))
-    _overwrite_partitions(spark, materialize(spark, batch, f"{path}_staging"), path, ["year", "month"])
+    _replace_months(spark, batch, path)
 
 
 def monthly_rentals(spark: SparkSession, path: str) -> DataFrame:
@@ -393,10 +415,12 @@ def referential_integrity_check(spark: SparkSession, source: str | Catalog) -> D
     rows = []
     for child, column, parent, key in FOREIGN_KEYS:
         known = _known(cat.table(parent).withColumnRenamed(key, column), column, "_found")
+        held = cat.table(child).groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))  # one row a key, so a frequent key is no burden
+        rows_where = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("_rows"))), F.lit(0)).cast("bigint")
         rows.append(
-            cat.table(child).select(column).join(known, column, "left").agg(
-                F.count(F.when(F.col(column).isNull(), True)).alias("null_refs"),
-                F.count(F.when(F.col(column).isNotNull() & F.col("_found").isNull(), True)).alias("orphan_refs"),
+            held.join(known, column, "left").agg(
+                rows_where(F.col(column).isNull()).alias("null_refs"),
+                rows_where(F.col(column).isNotNull() & F.col("_found").isNull()).alias("orphan_refs"),
             ).select(F.lit(child).alias("child_table"), F.lit(column).alias("child_column"),
                      F.lit(parent).alias("parent_table"), "null_refs", "orphan_refs")
         )

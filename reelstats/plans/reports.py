@@ -124,17 +124,12 @@ def payments_per_film(cat: Catalog) -> DataFrame:
         .groupBy("rental_id")
         .agg(F.sum("amount").alias("amount"))
     )
-    rows = (
-        cat.table("rental")
-        .where(F.col("rental_id").isNotNull() & F.col("inventory_id").isNotNull())
-        .groupBy("rental_id", "inventory_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    rows = cat.table("rental").where(F.col("rental_id").isNotNull() & F.col("inventory_id").isNotNull()).select("rental_id", "inventory_id")
     inv = cat.table("inventory").select("inventory_id", "film_id")
     return (
         rows.join(paid, "rental_id")
         .groupBy("inventory_id")
-        .agg(F.sum(money(F.col("amount")) * F.col("n")).alias("amount"))
+        .agg(F.sum(money(F.col("amount"))).alias("amount"))
         .join(inv, "inventory_id")
         .groupBy("film_id")
         .agg(F.sum("amount").alias("amount"))

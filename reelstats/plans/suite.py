@@ -9,6 +9,7 @@ earlier run, and the returned summary counts the rows as written.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,3 +57,24 @@ def run_reports(spark: SparkSession, source: str | Catalog, out_root: str | None
         counts.append(written.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
             F.lit(name).alias("report"), "row_count"))
     return reduce(DataFrame.unionByName, counts)
+
+
+def _job(report: Callable[..., DataFrame], **order: str) -> Callable[..., DataFrame]:
+    """A job of its own for one report: writes the result table and returns it as written, in the given order."""
+
+    def run(spark: SparkSession, source: str | Catalog, out_root: str | None = None) -> DataFrame:
+        path = f"{(out_root or default_output_root(spark)).rstrip('/')}/{report.__name__}"
+        written = spark.read.parquet(write_table(report(spark, source), path))
+        return written.orderBy(*(getattr(F.col(name), how)() for name, how in order.items())) if order else written
+
+    run.__name__, run.__doc__ = f"write_{report.__name__}", f"Write the result table of this report and return it.\n\n{report.__doc__}"
+    return run
+
+
+write_films_per_category = _job(reports.films_per_category, count_df="desc", name="asc_nulls_first")
+write_top_actors_by_rentals = _job(reports.top_actors_by_rentals, rent_quantity="desc", first_name="asc_nulls_first", last_name="asc_nulls_first")
+write_revenue_per_category = _job(reports.revenue_per_category, film_amount="desc", name="asc_nulls_first")
+write_films_not_in_inventory = _job(reports.films_not_in_inventory, title="asc")
+write_top_category_actors = _job(reports.top_category_actors)
+write_store_city_activity = _job(reports.store_city_activity, active="asc_nulls_last", country="asc_nulls_last", city="asc_nulls_last")
+write_category_city_hours = _job(reports.category_city_hours, sum_hours="desc", name="asc_nulls_first", city="asc_nulls_first")

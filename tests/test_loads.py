@@ -111,6 +111,22 @@ def test_monthly_partitions_keep_the_other_rentals_of_a_month(spark):
     assert got == {(2024, 3): 2, (2024, 4): 1}
 
 
+def test_a_load_stopped_while_months_move_in_loses_nothing(spark, monkeypatch):
+    path = tempfile.mkdtemp(prefix="reelstats-stopped-") + "/t"
+    loads.write_monthly_rentals(spark, _rows(spark, [(1, T0, 10, 5, None, 1, T0), (2, T0, 10, 5, None, 1, T0)]), path)
+
+    def stopped(*_):
+        spark.createDataFrame([], spark.read.parquet(path).schema).write.mode("overwrite").parquet(path)  # the old month is gone, the new one isn't there yet
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(loads, "_move_in", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            loads.write_monthly_rentals(spark, _rows(spark, [(3, T0, 10, 5, None, 1, T0)]), path)
+    loads.write_monthly_rentals(spark, _rows(spark, [(4, T0, 10, 5, None, 1, T0)]), path)
+    assert sorted(r.rental_id for r in loads.monthly_rentals(spark, path).collect()) == [1, 2, 3, 4]
+
+
 def test_quarantine_reasons_in_order(spark):
     rental = _rows(spark, [
         (1, T0, None, None, None, 1, T0),  # NULL inventory wins over NULL customer

@@ -25,6 +25,16 @@ def test_run_writes_every_report_and_reruns_cleanly(spark):
     assert sorted(os.listdir(out)) == sorted(suite.REPORT_ORDER)
 
 
+@pytest.mark.parametrize("name", suite.REPORT_ORDER)
+def test_each_report_writes_its_table_and_returns_it_in_order(spark, name):
+    out = tempfile.mkdtemp(prefix="report-")
+    got = [tuple(r) for r in getattr(suite, f"write_{name}")(spark, data_dir("odd"), out).collect()]
+    wanted = [tuple(r) for r in reports.REPORTS[name](spark, data_dir("odd")).collect()]
+    by_text = (lambda rows: sorted(rows, key=str)) if name == "top_category_actors" else list  # the one report without an order
+    assert by_text(got) == by_text(wanted)
+    assert spark.read.parquet(f"{out}/{name}").count() == len(wanted)
+
+
 def test_missing_column_fails_before_any_report(spark):
     src = data_dir("sf0.001")
     frames = {"film": spark.read.parquet(f"{src}/film.parquet").drop("title")}
