@@ -276,16 +276,21 @@ def encode_ids(text: Column, ranks_path: str) -> Column:
     return F.arrow_udf(body, "array<int>").asNondeterministic()(text)
 
 
+def spell(rows: pa.Array, words: Vocabulary) -> pa.Array:
+    """The bytes that each list of token ids stands for."""
+    flat = rows.flatten()
+    spelled = words.tokens.take(flat)
+    edges = np.frombuffer(spelled.buffers()[1], np.int64)[spelled.offset : spelled.offset + len(flat) + 1]
+    sizes = np.diff(np.asarray(rows.offsets)) if not rows.null_count else np.array([len(x) if x.is_valid else 0 for x in rows])
+    offsets = edges[np.concatenate([[0], np.cumsum(sizes)])]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(offsets), spelled.buffers()[2] or pa.py_buffer(b"")]).cast(pa.binary())
+
+
 def decode(ids: Column, ranks_path: str) -> Column:
     """The bytes that token ids stand for. NULL gives no bytes; an unknown id is an error."""
 
     def body(rows: pa.Array) -> pa.Array:
-        flat = rows.flatten()
-        spelled = vocabulary(ranks_path).tokens.take(flat)
-        edges = np.frombuffer(spelled.buffers()[1], np.int64)[spelled.offset : spelled.offset + len(flat) + 1]
-        sizes = np.diff(np.asarray(rows.offsets)) if not rows.null_count else np.array([len(x) if x.is_valid else 0 for x in rows])
-        offsets = edges[np.concatenate([[0], np.cumsum(sizes)])]
-        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(offsets), spelled.buffers()[2] or pa.py_buffer(b"")]).cast(pa.binary())
+        return spell(rows, vocabulary(ranks_path))
 
     body.__annotations__ = {"rows": pa.Array, "return": pa.Array}
     return F.arrow_udf(body, "binary").asNondeterministic()(ids)
@@ -298,10 +303,24 @@ def decode_span(ids: Column, offsets: Column, first: int, last: int, ranks_path:
 
 
 def round_trip(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Each document's id, ``ids``, ``offsets`` and ``decoded`` bytes, one row for each input row."""
-    coded = docs.select(F.col(id_column), encode(F.col(text_column), ranks_path).alias("coded"))
-    kept = coded.select(id_column, "coded.ids", "coded.offsets")
-    return kept.withColumn("decoded", decode(F.col("ids"), ranks_path))
+    """Each document's id, ``ids``, ``offsets`` and ``decoded`` bytes, one row for each input row.
+
+    Both ways run in one Python process, block by block: a second one for each
+    task would hold the vocabulary and a batch of ids once more.
+    """
+    kind = pa.struct([*ENCODED, ("decoded", pa.binary())])
+
+    def both(block: Block) -> pa.Array:
+        words = vocabulary(ranks_path)
+        ids, offsets = encode_block(block, words).flatten()
+        return pa.StructArray.from_arrays([ids, offsets, spell(ids, words)], fields=list(kind))
+
+    def body(texts: pa.Array) -> pa.Array:
+        return by_block(both, kind)(texts)
+
+    body.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    coded = F.arrow_udf(body, "ids array<int>, offsets array<int>, decoded binary").asNondeterministic()(F.col(text_column))
+    return docs.select(F.col(id_column), coded.alias("coded")).select(id_column, "coded.*")
 
 
 def default_ranks() -> str:
