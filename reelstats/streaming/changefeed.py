@@ -149,20 +149,25 @@ def _store_of(spark: SparkSession, source: str | Catalog) -> DataFrame:
 def store_hourly_rentals_stream(
     spark: SparkSession, source: str | Catalog, out_root: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Current rentals started per store and hour, kept up to date from the rental stream."""
-    inventory = _store_of(spark, source)
+    """Current rentals started per store and hour, kept up to date from the rental stream.
+
+    Totals are kept per copy and find their store when they are read, so a
+    copy whose inventory row arrives after its rentals is counted too.
+    """
 
     def per_hour(rows: DataFrame) -> DataFrame:
         return (
-            rows.where(F.col("inventory_id").isNotNull()).join(inventory, "inventory_id")
-            .groupBy("store_id", hour_start("rental_date").alias("hour"))
+            rows.where(F.col("inventory_id").isNotNull())
+            .groupBy("inventory_id", hour_start("rental_date").alias("hour"))
             .agg(F.count(F.lit(1)).alias("rentals"))
         )
 
     table = job_table(spark, "store_hourly_rentals_stream", source, out_root)
     run_rental_stream(spark, table_glob(_source_folder(source), "rental"), table,
-                      (["store_id", "hour"], per_hour), files_per_batch)
-    return snapshots.read_latest_part(spark, table, "totals").where(F.col("rentals") > 0)
+                      (["inventory_id", "hour"], per_hour), files_per_batch)
+    totals = snapshots.read_latest_part(spark, table, "totals").where(F.col("rentals") > 0)
+    return totals.join(_store_of(spark, source), "inventory_id").groupBy("store_id", "hour").agg(
+        F.sum("rentals").alias("rentals"))
 
 
 STORE_HOURLY_RENTALS_STREAM_SQL = f"""
@@ -175,22 +180,25 @@ GROUP BY 1, 2
 def open_rentals_stream(
     spark: SparkSession, source: str | Catalog, out_root: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Open current rentals per store (stores with current rentals, 0 possible) from the rental stream."""
-    inventory = _store_of(spark, source)
+    """Open current rentals per store (stores with current rentals, 0 possible) from the rental stream.
+
+    Totals are kept per copy, as in :func:`store_hourly_rentals_stream`.
+    """
 
-    def per_store(rows: DataFrame) -> DataFrame:
+    def per_copy(rows: DataFrame) -> DataFrame:
         return (
-            rows.where(F.col("inventory_id").isNotNull()).join(inventory, "inventory_id")
-            .groupBy("store_id")
+            rows.where(F.col("inventory_id").isNotNull())
+            .groupBy("inventory_id")
             .agg(F.count(F.lit(1)).alias("rentals"),
                  F.count(F.when(F.col("return_date").isNull(), True)).alias("open_rentals"))
         )
 
     table = job_table(spark, "open_rentals_stream", source, out_root)
     run_rental_stream(spark, table_glob(_source_folder(source), "rental"), table,
-                      (["store_id"], per_store), files_per_batch)
-    return snapshots.read_latest_part(spark, table, "totals").where(F.col("rentals") > 0).select(
-        "store_id", "open_rentals")
+                      (["inventory_id"], per_copy), files_per_batch)
+    totals = snapshots.read_latest_part(spark, table, "totals").where(F.col("rentals") > 0)
+    return totals.join(_store_of(spark, source), "inventory_id").groupBy("store_id").agg(
+        F.sum("open_rentals").alias("open_rentals"))
 
 
 OPEN_RENTALS_STREAM_SQL = f"""
@@ -201,11 +209,17 @@ GROUP BY 1
 
 
 def _replace_days(spark: SparkSession, updated: DataFrame, table: str) -> None:
-    """Replace the rows of the days in ``updated`` in the published daily totals."""
+    """Replace the rows of the days in ``updated`` in the published daily totals.
+
+    The updated days are used twice, so they are kept: computing them again
+    would run the stream's state over again.
+    """
+    updated = updated.persist()
     totals = snapshots.read_latest(spark, table)
-    if totals is not None:
-        updated = totals.join(updated.select("pay_day"), "pay_day", "left_anti").unionByName(updated)
-    snapshots.publish(spark, table, updated)
+    merged = updated if totals is None else totals.join(
+        updated.select("pay_day"), "pay_day", "left_anti").unionByName(updated)
+    snapshots.publish(spark, table, merged)
+    updated.unpersist()
 
 
 def payment_stream_daily_revenue(

@@ -55,3 +55,16 @@ def test_stream_over_table_file(spark, folder, name):
     fn, sql = changefeed.QUERIES[name]
     out = tempfile.mkdtemp(prefix="reelstats-stream-")
     assert_same_bag(fn(spark, data_dir(folder), out), duck(data_dir(folder)), sql)
+
+
+@pytest.mark.parametrize("name", ["store_hourly_rentals_stream", "open_rentals_stream"])
+def test_copies_that_arrive_after_their_rentals_count(spark, name):
+    fn, sql = changefeed.QUERIES[name]
+    work = tempfile.mkdtemp(prefix="reelstats-stream-")
+    src, out = f"{work}/src", f"{work}/out"
+    copies = spark.read.parquet(os.path.join(data_dir("odd"), "inventory.parquet"))
+    copies.where("inventory_id % 2 = 0").write.parquet(f"{src}/inventory.parquet")
+    _split_feed(spark, "odd", src, "rental", [0, 1])
+    fn(spark, src, out)
+    copies.where("inventory_id % 2 = 1").write.mode("append").parquet(f"{src}/inventory.parquet")
+    assert_same_bag(fn(spark, src, out), _duck_over(src), sql)
