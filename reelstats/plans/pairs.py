@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from reelstats.operators.ranking import top_k
 from reelstats.plans.facts import CURRENT_RENTAL_SQL, rentals_now
+from reelstats.sources.output import write_once
 from reelstats.sources.tables import Catalog, catalog
 
 DEFAULT_MIN_CUSTOMERS = 3
@@ -208,11 +209,10 @@ def frequent_film_sets(
     would produce the most combinations, so, as in
     :func:`film_co_rental_pairs`, they are set apart as bits of a per-film
     mask and counted by ANDing the masks of a set's films; a set no ordinary
-    basket holds has fewer than ``min_customers`` baskets. Sizes above 3 are
-    not supported.
+    basket holds has fewer than ``min_customers`` baskets.
     """
-    if not 1 <= max_size <= 3:
-        raise ValueError("max_size must be 1, 2 or 3")
+    if max_size < 1:
+        raise ValueError("max_size must be at least 1")
     if min_customers < 1:
         raise ValueError("min_customers must be at least 1")
     cat = catalog(spark, source)
@@ -236,39 +236,38 @@ def frequent_film_sets(
         .select("customer_id", "film_id", F.coalesce("mask", F.lit(0)).alias("mask"))
     )
 
-    def side(tag: str) -> DataFrame:
-        return ordinary.select("customer_id", F.col("film_id").alias(f"f{tag}"), F.col("mask").alias(f"m{tag}"))
-
-    pair_rows = side("1").join(side("2"), "customer_id").where(F.col("f1") < F.col("f2"))
-    pairs = (
-        pair_rows.groupBy("f1", "f2")
-        .agg(F.count(F.lit(1)).alias("_n"), F.max(F.col("m1").bitwiseAND(F.col("m2"))).alias("_both"))
-        .select("f1", "f2", (F.col("_n") + F.bit_count("_both")).alias("customers"))
-        .where(F.col("customers") >= min_customers)
-    )
-    result = result.unionByName(pairs.select(F.array("f1", "f2").alias("films"), "customers"))
-    if max_size == 2:
-        return result
-    # Candidate triples: every two-film subset is frequent.
-    ab = pairs.select(F.col("f1").alias("a"), F.col("f2").alias("b"))
-    candidates = (
-        ab.join(ab.select(F.col("a"), F.col("b").alias("c")), "a")
-        .where(F.col("b") < F.col("c"))
-        .join(ab.select(F.col("a").alias("b"), F.col("b").alias("c")), ["b", "c"], "left_semi")
-    )
-    triple_rows = (
-        pair_rows.select("customer_id", F.col("f1").alias("a"), F.col("f2").alias("b"), "m1", "m2")
-        .join(candidates, ["a", "b"])
-        .join(side("3").select("customer_id", F.col("f3").alias("c"), "m3"), ["customer_id", "c"])
-    )
-    triples = (
-        triple_rows.groupBy("a", "b", "c")
-        .agg(F.count(F.lit(1)).alias("_n"),
-             F.max(F.col("m1").bitwiseAND(F.col("m2")).bitwiseAND(F.col("m3"))).alias("_all"))
-        .select("a", "b", "c", (F.col("_n") + F.bit_count("_all")).alias("customers"))
-        .where(F.col("customers") >= min_customers)
-    )
-    return result.unionByName(triples.select(F.array("a", "b", "c").alias("films"), "customers"))
+    # Each level extends the baskets' sets of the level before by one later film.
+    inside = ordinary.select("customer_id", F.array("film_id").alias("films"), "mask")
+    later = ordinary.select("customer_id", F.col("film_id").alias("added"), F.col("mask").alias("added_mask"))
+    frequent = None
+    for size in range(2, max_size + 1):
+        if frequent is None:
+            grown = inside.join(later, "customer_id").where(F.col("films")[0] < F.col("added"))
+        else:
+            grown = inside.join(_extensions(frequent, size), "films").join(later, ["customer_id", "added"])
+        inside = grown.select("customer_id", F.concat("films", F.array("added")).alias("films"),
+                              F.col("mask").bitwiseAND(F.col("added_mask")).alias("mask"))
+        frequent = (
+            inside.groupBy("films").agg(F.count(F.lit(1)).alias("_n"), F.max("mask").alias("_all"))
+            .select("films", (F.col("_n") + F.bit_count("_all")).alias("customers"))
+            .where(F.col("customers") >= min_customers)
+        )
+        if max_size > 3:  # each level uses the one before several times
+            inside, frequent = write_once(inside, "film-sets-held"), write_once(frequent, "film-sets")
+        result = result.unionByName(frequent)
+    return result
+
+
+def _extensions(frequent: DataFrame, size: int) -> DataFrame:
+    """Sets of ``size`` films that may be frequent, as (films, added): the set without its last film, and that film.
+
+    The sets without the last, the last but one, and the first film are all in ``frequent``.
+    """
+    known = frequent.select("films", F.slice("films", 1, size - 2).alias("shared"), F.col("films")[size - 2].alias("last"))
+    pairs = known.join(known.select("shared", F.col("last").alias("added")), "shared").where(F.col("last") < F.col("added"))
+    rest = F.concat(F.slice("films", 2, size - 2), F.array("added"))
+    return pairs.select("films", "added", rest.alias("rest")).join(
+        frequent.select(F.col("films").alias("rest")), "rest", "left_semi").select("films", "added")
 
 
 FREQUENT_FILM_SETS_SQL = f"""

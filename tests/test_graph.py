@@ -115,3 +115,29 @@ def test_frequent_sets_match_enumeration(spark, folder, min_customers):
     got = {tuple(r.films): r.customers for r in
            pairs.frequent_film_sets(spark, data_dir(folder), min_customers=min_customers).collect()}
     assert got == {k: v for k, v in counts.items() if v >= min_customers}
+
+
+def test_frequent_sets_of_any_size(spark):
+    """Rentals made up for the test: customer c rented film f unless c + f is a multiple of 4."""
+    import datetime as dt
+    from itertools import combinations
+
+    from reelstats.sources.tables import Catalog
+
+    films, at = range(1, 7), dt.datetime(2024, 1, 1)
+    baskets = {c: [f for f in films if (c + f) % 4] for c in range(1, 11)}
+    rentals = [(10 * c + f, at, f, c, at, 1, at) for c, own in baskets.items() for f in own]
+    cat = Catalog(spark, frames={
+        "film": spark.createDataFrame([(f, f"FILM {f}") for f in films], "film_id bigint, title string"),
+        "inventory": spark.createDataFrame([(f, f, 1) for f in films], "inventory_id bigint, film_id bigint, store_id bigint"),
+        "rental": spark.createDataFrame(rentals, "rental_id bigint, rental_date timestamp_ntz, inventory_id bigint, customer_id bigint, "
+                                                 "return_date timestamp_ntz, staff_id bigint, last_update timestamp_ntz"),
+    })
+    counts = defaultdict(int)
+    for own in baskets.values():
+        for size in range(1, 5):
+            for combo in combinations(own, size):
+                counts[combo] += 1
+    got = {tuple(r.films): r.customers for r in pairs.frequent_film_sets(spark, cat, min_customers=2, max_size=4).collect()}
+    assert got == {k: v for k, v in counts.items() if v >= 2}
+    assert max(map(len, got)) > 3
