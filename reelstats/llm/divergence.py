@@ -2,16 +2,19 @@
 
 Two histograms describe a document: kinds of characters (capitals, digits,
 punctuation, signs, white space, accented letters, the rest) and the common
-words of its language. The reference of a language is the mean of its
-documents' histograms, taken over the whole corpus. A document goes if the
-Jensen-Shannon distance of either histogram is too large. Short documents
-have unsteady histograms, so each distance counts only from a minimum length.
+words of its language, with one bin for all other words. So a text without any
+common word is as far from its language as can be. The reference of a language
+is the mean of its documents' histograms, taken over the whole corpus. A
+document goes if the Jensen-Shannon distance of either histogram is too large.
+Short documents have unsteady histograms, so each distance counts only from a
+minimum length.
 
 Some plain counts come along: words, characters in words, signs, repeated
 lines, and words in repeated three-word windows.
 
 NULL and empty texts count 0 everywhere and are never judged by distance. A
-NULL or unknown language has the mean over all documents as its reference.
+NULL or unknown language has the mean over all documents as its reference for
+characters, and no word distance, as no common words are listed for it.
 Repeated rows get equal results. Only one small row per document is kept
 between the two steps; texts are never shuffled.
 """
@@ -38,9 +41,8 @@ COMMON_WORDS = {
 PLACE_MASK = (1 << 30) - 1
 MIN_CHARS = 200
 MIN_WORDS = 50
-MIN_COMMON = 20
 MAX_CHARACTER_DISTANCE = 0.25
-MAX_WORD_DISTANCE = 0.75
+MAX_WORD_DISTANCE = 0.25
 
 
 def repeated_window_words(words: Column) -> Column:
@@ -78,11 +80,13 @@ def measures(docs: DataFrame, common_words: dict[str, list[str]]) -> DataFrame:
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("n_dup_lines"),
         repeated_window_words(F.col("words")).cast("bigint").alias("n_repeat_words"),
         count("[A-Z]").alias("capitals"), count("[0-9]").alias("digits"), count(r"""[.,;:!?'"()\-]""").alias("marks"), (F.octet_length("text") - F.length("text")).alias("accents"),
-        _common("words", "lang", common_words).alias("common"))
+        _common("words", "lang", common_words).alias("listed"))
     known = ["capitals", "digits", "marks", "accents", "n_symbols"]
     spaces = F.col("n_chars") - F.col("word_chars")
     rest = F.greatest(F.lit(0), F.col("word_chars") - sum(F.col(c) for c in known))
-    return counted.select("doc_id", "lang", "n_chars", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "common",
+    others = F.array(F.col("n_words") - total(F.col("listed")))
+    common = F.when(F.size("listed") > 0, F.concat(others, "listed")).otherwise(F.col("listed"))
+    return counted.select("doc_id", "lang", "n_chars", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", common.alias("common"),
                           F.array(*(F.col(c).cast("double") for c in known), spaces.cast("double"), rest.cast("double")).alias("kinds"))
 
 
@@ -117,23 +121,24 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), total(F.zip_with(p, q, lambda x, y: part(x, y) + part(y, x))) / 2))
 
 
-def _reference(measured: DataFrame, by_language: bool) -> DataFrame:
+def _reference(measured: DataFrame, by_language: bool, bins: int) -> DataFrame:
     """The mean histograms, of each language or of all documents. Long enough documents count, each as much as any other."""
     rows = measured.where((F.col("n_chars") >= MIN_CHARS) & (F.col("n_words") >= MIN_WORDS))
     rows = rows.select("lang", shares(F.col("kinds")).alias("kinds"), shares(F.col("common")).alias("common"))
     mean = lambda name, size: F.array(*(F.coalesce(F.avg(F.get(name, F.lit(i))), F.lit(0.0)) for i in range(size)))
-    bins = max(map(len, COMMON_WORDS.values()))
     return (rows.where(F.col("lang").isNotNull()).groupBy("lang") if by_language else rows.groupBy()).agg(mean("kinds", 7).alias("usual_kinds"), mean("common", bins).alias("usual_common"))
 
 
 def judge(docs: DataFrame, common_words: dict[str, list[str]] | None = None) -> DataFrame:
     """Counts of every document with ``base_failed``, both distances, and ``kept``."""
-    measured = write_once(measures(docs, common_words or COMMON_WORDS), "text-measures")
-    everywhere = _reference(measured, False).select(F.col("usual_kinds").alias("all_kinds"), F.col("usual_common").alias("all_common"))
-    judged = measured.join(_reference(measured, True), "lang", "left").join(F.broadcast(everywhere))  # one row
+    common_words = common_words or COMMON_WORDS
+    bins = 1 + max(map(len, common_words.values()))
+    measured = write_once(measures(docs, common_words), "text-measures")
+    everywhere = _reference(measured, False, bins).select(F.col("usual_kinds").alias("all_kinds"), F.col("usual_common").alias("all_common"))
+    judged = measured.join(_reference(measured, True, bins), "lang", "left").join(F.broadcast(everywhere))  # one row
     usual = F.coalesce("usual_kinds", "all_kinds")
     by_kind = F.when((F.col("n_chars") >= MIN_CHARS), jensen_shannon(shares(F.col("kinds")), usual))
-    by_word = F.when((F.col("n_words") >= MIN_WORDS) & (total(F.col("common")) >= MIN_COMMON), jensen_shannon(shares(F.col("common")), F.slice("usual_common", F.lit(1), F.size("common"))))
+    by_word = F.when((F.col("n_words") >= MIN_WORDS) & (F.size("common") > 0), jensen_shannon(shares(F.col("common")), F.slice("usual_common", F.lit(1), F.size("common"))))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     near = lambda distance, most: F.coalesce(F.col(distance) <= most, F.lit(True))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), by_kind.alias("character_distance"), by_word.alias("word_distance")).withColumn(

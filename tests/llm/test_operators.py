@@ -130,6 +130,15 @@ def test_repeated_windows_and_distance(spark, docs):
     assert spark.range(1).select(divergence.jensen_shannon(p, q), divergence.jensen_shannon(p, p)).first()[:] == (1.0, 0.0)
 
 
+def test_long_texts_without_common_words_are_dropped(spark):
+    pick = random.Random(4)
+    usual = lambda k: " ".join(pick.choice(divergence.COMMON_WORDS["en"]) if pick.random() < 0.3 else word for word in prose(k, 600).split())
+    rows = [(k, usual(k), "en") for k in range(40)] + [(99, prose(99, 600), "en"), (100, prose(100, 600), None)]
+    found = {r.doc_id: r for r in divergence.judge(spark.createDataFrame(rows, "doc_id int, text string, lang string")).collect()}
+    assert not found[99].base_failed and not found[99].kept and found[99].word_distance > divergence.MAX_WORD_DISTANCE
+    assert all(r.kept for k, r in found.items() if k != 99) and found[100].word_distance is None
+
+
 def test_secrets_and_their_guess_cost(spark):
     words = guess_cost.dictionary(byte_bpe.default_ranks())
     cheap = ["password", "Password1990", "qwertyuiop", "aaaaaaaaaaaaaaaa", "12345678", "19901224"]
