@@ -46,25 +46,28 @@ MAX_WORD_DISTANCE = 0.25
 
 
 def repeated_window_words(words: Column) -> Column:
-    """Words inside three-word windows that occur twice or more in the text.
-
-    Windows are hashed, and sorted as plain numbers: the upper bits of the hash
-    with the window's place below. Equal ones are then neighbours, and whole
-    hashes are compared.
-    """
+    """Words inside three-word windows that occur twice or more in the text."""
     threes = lambda h: F.slice(run_hashes(h, 3), F.lit(1), F.greatest(F.lit(0), F.size(h) - 2))
-    place = lambda x: x.bitwiseAND(PLACE_MASK).cast("int")
+    return let(let(word_hashes(words), threes), covered_words)
 
-    def covered(h: Column) -> Column:
-        placed = F.sort_array(F.transform(h, lambda x, i: F.shiftrightunsigned(x, 1).bitwiseAND(~PLACE_MASK).bitwiseOR(i.cast("bigint"))))
-        close = lambda s: F.filter(s, lambda x, i: (x - F.get(s, i - 1) <= PLACE_MASK) | F.coalesce(F.get(s, i + 1) - x <= PLACE_MASK, F.lit(False)))
-        equal = lambda s, x, i: F.coalesce(F.get(h, place(F.get(s, i))) == F.get(h, place(x)), F.lit(False))
-        again = lambda s: F.filter(s, lambda x, i: equal(s, x, i - 1) | equal(s, x, i + 1))
-        starts = F.sort_array(F.transform(let(let(placed, close), again), place))
-        step = lambda done, at: F.struct((done["n"] + at + 3 - F.greatest(at, done["end"])).alias("n"), (at + 3).alias("end"))
-        return F.aggregate(starts, F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")), step, lambda done: done["n"])
 
-    return let(let(word_hashes(words), threes), covered)
+def covered_words(windows: Column) -> Column:
+    """Words inside the three-word windows whose hash occurs twice or more.
+
+    Windows are first sorted as plain numbers: the upper bits of the hash with
+    the window's place below. Those that share these bits with a neighbour, few
+    in most texts, are then sorted by the whole hash, so equal ones are always
+    neighbours.
+    """
+    place = lambda x: x.bitwiseAND(PLACE_MASK).cast("int")
+    placed = F.sort_array(F.transform(windows, lambda x, i: F.shiftrightunsigned(x, 1).bitwiseAND(~PLACE_MASK).bitwiseOR(i.cast("bigint"))))
+    close = lambda s: F.filter(s, lambda x, i: (x - F.get(s, i - 1) <= PLACE_MASK) | F.coalesce(F.get(s, i + 1) - x <= PLACE_MASK, F.lit(False)))
+    whole = lambda s: F.sort_array(F.transform(s, lambda x: F.struct(F.get(windows, place(x)).alias("hash"), place(x).alias("place"))))
+    equal = lambda s, x, i: F.coalesce(F.get(s, i)["hash"] == x["hash"], F.lit(False))
+    again = lambda s: F.filter(s, lambda x, i: equal(s, x, i - 1) | equal(s, x, i + 1))
+    starts = F.sort_array(F.transform(let(let(let(placed, close), whole), again), lambda x: x["place"]))
+    step = lambda done, at: F.struct((done["n"] + at + 3 - F.greatest(at, done["end"])).alias("n"), (at + 3).alias("end"))
+    return F.aggregate(starts, F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")), step, lambda done: done["n"])
 
 
 def measures(docs: DataFrame, common_words: dict[str, list[str]]) -> DataFrame:

@@ -130,6 +130,11 @@ def test_repeated_windows_and_distance(spark, docs):
     assert spark.range(1).select(divergence.jensen_shannon(p, q), divergence.jensen_shannon(p, p)).first()[:] == (1.0, 0.0)
 
 
+def test_equal_windows_count_whatever_stands_between_their_hashes(spark):
+    hashes = [5 << 40, (5 << 40) + 1, 5 << 40, 7 << 40]  # made up: the first three agree in all but the last bits
+    assert spark.createDataFrame([(hashes,)], "h array<bigint>").select(divergence.covered_words(F.col("h"))).first()[0] == 5
+
+
 def test_long_texts_without_common_words_are_dropped(spark):
     pick = random.Random(4)
     usual = lambda k: " ".join(pick.choice(divergence.COMMON_WORDS["en"]) if pick.random() < 0.3 else word for word in prose(k, 600).split())
