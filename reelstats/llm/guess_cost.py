@@ -29,9 +29,13 @@ KINDS = ("assign", "access", "hex", "value")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
-#: Names of credentials, with what may stand between name and value, and the value.
+#: Where a short name begins: behind no letter, at a change of case as in ``smtpPass`` or ``DBPass``, or behind a common prefix.
+BEGINS = r"(?:(?<![a-z])|(?-i:(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z]))|" + "|".join(f"(?<={prefix})" for prefix in "pg db my sql smtp ftp ssh user root admin mail ldap".split()) + ")"
+#: Names of credentials, with what may stand between name and value, and the value. Long names may end any other
+#: (``PGPASSWORD``, ``userToken``), and ``pass`` any but the ordinary words compass, bypass, trespass, surpass, overpass and underpass.
 CREDENTIAL = re.compile(
-    r"""(?<![a-z])(?:pass(?:word|wd|phrase|code)?|pwd|pin|secret|token|credentials?|(?:api|access|auth|private|client|secret|signing|encryption)[ _-]?(?:key|token|secret))"""
+    r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|auth|private|client|secret|signing|encryption)[ _-]?(?:key|token|secret)"""
+    rf"""|(?<!com)(?<!by)(?<!tres)(?<!sur)(?<!over)(?<!under)pass|{BEGINS}(?:pass|pin))"""
     r"""["'`]?[\x20\t]*(?:=>|:=|[:=])[\x20\t]*(?:"([^"\n]+)"|'([^'\n]+)'|`([^`\n]+)`|([^\s"'`<>,;]+))""",
     re.ASCII | re.IGNORECASE,
 )

@@ -156,6 +156,15 @@ def test_secrets_and_their_guess_cost(spark):
     assert [r[0] for r in masked] == ["é passphrase: \"[secret]\" and [secret]", None, ""]
 
 
+def test_credential_names_with_a_prefix():
+    words, value = guess_cost.dictionary(byte_bpe.default_ranks()), "Kq2vZr7x9$Lw!8pQ"  # a made-up credential
+    for name in ("dbPassword", "userPassword", "smtpPass", "PGPASSWORD", "DBPass", "dbpass", "userPin", "authToken", "MYSQLPWD", "db_password"):
+        text = f'{name} = "{value}"'
+        assert ("value", text.index(value), len(text) - 1) in guess_cost.secrets(text, words), name
+        assert not [s for s in guess_cost.secrets(f'{name} = "hello"', words) if s[0] == "value"]
+    assert not any(guess_cost.secrets(f'{name}: "{value}"', words) for name in ("spin", "compass", "bypass", "Hairpin"))
+
+
 def test_license_markup(spark):
     texts = ["Released under the MIT License.", "Copyright (c) 2020 Some One.\nAll rights reserved.", "licensed under the best apache license", "GNU General Public License, version 3", None, ""]
     rows = spark.createDataFrame(list(enumerate(texts)), "k int, t string").select("k", license_templates.license_matches(F.col("t")).alias("m")).orderBy("k").collect()
