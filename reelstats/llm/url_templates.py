@@ -1,8 +1,9 @@
 """URL filter: templates of paths, judged by the labelled pages that share them.
 
 Each host has a tree of path templates. Segments that vary become wildcards:
-those with digits by their form, and those of a node with many different
-children. Within a host, templates whose share of blocked pages doesn't
+those with digits by their form, and in a node with many different children
+those that are rare and alike. A child with enough pages, or with a clearly
+different share of blocked pages, keeps its name. Within a host, templates whose share of blocked pages doesn't
 differ clearly from that of the whole host are merged into it; the others
 stay branches of their own. A branch's purity is its share of blocked pages,
 smoothed towards that of the same template on all hosts, and that one towards
@@ -27,11 +28,13 @@ from pyspark.sql import functions as F
 RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"), ("allow", "com", "/fr/"), ("block", "com", "/de/")]
 #: Levels of the tree; what lies deeper counts as one more segment.
 DEPTH = 6
-#: Different children from which a node's children count as one variable segment.
+#: Different children from which a node's rare and alike children count as one variable segment.
 MANY_CHILDREN = 50
+#: Pages from which a child isn't rare.
+ENOUGH_PAGES = 5
 #: Labelled pages that a prior share weighs as much as.
 SMOOTHING = 5.0
-#: Standard errors by which a branch must differ from its host to stay apart.
+#: Standard errors by which a branch must differ from its host, or a rare child from its siblings, to stay apart.
 CLEARLY = 2.0
 REJECT_FROM = 0.5
 
@@ -58,12 +61,25 @@ def template_segments(path: Column) -> Column:
     return F.when(F.size(parts) > DEPTH, F.concat(formed, F.array(F.lit("**")))).otherwise(formed)
 
 
+def _differs(b: Column, n: Column, usual: Column) -> Column:
+    """Whether ``b`` blocked pages of ``n`` labelled ones are clearly more or fewer than the usual share."""
+    return F.abs(b - n * usual) > CLEARLY * F.sqrt(n * usual * (1 - usual))
+
+
 def _with_wildcards(counts: DataFrame) -> DataFrame:
-    """``template`` for each (host, segments): segments of nodes with many children become ``*``."""
-    nodes = counts.select("host", "segments", F.posexplode("segments").alias("level", "segment"))
+    """``template`` for each (host, segments): rare and alike segments of nodes with many children become ``*``.
+
+    A labelled child whose siblings have no labels stays apart, as it says nothing about them.
+    """
+    nodes = counts.select("host", "segments", "pages", "labelled", "blocked", F.posexplode("segments").alias("level", "segment"))
     nodes = nodes.withColumn("parent", F.array_join(F.slice("segments", F.lit(1), F.col("level")), "/"))
-    wide = nodes.groupBy("host", "level", "parent").agg(F.count_distinct("segment").alias("children")).where(F.col("children") >= MANY_CHILDREN)
-    levels = nodes.join(wide, ["host", "level", "parent"]).groupBy("host", "segments").agg(F.collect_set("level").alias("variable"))
+    node = ["host", "level", "parent"]
+    children = nodes.groupBy(*node, "segment").agg(F.sum("pages").alias("pages"), F.sum("labelled").alias("n"), F.sum("blocked").alias("b"))
+    wide = children.groupBy(*node).agg(F.count("*").alias("children"), F.sum("n").alias("all_n"), F.sum("b").alias("all_b")).where(F.col("children") >= MANY_CHILDREN)
+    others = F.col("all_n") - F.col("n")
+    apart = (F.col("n") > 0) & ((others == 0) | _differs(F.col("b"), F.col("n"), (F.col("all_b") - F.col("b")) / F.greatest(others, F.lit(1))))
+    rare = children.join(wide, node).where((F.col("pages") < ENOUGH_PAGES) & ~apart).select(*node, "segment")
+    levels = nodes.join(rare, [*node, "segment"]).groupBy("host", "segments").agg(F.collect_set("level").alias("variable"))
     joined = counts.join(levels, ["host", "segments"], "left")
     return joined.withColumn("template", F.array_join(F.transform("segments", lambda s, i: F.when(F.array_contains("variable", i), "*").otherwise(s)), "/")).drop("variable")
 
@@ -74,7 +90,7 @@ def judge(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None) ->
     cut = pages.select("page_id", host.alias("host"), path.alias("path"))
     found = cut.select("*", best_rule(F.col("host"), F.col("path"), RULES if rules is None else rules).alias("best"), template_segments(F.col("path")).alias("segments"))
     blocked = F.when(F.col("best.verdict") == "block", 1)
-    counts = found.groupBy("host", "segments").agg(F.count("best").alias("labelled"), F.count(blocked).alias("blocked"))
+    counts = found.groupBy("host", "segments").agg(F.count("*").alias("pages"), F.count("best").alias("labelled"), F.count(blocked).alias("blocked"))
     templates = _with_wildcards(counts)
     sums = lambda *keys: [F.sum(F.sum(c)).over(Window.partitionBy(*keys)) for c in ("blocked", "labelled")]
     branch = templates.groupBy("host", "template").agg(F.sum("blocked").alias("b"), F.sum("labelled").alias("n"),
@@ -84,8 +100,7 @@ def judge(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None) ->
     smooth = lambda b, n, prior: (b + SMOOTHING * prior) / (n + SMOOTHING)
     prior = smooth(F.col("like_b"), F.col("like_n"), F.coalesce("share", F.lit(0.0)))
     usual = F.col("host_b") / F.greatest("host_n", F.lit(1))
-    apart = F.abs(F.col("b") - F.col("n") * usual) > CLEARLY * F.sqrt(F.col("n") * usual * (1 - usual))
-    merged = (F.col("n") > 0) & ~apart
+    merged = (F.col("n") > 0) & ~_differs(F.col("b"), F.col("n"), usual)
     purity = smooth(F.when(merged, F.col("host_b")).otherwise(F.col("b")), F.when(merged, F.col("host_n")).otherwise(F.col("n")), prior)
     judged = branch.join(alike, "template").join(F.broadcast(overall)).select("host", "template", purity.alias("purity"))  # overall: one row
     known = templates.select("host", "segments", "template").join(judged, ["host", "template"])

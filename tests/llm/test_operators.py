@@ -182,6 +182,23 @@ def test_url_rules_and_templates(spark):
     assert {r.verdict for r in rows} <= {"allow", "block"} and rows[-1].verdict == "block"
 
 
+@pytest.mark.parametrize("sections", [40, 60])
+def test_blocked_pages_do_not_speak_for_other_sections(spark, sections):
+    names = [f"section{a}{b}" for a in "abcdefgh" for b in "abcdefgh"][:sections]
+    urls = [f"https://x.com/de/{k}" for k in range(60)] + [f"https://y.com/fr/{k}" for k in range(200)] + [f"https://x.com/{name}/7" for name in names]
+    rows = url_templates.judge(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")).where("host = 'x.com'").collect()
+    assert {(r.path.startswith("/de/"), r.verdict) for r in rows} == {(True, "block"), (False, "allow")}
+    assert len({r.template for r in rows}) == (41 if sections == 40 else 2)
+
+
+def test_many_alike_siblings_speak_for_the_rest(spark):
+    names = [a + b for a in "abcdefgh" for b in "abcdefgh"]
+    rules = [("block", "x.com", f"/user/{name}") for name in names[:40]] + [("allow", "y.com", "/")]
+    urls = [f"https://x.com/user/{name}" for name in names] + [f"https://y.com/fr/{k}" for k in range(200)]
+    rows = url_templates.judge(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string"), rules).where("host = 'x.com'").collect()
+    assert {(r.template, r.verdict) for r in rows} == {("user/*", "block")}
+
+
 def test_quality_ranking_on_held_out_texts(spark):
     good, bad = [prose(k, 90) for k in range(120)], [" ".join(w + "###" for w in prose(k, 90).split()) for k in range(120, 200)]
     rows = [(k, t, int(k < 120)) for k, t in enumerate(good + bad)] + [(900, None, None), (901, "", None)]
