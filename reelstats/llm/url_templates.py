@@ -26,8 +26,6 @@ from pyspark.sql import functions as F
 
 #: (verdict, host, beginning of the path).
 RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"), ("allow", "com", "/fr/"), ("block", "com", "/de/")]
-#: Levels of the tree; what lies deeper counts as one more segment.
-DEPTH = 6
 #: Different children from which a node's rare and alike children count as one variable segment.
 MANY_CHILDREN = 50
 #: Pages from which a child isn't rare.
@@ -55,10 +53,9 @@ def best_rule(host: Column, path: Column, rules: list[tuple[str, str, str]]) ->
 
 
 def template_segments(path: Column) -> Column:
-    """The segments of a path, with runs of digits as ``0`` and long mixed ones as ``*``; those below ``DEPTH`` become one."""
+    """The segments of a path, with runs of digits as ``0`` and long mixed ones as ``*``."""
     parts = F.array_remove(F.split(path, "/"), "")
-    formed = F.transform(F.slice(parts, 1, DEPTH), lambda s: F.when(s.rlike("[0-9]") & (F.length(s) > 20), "*").otherwise(F.regexp_replace(s, "[0-9]+", "0")))
-    return F.when(F.size(parts) > DEPTH, F.concat(formed, F.array(F.lit("**")))).otherwise(formed)
+    return F.transform(parts, lambda s: F.when(s.rlike("[0-9]") & (F.length(s) > 20), "*").otherwise(F.regexp_replace(s, "[0-9]+", "0")))
 
 
 def _differs(b: Column, n: Column, usual: Column) -> Column:

@@ -199,6 +199,13 @@ def test_many_alike_siblings_speak_for_the_rest(spark):
     assert {(r.template, r.verdict) for r in rows} == {("user/*", "block")}
 
 
+def test_rules_on_deep_paths_leave_their_neighbours_alone(spark):
+    rules = [("block", "x.com", "/a/b/c/d/e/f/x/"), ("allow", "y.com", "/")]
+    urls = [f"https://x.com/a/b/c/d/e/f/{s}/{k}" for s in "xz" for k in range(20)] + [f"https://y.com/fr/{k}" for k in range(60)]
+    rows = url_templates.judge(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string"), rules).where("host = 'x.com'").collect()
+    assert {(r.template, r.verdict) for r in rows} == {("a/b/c/d/e/f/x/0", "block"), ("a/b/c/d/e/f/z/0", "allow")}
+
+
 def test_quality_ranking_on_held_out_texts(spark):
     good, bad = [prose(k, 90) for k in range(120)], [" ".join(w + "###" for w in prose(k, 90).split()) for k in range(120, 200)]
     rows = [(k, t, int(k < 120)) for k, t in enumerate(good + bad)] + [(900, None, None), (901, "", None)]
