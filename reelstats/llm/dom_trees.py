@@ -8,6 +8,9 @@ from the top of the page down, each only if its parent was. So no paragraph is
 kept inside a rejected sidebar, and a wrapper is judged as one that may hold
 the article before anything in it is.
 
+Text that stands straight in the body, or in a page without tags, is judged as
+a paragraph of its own.
+
 The trees learn from pages that are laid out here by rule (``layouts``), in
 which it is known what is article and what isn't.
 
@@ -32,7 +35,10 @@ from pyspark.sql import functions as F
 
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|iframe)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.IGNORECASE | re.DOTALL)
 NAMED = re.compile(r"""\b(?:class|id|role|aria-label|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+#: Attributes without any of these hide nothing.
+MAY_HIDE = re.compile("hidden|display", re.IGNORECASE)
+NO_DISPLAY = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BLOCKS = frozenset("address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 #: A tag on the left ends an open one on the right, unless a list, table or section lies between.
@@ -58,13 +64,29 @@ class Node:
     children: list[int] = field(default_factory=list)
 
 
+def is_hidden(attributes: str) -> bool:
+    """Whether an element's attributes hide it: ``hidden``, ``aria-hidden=true`` or a style without display."""
+    if not MAY_HIDE.search(attributes):
+        return False
+    values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
+    return "hidden" in values or values.get("aria-hidden", "").strip().lower() == "true" or bool(NO_DISPLAY.search(values.get("style", "")))
+
+
 def parse(page: str) -> tuple[list[Node], list[tuple[int, str | None]]]:
     """The page's elements (0 is the page itself), and in page order (element, text), with None where a block begins or ends."""
     nodes, parts, opened, at = [Node("html", -1, 0, [])], [], [0], 0
 
     def add_text(text: str) -> None:
         if text:
-            parts.append((opened[-1], html.unescape(text)))
+            text = html.unescape(text)
+            if text.strip() and nodes[opened[-1]].tag in ("html", "body"):
+                add_node("p", [], False)
+            parts.append((opened[-1], text))
+
+    def add_node(tag: str, names: list[str], hidden: bool) -> None:
+        nodes.append(Node(tag, opened[-1], len(opened), names, hidden))
+        nodes[opened[-1]].children.append(len(nodes) - 1)
+        opened.append(len(nodes) - 1)
 
     for m in MARKUP.finditer(page):
         add_text(page[at : m.start()])
@@ -92,10 +114,9 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str | None]]]:
         if tag in VOID or tag in ("html", "body") and len(opened) == 1 and tag == "html":
             continue
         names = [w for found in NAMED.findall(m[4]) for w in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", "".join(found)).lower())] if m[4] else []
-        nodes.append(Node(tag, opened[-1], len(opened), names, bool(m[4] and HIDDEN.search(m[4]))))
-        nodes[opened[-1]].children.append(len(nodes) - 1)
-        if not m[0].endswith("/>"):
-            opened.append(len(nodes) - 1)
+        add_node(tag, names, is_hidden(m[4]))
+        if m[0].endswith("/>"):
+            opened.pop()
     add_text(page[at:])
     for node, text in parts:
         nodes[node].text += len(text.strip()) if text else 0
@@ -204,6 +225,12 @@ def layouts(count: int, seed: int = 0) -> list[str]:
             body = f"<div{pick.choice(['', named('wrapper', 'container', 'page', 'row')])}>{''.join(pick.choice(outer + notes)() for _ in range(pick.choice([0, 1])))}{body}</div>"
         around = lambda: "".join(pick.choice(outer + notes)() for _ in range(pick.randint(0, 4)))
         pages.append(f"<html><head><title>{words(6)}</title></head><body>{around()}{body}{around()}</body></html>")
+    for k in range(count // 4):  # plain pages, whose body is the article, and pages with a few words beside it
+        apart = lambda: "".join(f"<hr><s></s>{pick.choice(outer + notes)()}<s></s>" for _ in range(pick.choice([0, 0, 1, 2])))
+        lines = lambda: "<br>".join(words(pick.randint(1, 150)) for _ in range(pick.randint(1, 8)))
+        plain = f'<i itemprop="begin"></i>{apart()}{pick.choice(["", f"<h1>{words(4)}</h1>"])}{pick.choice([lines, lines, content, lambda: lines() + content()])()}{apart()}'
+        beside = f"{pick.choice(['', words(pick.randint(1, 12))])}<div{named('content', 'main', 'story')}><i itemprop=\"begin\"></i>{content()}</div>{words(pick.randint(1, 12))}"
+        pages.append(beside if k % 4 == 0 else pick.choice([plain, f"<html><head><title>{words(6)}</title></head><body>{plain}</body></html>"]))
     return pages
 
 
@@ -246,13 +273,13 @@ def choose(nodes: list[Node], odds: np.ndarray) -> np.ndarray:
 
 
 def main_text(nodes: list[Node], parts: list[tuple[int, str | None]], kept: np.ndarray) -> str:
-    """The kept text, one line for each block. Text straight in the page or its body belongs to no article."""
+    """The kept text, one line for each block."""
     blocks, open_block = [], []
     for node, text in [*parts, (0, None)]:
         if text is None:
             blocks.append(" ".join("".join(open_block).split()))
             open_block = []
-        elif kept[node] and nodes[node].tag not in ("html", "head", "title", "body"):
+        elif kept[node] and nodes[node].tag not in ("head", "title"):
             open_block.append(text)
     return "\n".join(b for b in blocks if b)
 

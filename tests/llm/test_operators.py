@@ -224,6 +224,15 @@ def test_page_text_leaves_the_frame_out(spark):
     assert [r[1] for r in rows] == [f"A & B\n{text}\nShort.", "", "", ""]
 
 
+def test_page_text_straight_in_the_body_and_hidden_elements():
+    trees = dom_trees.trained()
+    assert dom_trees.extract(["<body>Text<br>more text</body>", "No tags at all.", f"<html><body>{prose(5, 90)}<p>{prose(6, 40)}</p></body></html>"], trees) == [
+        "Text more text", "No tags at all.", f"{prose(5, 90)}\n{prose(6, 40)}"]
+    text = prose(7, 40)
+    page = f"""<body><article aria-label="The hidden city"><p>{text}</p><p hidden>No</p><p style="display: none">No</p><p aria-hidden=true>No</p></article></body>"""
+    assert dom_trees.extract([page], trees) == [text]
+
+
 def test_empty_tables(spark, docs, scratch_dir):
     none, items = docs.limit(0), spark.createDataFrame([], "item_id bigint, text string")
     assert token_groups.near_duplicates(none).count() == 0
