@@ -7,6 +7,10 @@ text holds the license if the automaton accepts a run of its words, so that
 every word outside the markup stands there, in order, with nothing else
 between. Fixed phrases are templates without markup.
 
+License texts are whole templates, so one that only begins like another isn't
+taken for it. An opening sentence that no known text follows has a label of
+its own (``mit-like``) and the certainty of a phrase.
+
 Words are runs of letters and digits (ASCII letters in lower case), so case,
 punctuation and line breaks don't matter. NULL, empty or wordless texts match
 nothing. Equal rows give equal results. All places are reported, also where
@@ -29,14 +33,51 @@ from reelstats.llm.blocks import LOWER, NOT_ALNUM, Block, by_block, span_hashes,
 #: Phrases that point at a license without naming it exactly.
 PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
 
-#: Statements by which works name their license.
+#: Opening sentences that several licenses share.
+OPENINGS = {
+    "mit-like": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
+    "bsd-like": "redistribution and use in source and binary forms with or without modification are permitted provided that",
+    "isc-like": "permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby granted",
+}
+_MIT_TERMS = (
+    OPENINGS["mit-like"] + " the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell"
+    " copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions"
+    " the above copyright notice and this permission notice [including the next paragraph] shall be included in all copies or substantial portions of the software"
+)
+_MIT_DISCLAIMER = (
+    " the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose"
+    " and [noninfringement] [non infringement] in no event shall <12> be liable for any claim damages or other liability whether in an action of contract tort or otherwise"
+    " arising from out of or in connection with the software or the use or other dealings in the software"
+)
+_BSD_TERMS = (
+    OPENINGS["bsd-like"] + " the following conditions are met"
+    " [1] redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"
+    " [2] redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution"
+    " [[3] all advertising materials mentioning features or use of this software must display the following acknowledgement this product includes software developed by <16>]"
+    " [[3] [4] neither the name of <16> nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission]"
+)
+_BSD_DISCLAIMER = (
+    " this software is provided by <16> as is and any express or implied warranties including but not limited to the implied warranties of merchantability and fitness for a particular purpose are disclaimed"
+    " in no event shall <16> be liable for any direct indirect incidental special exemplary or consequential damages including but not limited to procurement of substitute goods or services"
+    " loss of use data or profits or business interruption however caused and on any theory of liability whether in contract strict liability or tort including negligence or otherwise"
+    " arising in any way out of the use of this software even if advised of the possibility of such damage"
+)
+_ISC_DISCLAIMER = (
+    " the software is provided as is and <12> disclaims all warranties with regard to this software including all implied warranties of merchantability and fitness"
+    " in no event shall <12> be liable for any special direct indirect or consequential damages or any damages whatsoever resulting from loss of use data or profits"
+    " whether in an action of contract negligence or other tortious action arising out of or in connection with the use or performance of this software"
+)
+
+#: Statements by which works name their license, and whole license texts.
 TEMPLATES = {
     "apache-2.0": "licensed under [the terms of] the apache license version 2 0 [the license]",
     "mit": "[is] [released] [licensed] [distributed] under the [terms of the] mit license",
-    "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
+    "mit-text": _MIT_TERMS + _MIT_DISCLAIMER,
+    "json-text": _MIT_TERMS + " the software shall be used for good not evil" + _MIT_DISCLAIMER,
     "bsd": "[released] [licensed] [distributed] under the [terms of the] [<2> clause] bsd license",
-    "bsd-text": "redistribution and use in source and binary forms with or without modification are permitted provided that",
-    "isc-text": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+    "bsd-text": _BSD_TERMS + _BSD_DISCLAIMER,
+    "isc-text": OPENINGS["isc-like"] + " provided that the above copyright notice and this permission notice appear in all copies" + _ISC_DISCLAIMER,
+    "0bsd-text": OPENINGS["isc-like"] + _ISC_DISCLAIMER,
     "gpl-2.0": "gnu general public license [as published by the free software foundation either] version 2",
     "gpl-3.0": "gnu general public license [as published by the free software foundation either] version 3",
     "lgpl": "gnu lesser general public license",
@@ -100,9 +141,10 @@ def compile_template(label: str, template: str) -> Automaton:
 class Matcher:
     """Phrases and templates together, over numbered words (0: a word that none of them has)."""
 
-    def __init__(self, phrases: dict[str, str], templates: dict[str, str]):
+    def __init__(self, phrases: dict[str, str], templates: dict[str, str], shared: dict[str, str]):
         self.phrases = [(label, phrase.split()) for label, phrase in phrases.items()]
-        self.automata = [compile_template(label, template) for label, template in templates.items()]
+        self.automata = [compile_template(label, template) for label, template in [*templates.items(), *shared.items()]]
+        self.shared = set(shared)
         known = {w for _, p in self.phrases for w in p} | {w for a in self.automata for step in a.steps for w, _ in step if w}
         spelled = sorted(known)
         data = np.frombuffer("".join(spelled).encode(), np.uint8)
@@ -149,10 +191,13 @@ class Matcher:
             pairs = np.flatnonzero(opening[padded[known] * size + follows])
         for k in pairs:
             text, first = texts[k], known[k]
+            own = []
             for a in {id(a): a for key in ((padded[first], padded[first + 1]), (padded[first], ANY)) for a in self.openings.get(key, ())}.values():
                 end, exact = self.accepts(a, code, first, ends[k])
                 if end > first:
-                    found.append((text, a.label, first - firsts[text], end - firsts[text], exact))
+                    own.append((text, a.label, first - firsts[text], end - firsts[text], 0.5 if a.label in self.shared else exact))
+            longest = max((m[3] for m in own), default=0)
+            found += [m for m in own if m[1] not in self.shared or m[3] == longest]
         return found
 
     def accepts(self, automaton: Automaton, code: np.ndarray, first: int, last: int) -> tuple[int, float]:
@@ -173,8 +218,8 @@ class Matcher:
 
 
 @functools.cache
-def _matcher(phrases: tuple, templates: tuple) -> Matcher:
-    return Matcher(dict(phrases), dict(templates))
+def _matcher(phrases: tuple, templates: tuple, shared: tuple) -> Matcher:
+    return Matcher(dict(phrases), dict(templates), dict(shared))
 
 
 FOUND = pa.struct([("n_words", pa.int64()), ("matches", pa.list_(pa.struct([("label", pa.string()), ("first", pa.int64()), ("end", pa.int64()), ("certainty", pa.float64())])))])
@@ -190,13 +235,13 @@ def match_block(block: Block, matcher: Matcher) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(np.diff(firsts)), pa.ListArray.from_arrays(pa.array(edges, pa.int32()), matches)], fields=list(FOUND))
 
 
-def license_matches(text: Column, phrases: dict[str, str] | None = None, templates: dict[str, str] | None = None) -> Column:
+def license_matches(text: Column, phrases: dict[str, str] | None = None, templates: dict[str, str] | None = None, openings: dict[str, str] | None = None) -> Column:
     """``struct(n_words, matches)``: every phrase or template found, with its first word (from 0), its end, and a certainty.
 
     The certainty is the share of the matched words that a template names
-    (1: no word was free), or 0.5 for a phrase.
+    (1: no word was free), or 0.5 for a phrase or a lone opening.
     """
-    chosen = tuple((PHRASES if phrases is None else phrases).items()), tuple((TEMPLATES if templates is None else templates).items())
+    chosen = tuple(tuple((usual if given is None else given).items()) for given, usual in ((phrases, PHRASES), (templates, TEMPLATES), (openings, OPENINGS)))
 
     def body(texts: pa.Array) -> pa.Array:
         return by_block(lambda block: match_block(block, _matcher(*chosen)), FOUND)(texts)
