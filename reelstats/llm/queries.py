@@ -12,9 +12,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import byte_bpe, divergence, dom_trees, guess_cost, license_templates, pairwise_quality, token_groups, url_templates, wavelet, winnowing
+from reelstats.llm import balanced_shards, byte_bpe, divergence, dom_trees, guess_cost, license_templates, pairwise_quality, token_groups, url_templates, wavelet, winnowing
 from reelstats.sources.output import scratch_path
 
+SHARDS = 24
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -97,3 +99,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page and its length."""
     found = _table(spark, folder, "pages").select("page_id", "url", dom_trees.extract_text(F.col("html")).alias("text"))
     return found.select("*", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 24 shards of near equal bytes (its text and 8 more), with the text's checksum."""
+    docs = _table(spark, folder, "documents")
+    rows = docs.select("doc_id", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), (balanced_shards.text_bytes(F.col("text")) + 8).alias("bytes"))
+    cut = balanced_shards.assign_shards(rows, F.col("bytes"), [F.col("doc_id"), F.col("text_crc32")], SHARDS)
+    return cut.select("row.doc_id", "size", "row.text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
