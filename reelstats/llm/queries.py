@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import balanced_shards, byte_bpe, divergence, dom_trees, guess_cost, license_templates, pairwise_quality, token_groups, url_templates, wavelet, winnowing
+from reelstats.llm import balanced_shards, byte_bpe, divergence, dom_trees, guess_cost, license_templates, pairwise_quality, token_groups, url_templates, wavelet, whitening, winnowing
 from reelstats.sources.output import scratch_path
 
 SHARDS = 24
@@ -107,3 +107,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     rows = docs.select("doc_id", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), (balanced_shards.text_bytes(F.col("text")) + 8).alias("bytes"))
     cut = balanced_shards.assign_shards(rows, F.col("bytes"), [F.col("doc_id"), F.col("text_crc32")], SHARDS)
     return cut.select("row.doc_id", "size", "row.text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding along the four directions of greatest variance, scaled to a variance of 1."""
+    return whitening.whitened_rows(_table(spark, folder, "embeddings").select("vec_id", "embedding"))
