@@ -24,7 +24,8 @@ from reelstats.operators.ranking import rank_at_most
 from reelstats.operators.versions import current_rentals
 from reelstats.plans import reports
 from reelstats.plans.facts import CURRENT_RENTAL_SQL, rentals_now
-from reelstats.plans.suite import default_output_root
+from reelstats.plans.suite import job_table
+from reelstats.sources import snapshots
 from reelstats.sources.output import write_table
 from reelstats.sources.tables import Catalog, catalog
 
@@ -68,10 +69,9 @@ def clean_film_catalogue(spark: SparkSession, source: str | Catalog) -> DataFram
 
 
 def write_film_catalogue(spark: SparkSession, source: str | Catalog, out_root: str | None = None) -> DataFrame:
-    """Write the cleaned film table to ``out_root/film_catalogue_clean`` and return it as written."""
-    root = (out_root or default_output_root(spark)).rstrip("/")
-    path = write_table(clean_film_catalogue(spark, source), f"{root}/{CLEAN_FILM_FOLDER}")
-    return spark.read.parquet(path)
+    """Publish the cleaned film table as a new version, one table for each source, and return it as written."""
+    table = job_table(spark, CLEAN_FILM_FOLDER, source, out_root)
+    return snapshots.read_version(spark, table, snapshots.publish(spark, table, clean_film_catalogue(spark, source)))
 
 
 FILM_CATALOGUE_CLEAN_SQL = f"""

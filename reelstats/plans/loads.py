@@ -25,7 +25,6 @@ folder), so the input is read and checked once.
 
 from __future__ import annotations
 
-import hashlib
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -34,7 +33,7 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.columns import elapsed_micros
 from reelstats.operators.versions import PAYMENT_COLUMNS, RENTAL_COLUMNS, current_rentals, distinct_payments
-from reelstats.plans.suite import default_output_root
+from reelstats.plans.suite import job_table
 from reelstats.sources import snapshots
 from reelstats.sources.output import materialize, write_table
 from reelstats.sources.tables import Catalog, catalog
@@ -63,18 +62,6 @@ FOREIGN_KEYS = [
 LATE_AFTER_SECONDS = 86_400
 
 
-def job_table(spark: SparkSession, job: str, source: str | Catalog, out_root: str | None = None) -> str:
-    """The folder of a job's table for one source feed: ``<root>/<job>/<feed tag>``.
-
-    Each source folder gets its own target, and so does each catalog that was
-    given its tables directly, so feeds never merge into each other's state.
-    """
-    root = (out_root or default_output_root(spark)).rstrip("/")
-    origin = source.feed if isinstance(source, Catalog) else source
-    tag = hashlib.sha1(str(origin).rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{root}/{job}/{tag}"
-
-
 # --- Current state -----------------------------------------------------------------------------
 
 def merge_current_state(current: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -219,13 +206,17 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _replace_months(spark: SparkSession, months: DataFrame, path: str) -> None:
-    """Replace the months (``year``, ``month``) that ``months`` holds; the table's others stay as they were.
+def _replace_months(spark: SparkSession, rows: DataFrame, path: str, touched: DataFrame | None = None) -> None:
+    """Replace the months (``year``, ``month``) that ``rows`` or ``touched`` names; the table's others stay as they were.
 
-    The new months are first written in full beside the table and noted in its
+    The new rows are first written in full beside the table and noted in its
     log. If the job stops while they move in, the next load moves them again.
+    Touched months without rows are left empty.
     """
-    write_table(months, f"{path}_staging")
+    write_table(rows, f"{path}_staging")
+    months = spark.read.parquet(f"{path}_staging").select("year", "month")
+    empty = months.limit(0) if touched is None else touched.select("year", "month").distinct().join(months.distinct(), ["year", "month"], "left_anti")
+    write_table(empty.coalesce(1), f"{path}_emptied")
     _note(spark, path, "staged")
     _move_in(spark, path)
 
@@ -237,6 +228,8 @@ def _note(spark: SparkSession, path: str, step: str) -> None:
 def _move_in(spark: SparkSession, path: str) -> None:
     staged = spark.read.parquet(f"{path}_staging")
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(path)
+    for year, month in spark.read.parquet(f"{path}_emptied").collect():  # calendar months that a rental's date was moved out of
+        write_table(staged.drop("year", "month").limit(0), f"{path}/year={year}/month={month}")
     _note(spark, path, "moved in")
 
 
@@ -283,22 +276,18 @@ def write_monthly_rentals(spark: SparkSession, rentals: DataFrame, path: str) ->
     """
     dated = lambda df: df.withColumn("year", F.year("rental_date")).withColumn("month", F.month("rental_date"))
     batch = dated(current_rentals(rentals.select(*RENTAL_COLUMNS)))
-    existing = _monthly_table(spark, path)
+    existing, held = _monthly_table(spark, path), None
     if existing is not None:
         months = batch.select("year", "month").unionByName(
             existing.join(batch.select("rental_id"), "rental_id", "left_semi").select("year", "month")).distinct()
-        touched = existing.join(months, ["year", "month"], "left_semi").select(*RENTAL_COLUMNS)
-        batch = dated(current_rentals(touched.unionByName(rentals.select(*RENTAL_COLUMNS))))
-    _replace_months(spark, batch, path)
+        held = existing.join(months, ["year", "month"], "left_semi")
+        batch = dated(current_rentals(held.select(*RENTAL_COLUMNS).unionByName(rentals.select(*RENTAL_COLUMNS))))
+    _replace_months(spark, batch, path, held)
 
 
 def monthly_rentals(spark: SparkSession, path: str) -> DataFrame:
-    """The rentals of a table written by ``write_monthly_rentals``, each once.
-
-    A month whose last rental has moved to another month keeps its old row in
-    the files; the newer state wins here.
-    """
-    return current_rentals(spark.read.parquet(path).select(*RENTAL_COLUMNS))
+    """The rentals of a table written by ``write_monthly_rentals``, each once."""
+    return spark.read.parquet(path).select(*RENTAL_COLUMNS)
 
 
 def rental_monthly_partitions(spark: SparkSession, source: str | Catalog, out_root: str | None = None) -> DataFrame:
@@ -306,8 +295,7 @@ def rental_monthly_partitions(spark: SparkSession, source: str | Catalog, out_ro
     cat = catalog(spark, source)
     path = job_table(spark, "rental_monthly_partitions", source, out_root)
     write_monthly_rentals(spark, cat.table("rental"), path)
-    held = monthly_rentals(spark, path).select(F.year("rental_date").alias("year"), F.month("rental_date").alias("month"))
-    return held.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rentals")).select(
+    return spark.read.parquet(path).groupBy("year", "month").agg(F.count(F.lit(1)).alias("rentals")).select(
         F.col("year").cast("int"), F.col("month").cast("int"), "rentals")
 
 

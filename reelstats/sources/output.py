@@ -44,18 +44,23 @@ def materialize(spark, df: DataFrame, staging: str) -> DataFrame:
     return spark.read.parquet(write_table(df, staging))
 
 
-def scratch_path(spark, name: str) -> str:
-    """A path for intermediate tables that every executor can read, new on each call.
+def shared_root(spark) -> str:
+    """The folder for tables that jobs write when no other is given, which every executor can read.
 
-    It lies in the folder that ``spark.checkpoint.dir`` names. Only a local
-    session may go without that setting; it uses the SQL warehouse folder.
+    It is the one that ``spark.checkpoint.dir`` names. Only a local session
+    may go without that setting; it uses the SQL warehouse folder.
     """
-    root = checkpoint_root(spark)
+    root = checkpoint_root(spark) or spark.sparkContext.getCheckpointDir()
     if root is None:
         if spark.sparkContext.master.split("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return f"{root}/{name}-{uuid.uuid4().hex}"
+        root = spark.conf.get("spark.sql.warehouse.dir")
+    return root.rstrip("/")
+
+
+def scratch_path(spark, name: str) -> str:
+    """A path for an intermediate table in the shared folder, new on each call."""
+    return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def write_once(df: DataFrame, name: str) -> DataFrame:

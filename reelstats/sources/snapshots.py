@@ -12,6 +12,8 @@ Earlier versions stay readable for audit.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,11 +52,11 @@ def _log_version(spark: SparkSession, table: str, version: int) -> None:
     log.write.mode("append").parquet(f"{table}/versions")
 
 
-def publish(spark: SparkSession, table: str, df: DataFrame) -> int:
+def publish(spark: SparkSession, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> int:
     """Write ``df`` as the next version of ``table`` and log it; returns the version number."""
     current = latest_version(spark, table)
     version = 0 if current is None else current + 1
-    write_table(df, f"{table}/data/version={version}")
+    write_table(df, f"{table}/data/version={version}", partition_by)
     _log_version(spark, table, version)
     return version
 

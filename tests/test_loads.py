@@ -111,6 +111,15 @@ def test_monthly_partitions_keep_the_other_rentals_of_a_month(spark):
     assert got == {(2024, 3): 2, (2024, 4): 1}
 
 
+def test_a_month_whose_last_rental_moved_is_left_empty(spark):
+    path = tempfile.mkdtemp(prefix="reelstats-moved-") + "/t"
+    loads.write_monthly_rentals(spark, _rows(spark, [(1, T0, 10, 5, None, 1, T0), (2, T0 + 80 * DAY, 10, 5, None, 1, T0)]), path)
+    for _ in range(2):
+        loads.write_monthly_rentals(spark, _rows(spark, [(1, T0 + 40 * DAY, 10, 5, None, 1, T0 + DAY)]), path)
+        held = spark.read.parquet(path).collect()
+        assert sorted((r.year, r.month, r.rental_id) for r in held) == [(2024, 4, 1), (2024, 5, 2)]
+
+
 def test_a_load_stopped_while_months_move_in_loses_nothing(spark, monkeypatch):
     path = tempfile.mkdtemp(prefix="reelstats-stopped-") + "/t"
     loads.write_monthly_rentals(spark, _rows(spark, [(1, T0, 10, 5, None, 1, T0), (2, T0, 10, 5, None, 1, T0)]), path)

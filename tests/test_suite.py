@@ -32,7 +32,14 @@ def test_each_report_writes_its_table_and_returns_it_in_order(spark, name):
     wanted = [tuple(r) for r in reports.REPORTS[name](spark, data_dir("odd")).collect()]
     by_text = (lambda rows: sorted(rows, key=str)) if name == "top_category_actors" else list  # the one report without an order
     assert by_text(got) == by_text(wanted)
-    assert spark.read.parquet(f"{out}/{name}").count() == len(wanted)
+    assert suite.latest_report(spark, name, data_dir("odd"), out).count() == len(wanted)
+
+
+def test_results_of_other_sources_and_earlier_runs_stay_readable(spark):
+    out, small, odd = tempfile.mkdtemp(prefix="report-"), data_dir("sf0.001"), data_dir("odd")
+    runs = [suite.write_films_not_in_inventory(spark, folder, out) for folder in (small, odd, small, odd)]
+    wanted = [reports.films_not_in_inventory(spark, folder).collect() for folder in (small, odd)]
+    assert [df.collect() for df in runs] == wanted * 2
 
 
 def test_missing_column_fails_before_any_report(spark):
