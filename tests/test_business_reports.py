@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 from conftest import assert_same_bag, data_dir, duck
 
-from reelstats.plans import activity, catalogue, inventory, revenue
+from reelstats.plans import accounts, activity, catalogue, inventory, revenue, stock
 from reelstats.sources.tables import Catalog
 
-CASES = {**revenue.QUERIES, **inventory.QUERIES, **activity.QUERIES, **catalogue.QUERIES}
+CASES = {**revenue.QUERIES, **inventory.QUERIES, **activity.QUERIES, **catalogue.QUERIES, **accounts.QUERIES, **stock.QUERIES}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
