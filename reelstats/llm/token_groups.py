@@ -5,25 +5,30 @@ linked if they share at least 80 of 100 elements of their union.
 
 1. Documents with equal sets are handled as one.
 2. **Groups.** Sets that agree in a few combined minimums of their hashes are
-   compared with one leader each; connected ones form a group. Most similar
-   sets are then together, and no two members need comparing again.
+   compared with the most central one of them: the one that meets most others
+   in this way. Linked ones need no more comparing with each other. They form
+   groups, cut into parts of about ``GROUP_TOKENS`` tokens each.
 3. **Token-group matrix.** In any fixed order of tokens, similar sets share
-   some of their first fifth. These tokens are stored once for each group. Tokens that are frequent in
-   the corpus come last in the order, so that a passage found in very many
-   documents joins nothing by itself.
-4. **Opening.** Only groups that share such a token are opened. Of their
-   members, those pairs are compared in full that share so many first tokens
-   that the rest can still make up the whole overlap.
-
-No link between different sets is lost: steps 3 and 4 cover all pairs of
-groups. Frequent tokens are found in a sixteenth of the sets and kept in a
-bit field of fixed size; they decide the order alone, so results don't depend
-on them. Another such field tells tasks which texts a comparison needs, so
-that the others aren't moved. Sets are compared through 64-bit hashes of their elements.
+   some of their first fifth. For each of these tokens that different sets
+   share, the groups that have it are listed. The number of such tokens bounds
+   what a set can have in common with any member of a group; where it can't
+   reach 80 %, the group is left out. Tokens that are frequent in the corpus
+   come last in the order, so that a passage found in very many documents
+   joins nothing by itself.
+4. **Opening.** The set is counted against the union of all tokens of each
+   remaining group. Only if that can reach 80 % is the group opened and each
+   member compared in full.
+
+No link between sets of different groups is lost: each step only leaves out
+what can't reach 80 %. Frequent tokens are found in a sixteenth of the sets
+and kept in a bit field of fixed size; they decide the order alone, so results
+don't depend on them. Other such fields tell tasks which tokens and texts the
+next step needs, so that the others aren't moved; a bit set by chance costs
+time, not correctness. Sets are compared through 64-bit hashes of their elements.
 
 NULL, empty and wordless texts have an empty set and no links. With fewer
 than five words the whole sequence is the one element. Rows of equal id are
-told apart by their sets.
+told apart by their sets. A NULL id counts as larger than all others.
 """
 
 from __future__ import annotations
@@ -40,8 +45,12 @@ from reelstats.sources.output import write_once
 RUN = 5
 BANDS, BAND_ROWS = 6, 3
 SEEDS = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95)) | np.uint64(1)
-#: The bit field of frequent tokens, and how they are found: in one of so many sets, at least so often.
-FIELD_BITS = 23
+#: Tokens of one part of a group, as far as whole sets allow.
+GROUP_TOKENS = 20_000
+#: Sizes within such a factor are listed together.
+SIZE_STEP = 1.06
+#: Size of the bit fields; and how frequent tokens are found: in one of so many sets, at least so often.
+FIELD_BITS = 25
 SAMPLED_SETS = 16
 FREQUENT_FROM = 2
 
@@ -99,9 +108,6 @@ def set_profile(text: Column) -> Column:
     return _udf(profile, kind, "set bigint, size bigint, bands array<bigint>")(text)
 
 
-SET_TOKENS = pa.struct([("set", pa.int64()), ("tokens", pa.list_(pa.int64()))])
-
-
 def in_field(field: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Whether each value's bit is set in a field made by ``bit_field``."""
     places = values & np.uint64((1 << FIELD_BITS) - 1)
@@ -110,29 +116,38 @@ def in_field(field: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 def bit_field(values: DataFrame) -> np.ndarray:
     """A bit for each value of the one column, by its lower bits. At most 2**FIELD_BITS bits come to the driver."""
-    place = F.col(values.columns[0]).bitwiseAND((1 << FIELD_BITS) - 1)
-    bits = values.select(F.shiftright(place, 6).cast("int").alias("word"), place.bitwiseAND(63).cast("int").alias("bit"))
+    place = F.col("value").bitwiseAND((1 << FIELD_BITS) - 1)
+    bits = values.toDF("value").select(F.shiftright(place, 6).cast("int").alias("word"), place.bitwiseAND(63).cast("int").alias("bit"))
     field = np.zeros(1 << (FIELD_BITS - 6), np.uint64)
-    for word, value in bits.groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)"))).collect():
-        field[word] = np.uint64(value % 2**64)
+    found = bits.groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("value")).toArrow()
+    field[found["word"].to_numpy()] = found["value"].to_numpy().view(np.uint64)
     return field
 
 
-def set_tokens(text: Column, wanted) -> Column:
-    """``struct(set, tokens)``: the set's number and all its tokens; none for sets that ``wanted`` (numbers to flags) leaves out."""
+def set_tokens(text: Column, key: Column, wanted) -> Column:
+    """``struct(set, tokens)``: the set's number and all its tokens; none for rows whose ``key`` isn't ``wanted`` (numbers to flags)."""
+    kind = pa.struct([("set", pa.int64()), ("tokens", pa.list_(pa.int64()))])
 
-    def tokens(block: Block) -> pa.Array:
-        flat, firsts = token_sets(block)
-        ids = _set_ids(flat, firsts)
-        sizes = np.where(wanted(np.asarray(ids.fill_null(0)).view(np.uint64)), np.diff(firsts), 0)
-        kept = np.repeat(sizes > 0, np.diff(firsts))
-        return pa.StructArray.from_arrays([ids, lists(flat[kept].view(np.int64), np.concatenate([[0], np.cumsum(sizes)]))], fields=list(SET_TOKENS))
+    def body(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        asked = wanted(np.asarray(keys).view(np.uint64))
 
-    return _udf(tokens, SET_TOKENS, "set bigint, tokens array<bigint>")(text)
+        def tokens(block: Block) -> pa.Array:
+            flat, firsts = token_sets(block)
+            return pa.StructArray.from_arrays([_set_ids(flat, firsts), lists(flat.view(np.int64), firsts)], fields=list(kind))
 
+        found = by_block(tokens, kind)(texts.filter(pa.array(asked)))
+        return found.take(pa.array(np.cumsum(asked) - 1, mask=~asked))
 
-def first_tokens(text: Column, frequent: np.ndarray) -> Column:
-    """``struct(set, tokens)``: the tokens of which similar sets must share one, frequent ones last."""
+    body.__annotations__ = {"texts": pa.Array, "keys": pa.Array, "return": pa.Array}
+    return F.arrow_udf(body, "set bigint, tokens array<bigint>").asNondeterministic()(text, key)
+
+
+def first_tokens(text: Column, frequent: np.ndarray, shared: np.ndarray | None = None) -> Column:
+    """``struct(set, size, shared, tokens)``: those first tokens of which similar sets must share one, frequent ones last.
+
+    With a field of ``shared`` tokens the others are only left out, and a set none of whose partners could be similar enough has none.
+    """
+    kind = pa.struct([("set", pa.int64()), ("size", pa.int64()), ("shared", pa.int64()), ("tokens", pa.list_(pa.int64()))])
 
     def tokens(block: Block) -> pa.Array:
         flat, firsts = token_sets(block)
@@ -141,68 +156,98 @@ def first_tokens(text: Column, frequent: np.ndarray) -> Column:
         for first, last in zip(firsts[:-1], firsts[1:]):
             own, behind, size = flat[first:last], late[first:last], last - first
             chosen.append(np.concatenate([own[~behind], own[behind]])[: size - -(-4 * size // 5) + 1])
-        return pa.StructArray.from_arrays([_set_ids(flat, firsts), lists(np.concatenate([*chosen, flat[:0]]).view(np.int64), np.cumsum([0, *map(len, chosen)]))], fields=list(SET_TOKENS))
+            if shared is not None:
+                chosen[-1] = chosen[-1][in_field(shared, chosen[-1])]
+        sizes = np.array(list(map(len, chosen)), np.int64)
+        return pa.StructArray.from_arrays([_set_ids(flat, firsts), pa.array(np.diff(firsts)), pa.array(sizes), lists(np.concatenate([*chosen, flat[:0]]).view(np.int64), np.append(0, np.cumsum(sizes)))], fields=list(kind))
 
-    return _udf(tokens, SET_TOKENS, "set bigint, tokens array<bigint>")(text)
+    return _udf(tokens, kind, "set bigint, size bigint, shared bigint, tokens array<bigint>")(text)
 
 
 def _frequent_tokens(docs: DataFrame) -> np.ndarray:
     """A bit for each hash of a token that many texts hold."""
-    sampled = lambda sets: sets % np.uint64(SAMPLED_SETS) == 0
-    some = docs.select(set_tokens(F.col("text"), sampled).alias("own")).select(F.explode("own.tokens").alias("token"))
-    return bit_field(some.groupBy("token").count().where(F.col("count") >= FREQUENT_FROM).select("token"))
-
-
-def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those pairs of sets (``a``, ``b``) that are similar enough."""
-    pairs = write_once(pairs, "set-pairs")
-    needed = pairs.select(F.col("a").alias("set")).unionAll(pairs.select(F.col("b").alias("set"))).distinct()
-    field = bit_field(needed)
-    own = docs.select("doc_id", set_tokens(F.col("text"), lambda ids: in_field(field, ids)).alias("own")).select("doc_id", "own.*").where(F.size("tokens") > 0)
-    first = sets.join(needed, "set", "left_semi").select("set", F.col("doc_id").alias("first_id"))
-    own = write_once(own.join(first, "set").where(F.col("doc_id").eqNullSafe(F.col("first_id"))).select("set", "tokens"), "token-sets")
-    side = lambda name: own.select(F.col("set").alias(name), F.col("tokens").alias(f"{name}_tokens"))
-    common = F.size(F.array_intersect("a_tokens", "b_tokens"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(9 * common >= 4 * (F.size("a_tokens") + F.size("b_tokens"))).select("a", "b").distinct()
-
-
-def _leader_pairs(profiles: DataFrame) -> DataFrame:
-    """Each set with one leader for each of its bands: another for each band, so that a set far from one may be near the next."""
-    bands = profiles.select("set", "size", F.posexplode("bands").alias("band", "value"))
-    leaders = bands.groupBy("band", "value").agg(F.min(F.struct(F.xxhash64("set", "band").alias("order"), "set", "size")).alias("first"), F.count("*").alias("sets")).where("sets > 1")
-    met = bands.join(leaders, ["band", "value"]).where(F.col("set") != F.col("first.set"))
-    return met.where((5 * F.col("size") >= 4 * F.col("first.size")) & (5 * F.col("first.size") >= 4 * F.col("size"))).select(F.col("set").alias("a"), F.col("first.set").alias("b")).distinct()
-
-
-def _pairs_between_groups(docs: DataFrame, sets: DataFrame, groups: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Pairs of sets in different groups that may be similar."""
-    chosen = docs.select("doc_id", first_tokens(F.col("text"), frequent).alias("own")).select("doc_id", "own.*")
-    known = sets.join(groups, "set", "left").select("set", F.col("doc_id").alias("first_id"), "size", F.coalesce("group", "set").alias("group"))
-    members = chosen.join(known, "set").where(F.col("doc_id").eqNullSafe(F.col("first_id"))).select("set", "group", "size", F.explode("tokens").alias("token"))
-    members = members.repartition("token")
-    shared = members.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("token")
-    matrix = write_once(members.join(shared, "token", "left_semi"), "token-groups")
-    cells = matrix.groupBy("token", "group").agg(F.min("size").alias("least"), F.max("size").alias("most"))
-    near = (5 * F.col("g.most") >= 4 * F.col("h.least")) & (5 * F.col("h.most") >= 4 * F.col("g.least"))
-    opened = cells.alias("g").join(cells.alias("h"), "token").where((F.col("g.group") < F.col("h.group")) & near).select("token", F.col("g.group").alias("g"), F.col("h.group").alias("h"))
-    side = lambda group, name: matrix.select("token", F.col("group").alias(group), F.col("set").alias(name), F.col("size").alias(f"{name}_size"))
-    met = opened.join(side("g", "a"), ["token", "g"]).join(side("h", "b"), ["token", "h"])
-    shared = met.groupBy("a", "b", "a_size", "b_size").agg(F.count("*").alias("shared"))
-    rest = F.ceil(4 * F.greatest("a_size", "b_size") / 5) - 1  # what may be common behind the first tokens of either
-    return shared.where(9 * (F.col("shared") + rest) >= 4 * (F.col("a_size") + F.col("b_size"))).select("a", "b")
+    sampled = lambda keys: keys % np.uint64(SAMPLED_SETS) == 0
+    some = docs.select(set_tokens(F.col("text"), F.xxhash64("text"), sampled).alias("own")).groupBy("own.set").agg(F.any_value("own.tokens").alias("tokens"))
+    return bit_field(some.select(F.explode("tokens").alias("token")).groupBy("token").count().where(F.col("count") >= FREQUENT_FROM).select("token"))
+
+
+def _node() -> Column:
+    """A set, named by the smallest id of its documents: components named by their smallest node then need no second look."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), "set")
+
+
+def _linked(asked: DataFrame, members: DataFrame, docs: DataFrame) -> DataFrame:
+    """``a`` and ``b`` for each set ``a`` that was ``asked`` of a ``group`` and is similar enough to its member ``b`` (``members``: ``node``, ``group``)."""
+    asked = write_once(asked, "asked-groups")
+    members = members.join(asked.select("group").distinct(), "group", "left_semi")
+    needed = write_once(asked.select(F.col("a").alias("node")).unionAll(members.select("node")).distinct(), "needed-sets")
+    field = bit_field(needed.select(F.xxhash64("node.no_id", "node.id")))
+    key = F.xxhash64(F.col("doc_id").isNull(), F.coalesce("doc_id", F.lit(0)))
+    own = docs.select("doc_id", set_tokens(F.col("text"), key, lambda keys: in_field(field, keys)).alias("own")).select("doc_id", "own.*").where("set is not null")
+    own = write_once(own.select(_node().alias("node"), "tokens").join(needed, "node", "left_semi"), "token-sets")
+    packed = members.join(own, "node").groupBy("group").agg(F.collect_list(F.struct("node", "tokens")).alias("members"))
+    packed = packed.withColumn("all_tokens", F.array_distinct(F.flatten("members.tokens"))).withColumn("least", F.array_min(F.transform("members", lambda m: F.size(m["tokens"]))))
+    met = asked.join(own.select(F.col("node").alias("a"), "tokens"), "a").join(packed, "group")
+    enough = lambda tokens, size: 9 * F.size(F.array_intersect("tokens", tokens)) >= 4 * (F.size("tokens") + size)
+    similar = F.when(enough(F.col("all_tokens"), F.col("least")), F.filter("members", lambda m: enough(m["tokens"], F.size(m["tokens"]))))
+    return met.select("a", F.explode(similar).alias("b")).select("a", "b.node").toDF("a", "b").distinct()
+
+
+def _leader_pairs(sets: DataFrame) -> DataFrame:
+    """Each set with the most central one that it meets in each of its bands."""
+    bands = sets.select("node", "size", F.posexplode("bands").alias("band", "value"))
+    met = write_once(bands.join(bands.groupBy("band", "value").agg(F.count("*").alias("sets")).where("sets > 1"), ["band", "value"]), "met-sets")
+    central = met.groupBy("node").agg(F.sum("sets").alias("met"))
+    leaders = met.join(central, "node").groupBy("band", "value").agg(F.max(F.struct("met", "node", "size")).alias("first"))
+    pairs = met.join(leaders, ["band", "value"]).where(F.col("node") != F.col("first.node"))
+    near = (5 * F.col("size") >= 4 * F.col("first.size")) & (5 * F.col("first.size") >= 4 * F.col("size"))
+    return pairs.where(near).select(F.col("node").alias("a"), F.col("first.node").alias("b")).distinct()
+
+
+def _groups_to_ask(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """``a`` and ``component``: sets, and components other than their own that may hold a larger or equal set similar to them."""
+    frequent = _frequent_tokens(docs)
+    first = docs.select(first_tokens(F.col("text"), frequent).alias("own")).select("own.set", F.explode("own.tokens").alias("token"))
+    shared = bit_field(first.groupBy("token").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high").select("token"))
+    own = docs.select(first_tokens(F.col("text"), frequent, shared).alias("own")).select("own.*").where("shared > 0")
+    own = own.groupBy("set").agg(F.any_value(F.struct("size", "shared", "tokens")).alias("own")).select("set", "own.*")
+    # Two sets have no more in common than shared first tokens and what lies behind those of the larger one.
+    rest = lambda size: F.ceil(4 * size / 5) - 1
+    may = lambda shared, small, large: 9 * (shared + rest(large)) >= 4 * (small + large)
+    step = lambda size: F.floor(F.log(size) / float(np.log(SIZE_STEP))).cast("int")
+    matrix = own.join(groups.select("node.set", "node", "component"), "set").withColumn("step", step(F.col("size"))).select("node", "component", "size", "shared", "step", F.explode("tokens").alias("token"))
+    matrix = write_once(matrix, "token-groups")
+    cells = matrix.groupBy("token", "step", "component").agg(F.max("size").alias("most"), F.max(F.col("shared") + rest(F.col("size")) - 4 * F.col("size") / 9).alias("spare"))
+    reach = F.sequence("step", step(F.floor(5 * F.col("size") / 4)))
+    asking = matrix.select("token", F.col("node").alias("a"), F.col("component").alias("own"), "size", "shared", F.explode(reach).alias("step"))
+    met = asking.join(cells, ["token", "step"]).where((F.col("own") != F.col("component")) & (F.col("most") >= F.col("size")) & (9 * F.col("spare") >= 4 * F.col("size") - 0.001)
+                                                      & may(F.col("shared"), F.col("size"), F.col("most")))
+    counted = met.groupBy("a", "size", "component").agg(F.count_distinct("token").alias("common"), F.max("most").alias("most"))
+    return counted.where(may(F.col("common"), F.col("size"), F.col("most"))).select("a", "component")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """For each document (``doc_id``, ``text``): ``size`` and number (``set``) of its token set, and ``component_id``, the smallest id reachable by links."""
+    """For each document (``doc_id``, ``text``): ``size`` and number (``set``) of its token set, and ``component_id``, the smallest id reachable by links.
+
+    Returns one row for each input row, with ``text_hash`` to tell apart rows of equal id.
+    """
     docs = docs.select("doc_id", "text")
-    profiles = write_once(docs.select("doc_id", set_profile(F.col("text")).alias("own")).select("doc_id", "own.*"), "set-profiles")
-    full = profiles.where("set is not null")
-    sets = write_once(full.groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.max("size").alias("size"), F.any_value("bands").alias("bands")), "sets")
-    links = write_once(_linked(_leader_pairs(sets), docs, sets), "set-links")
-    groups = connected_components(links).select(F.col("node").alias("set"), F.col("component").alias("group"))
-    more = _linked(_pairs_between_groups(docs, sets, groups, _frequent_tokens(docs)), docs, sets)
-    joined = connected_components(links.unionAll(more)).select(F.col("node").alias("set"), "component")
-    placed = sets.join(joined, "set", "left").select("set", F.coalesce("component", "set").alias("component"), "doc_id")
-    least = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    told = placed.join(least, "component").select("set", "component_id")
-    return profiles.drop("bands").join(told, "set", "left").select("doc_id", "size", "set", F.when(F.col("set").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+    profiles = write_once(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), set_profile(F.col("text")).alias("own")).select("doc_id", "text_hash", "own.*"), "set-profiles")
+    sets = profiles.where("set is not null").groupBy("set").agg(F.min(_node()).alias("node"), F.max("size").alias("size"), F.any_value("bands").alias("bands"))
+    sets = write_once(sets.drop("set"), "sets")
+    group = lambda component, part: F.struct(component.alias("component"), part.cast("int").alias("part")).alias("group")
+    pairs = write_once(_leader_pairs(sets), "leader-pairs")
+    alone = group(F.col("b"), F.lit(0))
+    links = write_once(_linked(pairs.select("a", alone), pairs.select(F.col("b").alias("node"), alone).distinct(), docs), "set-links")
+
+    joined = sets.drop("bands").join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    joined = write_once(joined, "set-groups")
+    parts = joined.groupBy("component").agg((1 + F.floor(F.sum("size") / GROUP_TOKENS)).alias("parts"))
+    members = joined.join(parts, "component").select("node", group(F.col("component"), F.pmod(F.xxhash64("node"), "parts")))
+    asked = _groups_to_ask(docs, joined).join(parts, "component").select("a", "component", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    more = _linked(asked.select("a", group(F.col("component"), F.col("part"))), members, docs)
+
+    found = connected_components(links.unionAll(more)).select("node.set", F.when(~F.col("component.no_id"), F.col("component.id")).alias("least"))
+    single = sets.select("node.set", F.when(~F.col("node.no_id"), F.col("node.id")).alias("own"))
+    told = single.join(found, "set", "left").select("set", F.coalesce("least", "own").alias("component_id"))
+    return profiles.drop("bands").join(told, "set", "left").select("doc_id", "text_hash", "size", "set", F.when(F.col("set").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
