@@ -4,18 +4,18 @@ A document's set holds its distinct runs of five words. Two documents are
 linked if they share at least 80 of 100 elements of their union.
 
 1. Documents with equal sets are handled as one.
-2. **Groups.** Sets that agree in a few combined minimums of their hashes are
-   compared with the most central one of them: the one that meets most others
-   in this way. Linked ones need no more comparing with each other. They form
-   groups, cut into parts of about ``GROUP_TOKENS`` tokens each.
-3. **Token-group matrix.** In any fixed order of tokens, similar sets share
-   some of their first fifth. For each of these tokens that different sets
-   share, the groups that have it are listed. The number of such tokens bounds
-   what a set can have in common with any member of a group; where it can't
-   reach 80 %, the group is left out. Tokens that are frequent in the corpus
-   come last in the order, so that a passage found in very many documents
-   joins nothing by itself.
-4. **Opening.** The set is counted against the union of all tokens of each
+2. **First tokens.** In any fixed order of tokens, similar sets share some of
+   their first fifth. Tokens that are frequent in the corpus come last in the
+   order, so that a passage found in very many documents joins nothing by
+   itself. Only tokens that are shared are kept.
+3. **Groups.** Each set is compared with the most central one for each of these
+   tokens: that which shares most of its own with others, such as the text that
+   many copies were made from. Linked sets need no more comparing with each
+   other. They form groups, cut into parts of about ``GROUP_TOKENS`` tokens.
+4. **Token-group matrix.** For each first token, the groups that have it are
+   listed. The number of such tokens bounds what a set can have in common with
+   any member of a group; where it can't reach 80 %, the group is left out.
+5. **Opening.** The set is counted against the union of all tokens of each
    remaining group. Only if that can reach 80 % is the group opened and each
    member compared in full.
 
@@ -43,8 +43,6 @@ from reelstats.operators.components import connected_components
 from reelstats.sources.output import write_once
 
 RUN = 5
-BANDS, BAND_ROWS = 6, 3
-SEEDS = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95)) | np.uint64(1)
 #: Tokens of one part of a group, as far as whole sets allow.
 GROUP_TOKENS = 20_000
 #: Sizes within such a factor are listed together.
@@ -91,21 +89,14 @@ def _udf(function, arrow: pa.DataType, ddl: str):
 
 
 def set_profile(text: Column) -> Column:
-    """``struct(set, size, bands)``: a number for the text's set, its size, and combined minimums of its hashes."""
-    kind = pa.struct([("set", pa.int64()), ("size", pa.int64()), ("bands", pa.list_(pa.int64()))])
+    """``struct(set, size)``: a number for the text's set, and its size."""
+    kind = pa.struct([("set", pa.int64()), ("size", pa.int64())])
 
     def profile(block: Block) -> pa.Array:
         flat, firsts = token_sets(block)
-        sizes = np.diff(firsts)
-        full = np.flatnonzero(sizes)
-        bands = np.zeros((len(full), BANDS), np.uint64)
-        for k, seed in enumerate(SEEDS):
-            if len(full):
-                bands[:, k % BANDS] = mix(bands[:, k % BANDS] + np.minimum.reduceat(mix(flat * seed), firsts[:-1][full]))
-        edges = np.concatenate([[0], np.cumsum((sizes > 0) * BANDS)])
-        return pa.StructArray.from_arrays([_set_ids(flat, firsts), pa.array(sizes), lists(bands.reshape(-1).view(np.int64), edges)], fields=list(kind))
+        return pa.StructArray.from_arrays([_set_ids(flat, firsts), pa.array(np.diff(firsts))], fields=list(kind))
 
-    return _udf(profile, kind, "set bigint, size bigint, bands array<bigint>")(text)
+    return _udf(profile, kind, "set bigint, size bigint")(text)
 
 
 def in_field(field: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -193,37 +184,60 @@ def _linked(asked: DataFrame, members: DataFrame, docs: DataFrame) -> DataFrame:
     return met.select("a", F.explode(similar).alias("b")).select("a", "b.node").toDF("a", "b").distinct()
 
 
-def _leader_pairs(sets: DataFrame) -> DataFrame:
-    """Each set with the most central one that it meets in each of its bands."""
-    bands = sets.select("node", "size", F.posexplode("bands").alias("band", "value"))
-    met = write_once(bands.join(bands.groupBy("band", "value").agg(F.count("*").alias("sets")).where("sets > 1"), ["band", "value"]), "met-sets")
-    central = met.groupBy("node").agg(F.sum("sets").alias("met"))
-    leaders = met.join(central, "node").groupBy("band", "value").agg(F.max(F.struct("met", "node", "size")).alias("first"))
-    pairs = met.join(leaders, ["band", "value"]).where(F.col("node") != F.col("first.node"))
-    near = (5 * F.col("size") >= 4 * F.col("first.size")) & (5 * F.col("first.size") >= 4 * F.col("size"))
-    return pairs.where(near).select(F.col("node").alias("a"), F.col("first.node").alias("b")).distinct()
+def _behind(size: Column) -> Column:
+    """Tokens of a set behind its first ones."""
+    return F.ceil(4 * size / 5) - 1
 
 
-def _groups_to_ask(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """``a`` and ``component``: sets, and components other than their own that may hold a larger or equal set similar to them."""
+def _may_link(common: Column, small: Column, large: Column) -> Column:
+    """Whether sets of these sizes with so many common first tokens can be similar: what else they share lies behind those of the larger one."""
+    return 9 * (common + _behind(large)) >= 4 * (small + large)
+
+
+def _shared_first_tokens(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``token`` for each first token that different sets share, with the ``node`` and ``size`` of the set and how many such tokens (``shared``) it has."""
     frequent = _frequent_tokens(docs)
     first = docs.select(first_tokens(F.col("text"), frequent).alias("own")).select("own.set", F.explode("own.tokens").alias("token"))
     shared = bit_field(first.groupBy("token").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high").select("token"))
     own = docs.select(first_tokens(F.col("text"), frequent, shared).alias("own")).select("own.*").where("shared > 0")
     own = own.groupBy("set").agg(F.any_value(F.struct("size", "shared", "tokens")).alias("own")).select("set", "own.*")
-    # Two sets have no more in common than shared first tokens and what lies behind those of the larger one.
-    rest = lambda size: F.ceil(4 * size / 5) - 1
-    may = lambda shared, small, large: 9 * (shared + rest(large)) >= 4 * (small + large)
+    return own.join(sets.select("node.set", "node"), "set").select("node", "size", "shared", F.explode("tokens").alias("token"))
+
+
+def _central_pairs(matrix: DataFrame) -> DataFrame:
+    """``a`` and ``b``: each set with the one that is most central for at least half of its tokens, if they may be similar."""
+    share = F.col("shared") / (F.col("size") - _behind(F.col("size")))
+    central = matrix.groupBy("token").agg(F.max(F.struct(share.alias("share"), "size", "shared", "node")).alias("first"), F.count("*").alias("sets")).where("sets > 1")
+    met = matrix.join(central, "token").where(F.col("node") != F.col("first.node")).groupBy(F.col("node").alias("a"), F.col("first.node").alias("b")).agg(
+        F.count("*").alias("common"), *(F.any_value(c).alias(name) for name, c in {"size": "size", "shared": "shared", "other": "first.size", "others": "first.shared"}.items()))
+    may = _may_link(F.least("shared", "others"), F.least("size", "other"), F.greatest("size", "other"))
+    return met.where((2 * F.col("common") >= F.col("shared")) & may).select("a", "b")
+
+
+def _groups_to_ask(matrix: DataFrame, groups: DataFrame) -> DataFrame:
+    """``a``, ``component`` and its ``parts``: sets, and components other than their own that may hold a set similar to them.
+
+    Of two components only the sets of the smaller one ask.
+    """
     step = lambda size: F.floor(F.log(size) / float(np.log(SIZE_STEP))).cast("int")
-    matrix = own.join(groups.select("node.set", "node", "component"), "set").withColumn("step", step(F.col("size"))).select("node", "component", "size", "shared", "step", F.explode("tokens").alias("token"))
-    matrix = write_once(matrix, "token-groups")
-    cells = matrix.groupBy("token", "step", "component").agg(F.max("size").alias("most"), F.max(F.col("shared") + rest(F.col("size")) - 4 * F.col("size") / 9).alias("spare"))
-    reach = F.sequence("step", step(F.floor(5 * F.col("size") / 4)))
-    asking = matrix.select("token", F.col("node").alias("a"), F.col("component").alias("own"), "size", "shared", F.explode(reach).alias("step"))
-    met = asking.join(cells, ["token", "step"]).where((F.col("own") != F.col("component")) & (F.col("most") >= F.col("size")) & (9 * F.col("spare") >= 4 * F.col("size") - 0.001)
-                                                      & may(F.col("shared"), F.col("size"), F.col("most")))
-    counted = met.groupBy("a", "size", "component").agg(F.count_distinct("token").alias("common"), F.max("most").alias("most"))
-    return counted.where(may(F.col("common"), F.col("size"), F.col("most"))).select("a", "component")
+    size, shared = F.col("size"), F.col("shared")
+    known = matrix.join(groups.drop("size"), "node").withColumn("step", step(size))
+    rank = F.struct("sets", "component")
+    cells = known.groupBy("token", "step", "component").agg(
+        F.max(rank).alias("rank"), F.max("parts").alias("parts"), F.min("size").alias("least"), F.max("size").alias("most"),
+        F.max(9 * (shared + _behind(size)) - 4 * size).alias("spare_if_larger"), F.max(9 * shared - 4 * size).alias("spare_if_smaller"))
+    reach = F.sequence(step(F.ceil(4 * size / 5)), step(F.floor(5 * size / 4)))
+    asking = known.select("token", F.col("node").alias("a"), rank.alias("own"), "size", "shared", F.explode(reach).alias("step"))
+
+    def may(common: Column) -> Column:
+        """As ``_may_link``, with the size among the cell's that allows most."""
+        return ((F.col("most") >= size) & _may_link(common, size, F.col("most"))) | ((F.col("least") < size) & _may_link(common, F.col("least"), size))
+
+    spare = ((F.col("most") >= size) & (F.col("spare_if_larger") >= 4 * size)) | ((F.col("least") < size) & (F.col("spare_if_smaller") + 9 * _behind(size) >= 4 * size))
+    met = asking.join(write_once(cells, "token-groups"), ["token", "step"]).where((F.col("own") < F.col("rank")) & may(shared) & spare)
+    range_of = [F.min("least").alias("least"), F.max("most").alias("most")]
+    counted = met.groupBy("a", "size", "component", "parts", "token").agg(*range_of).groupBy("a", "size", "component", "parts").agg(F.count("*").alias("common"), F.min("least").alias("least"), F.max("most").alias("most"))
+    return counted.where(may(F.col("common"))).select("a", "component", "parts")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -233,21 +247,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     profiles = write_once(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), set_profile(F.col("text")).alias("own")).select("doc_id", "text_hash", "own.*"), "set-profiles")
-    sets = profiles.where("set is not null").groupBy("set").agg(F.min(_node()).alias("node"), F.max("size").alias("size"), F.any_value("bands").alias("bands"))
+    sets = profiles.where("set is not null").groupBy("set").agg(F.min(_node()).alias("node"), F.max("size").alias("size"))
     sets = write_once(sets.drop("set"), "sets")
     group = lambda component, part: F.struct(component.alias("component"), part.cast("int").alias("part")).alias("group")
-    pairs = write_once(_leader_pairs(sets), "leader-pairs")
+    matrix = write_once(_shared_first_tokens(docs, sets), "first-tokens")
+    pairs = write_once(_central_pairs(matrix), "central-pairs")
     alone = group(F.col("b"), F.lit(0))
     links = write_once(_linked(pairs.select("a", alone), pairs.select(F.col("b").alias("node"), alone).distinct(), docs), "set-links")
 
-    joined = sets.drop("bands").join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    joined = write_once(joined, "set-groups")
-    parts = joined.groupBy("component").agg((1 + F.floor(F.sum("size") / GROUP_TOKENS)).alias("parts"))
-    members = joined.join(parts, "component").select("node", group(F.col("component"), F.pmod(F.xxhash64("node"), "parts")))
-    asked = _groups_to_ask(docs, joined).join(parts, "component").select("a", "component", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    joined = write_once(sets.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node")), "set-groups")
+    sizes = joined.groupBy("component").agg(F.count("*").alias("sets"), (1 + F.floor(F.sum("size") / GROUP_TOKENS)).alias("parts"))
+    joined = write_once(joined.join(sizes, "component"), "set-groups")
+    members = joined.select("node", group(F.col("component"), F.pmod(F.xxhash64("node"), "parts")))
+    asked = _groups_to_ask(matrix, joined).select("a", "component", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     more = _linked(asked.select("a", group(F.col("component"), F.col("part"))), members, docs)
 
     found = connected_components(links.unionAll(more)).select("node.set", F.when(~F.col("component.no_id"), F.col("component.id")).alias("least"))
     single = sets.select("node.set", F.when(~F.col("node.no_id"), F.col("node.id")).alias("own"))
     told = single.join(found, "set", "left").select("set", F.coalesce("least", "own").alias("component_id"))
-    return profiles.drop("bands").join(told, "set", "left").select("doc_id", "text_hash", "size", "set", F.when(F.col("set").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+    return profiles.join(told, "set", "left").select("doc_id", "text_hash", "size", "set", F.when(F.col("set").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
