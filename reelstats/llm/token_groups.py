@@ -45,8 +45,6 @@ from reelstats.sources.output import write_once
 RUN = 5
 #: Tokens of one part of a group, as far as whole sets allow.
 GROUP_TOKENS = 20_000
-#: Sizes within such a factor are listed together.
-SIZE_STEP = 1.06
 #: Size of the bit fields; and how frequent tokens are found: in one of so many sets, at least so often.
 FIELD_BITS = 25
 SAMPLED_SETS = 16
@@ -167,21 +165,21 @@ def _node() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), "set")
 
 
-def _linked(asked: DataFrame, members: DataFrame, docs: DataFrame) -> DataFrame:
-    """``a`` and ``b`` for each set ``a`` that was ``asked`` of a ``group`` and is similar enough to its member ``b`` (``members``: ``node``, ``group``)."""
+def _linked(asked: DataFrame, members: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """Nodes ``a`` and ``b`` for each set ``a`` that was ``asked`` of a ``group``, and each similar member ``b`` of it (``members``: ``set``, ``group``)."""
     asked = write_once(asked, "asked-groups")
-    members = members.join(asked.select("group").distinct(), "group", "left_semi")
-    needed = write_once(asked.select(F.col("a").alias("node")).unionAll(members.select("node")).distinct(), "needed-sets")
+    members = write_once(members.join(asked.select("group").distinct(), "group", "left_semi"), "members")
+    needed = write_once(asked.select(F.col("a").alias("set")).unionAll(members.select("set")).distinct().join(sets.select("node.set", "node"), "set"), "needed-sets")
     field = bit_field(needed.select(F.xxhash64("node.no_id", "node.id")))
     key = F.xxhash64(F.col("doc_id").isNull(), F.coalesce("doc_id", F.lit(0)))
     own = docs.select("doc_id", set_tokens(F.col("text"), key, lambda keys: in_field(field, keys)).alias("own")).select("doc_id", "own.*").where("set is not null")
-    own = write_once(own.select(_node().alias("node"), "tokens").join(needed, "node", "left_semi"), "token-sets")
-    packed = members.join(own, "node").groupBy("group").agg(F.collect_list(F.struct("node", "tokens")).alias("members"))
+    own = write_once(own.withColumn("node", _node()).join(needed.select("node"), "node", "left_semi").select("set", "node", "tokens"), "token-sets")
+    packed = members.join(own, "set").groupBy("group").agg(F.collect_list(F.struct("node", "tokens")).alias("members"))
     packed = packed.withColumn("all_tokens", F.array_distinct(F.flatten("members.tokens"))).withColumn("least", F.array_min(F.transform("members", lambda m: F.size(m["tokens"]))))
-    met = asked.join(own.select(F.col("node").alias("a"), "tokens"), "a").join(packed, "group")
+    met = asked.join(own.select(F.col("set").alias("a"), "node", "tokens"), "a").join(packed, "group")
     enough = lambda tokens, size: 9 * F.size(F.array_intersect("tokens", tokens)) >= 4 * (F.size("tokens") + size)
     similar = F.when(enough(F.col("all_tokens"), F.col("least")), F.filter("members", lambda m: enough(m["tokens"], F.size(m["tokens"]))))
-    return met.select("a", F.explode(similar).alias("b")).select("a", "b.node").toDF("a", "b").distinct()
+    return met.select("node", F.explode(similar).alias("b")).select("node", "b.node").toDF("a", "b").distinct()
 
 
 def _behind(size: Column) -> Column:
@@ -194,24 +192,25 @@ def _may_link(common: Column, small: Column, large: Column) -> Column:
     return 9 * (common + _behind(large)) >= 4 * (small + large)
 
 
-def _shared_first_tokens(docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``token`` for each first token that different sets share, with the ``node`` and ``size`` of the set and how many such tokens (``shared``) it has."""
+def _shared_first_tokens(docs: DataFrame) -> DataFrame:
+    """``set``, ``size``, and those first ``tokens`` that another set has as well; ``shared`` is their number."""
     frequent = _frequent_tokens(docs)
     first = docs.select(first_tokens(F.col("text"), frequent).alias("own")).select("own.set", F.explode("own.tokens").alias("token"))
     shared = bit_field(first.groupBy("token").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high").select("token"))
     own = docs.select(first_tokens(F.col("text"), frequent, shared).alias("own")).select("own.*").where("shared > 0")
-    own = own.groupBy("set").agg(F.any_value(F.struct("size", "shared", "tokens")).alias("own")).select("set", "own.*")
-    return own.join(sets.select("node.set", "node"), "set").select("node", "size", "shared", F.explode("tokens").alias("token"))
+    return own.groupBy("set").agg(F.any_value(F.struct("size", "shared", "tokens")).alias("own")).select("set", "own.*")
 
 
 def _central_pairs(matrix: DataFrame) -> DataFrame:
     """``a`` and ``b``: each set with the one that is most central for at least half of its tokens, if they may be similar."""
     share = F.col("shared") / (F.col("size") - _behind(F.col("size")))
-    central = matrix.groupBy("token").agg(F.max(F.struct(share.alias("share"), "size", "shared", "node")).alias("first"), F.count("*").alias("sets")).where("sets > 1")
-    met = matrix.join(central, "token").where(F.col("node") != F.col("first.node")).groupBy(F.col("node").alias("a"), F.col("first.node").alias("b")).agg(
-        F.count("*").alias("common"), *(F.any_value(c).alias(name) for name, c in {"size": "size", "shared": "shared", "other": "first.size", "others": "first.shared"}.items()))
-    may = _may_link(F.least("shared", "others"), F.least("size", "other"), F.greatest("size", "other"))
-    return met.where((2 * F.col("common") >= F.col("shared")) & may).select("a", "b")
+    known = matrix.select("set", "size", "shared", share.alias("share"), F.explode("tokens").alias("token"))
+    central = known.groupBy("token").agg(F.max(F.struct("share", "size", "set")).alias("first"), F.count("*").alias("sets")).where("sets > 1")
+    met = known.join(central.select("token", F.col("first.set").alias("b")), "token").where("set != b").groupBy("set", "b").agg(F.count("*").alias("common"), F.any_value("shared").alias("shared"))
+    pairs = write_once(met.where(2 * F.col("common") >= F.col("shared")).select(F.col("set").alias("a"), "b"), "central-sets")
+    side = lambda name: matrix.select(F.col("set").alias(name), F.col("size").alias(f"{name}_size"), F.col("tokens").alias(f"{name}_tokens"))
+    common = F.size(F.array_intersect("a_tokens", "b_tokens"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(_may_link(common, F.least("a_size", "b_size"), F.greatest("a_size", "b_size"))).select("a", "b")
 
 
 def _groups_to_ask(matrix: DataFrame, groups: DataFrame) -> DataFrame:
@@ -219,24 +218,22 @@ def _groups_to_ask(matrix: DataFrame, groups: DataFrame) -> DataFrame:
 
     Of two components only the sets of the smaller one ask.
     """
-    step = lambda size: F.floor(F.log(size) / float(np.log(SIZE_STEP))).cast("int")
     size, shared = F.col("size"), F.col("shared")
-    known = matrix.join(groups.drop("size"), "node").withColumn("step", step(size))
-    rank = F.struct("sets", "component")
-    cells = known.groupBy("token", "step", "component").agg(
-        F.max(rank).alias("rank"), F.max("parts").alias("parts"), F.min("size").alias("least"), F.max("size").alias("most"),
+    known = matrix.join(groups.drop("size"), "set").select("set", "component", "sets", "parts", "size", "shared", F.explode("tokens").alias("token"))
+    cells = known.groupBy("token", "component").agg(
+        F.max("sets").alias("other_sets"), F.max("parts").alias("parts"), F.min("size").alias("least"), F.max("size").alias("most"),
         F.max(9 * (shared + _behind(size)) - 4 * size).alias("spare_if_larger"), F.max(9 * shared - 4 * size).alias("spare_if_smaller"))
-    reach = F.sequence(step(F.ceil(4 * size / 5)), step(F.floor(5 * size / 4)))
-    asking = known.select("token", F.col("node").alias("a"), rank.alias("own"), "size", "shared", F.explode(reach).alias("step"))
+    asking = known.select("token", F.col("set").alias("a"), F.col("component").alias("own"), "sets", "size", "shared")
 
     def may(common: Column) -> Column:
-        """As ``_may_link``, with the size among the cell's that allows most."""
-        return ((F.col("most") >= size) & _may_link(common, size, F.col("most"))) | ((F.col("least") < size) & _may_link(common, F.col("least"), size))
+        """As ``_may_link``, with the size among the component's that allows most."""
+        return ((F.col("most") >= size) & _may_link(common, size, F.least("most", F.floor(5 * size / 4)))) | ((F.col("least") < size) & _may_link(common, F.greatest("least", F.ceil(4 * size / 5)), size))
 
+    near = (5 * F.col("most") >= 4 * size) & (4 * F.col("least") <= 5 * size)
     spare = ((F.col("most") >= size) & (F.col("spare_if_larger") >= 4 * size)) | ((F.col("least") < size) & (F.col("spare_if_smaller") + 9 * _behind(size) >= 4 * size))
-    met = asking.join(write_once(cells, "token-groups"), ["token", "step"]).where((F.col("own") < F.col("rank")) & may(shared) & spare)
-    range_of = [F.min("least").alias("least"), F.max("most").alias("most")]
-    counted = met.groupBy("a", "size", "component", "parts", "token").agg(*range_of).groupBy("a", "size", "component", "parts").agg(F.count("*").alias("common"), F.min("least").alias("least"), F.max("most").alias("most"))
+    smaller = (F.col("sets") < F.col("other_sets")) | ((F.col("sets") == F.col("other_sets")) & (F.col("own") < F.col("component")))
+    met = asking.join(cells, "token").where(smaller & near & may(shared) & spare)
+    counted = met.groupBy("a", "size", "component", "parts").agg(F.count("*").alias("common"), F.min("least").alias("least"), F.max("most").alias("most"))
     return counted.where(may(F.col("common"))).select("a", "component", "parts")
 
 
@@ -249,18 +246,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     profiles = write_once(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), set_profile(F.col("text")).alias("own")).select("doc_id", "text_hash", "own.*"), "set-profiles")
     sets = profiles.where("set is not null").groupBy("set").agg(F.min(_node()).alias("node"), F.max("size").alias("size"))
     sets = write_once(sets.drop("set"), "sets")
-    group = lambda component, part: F.struct(component.alias("component"), part.cast("int").alias("part")).alias("group")
-    matrix = write_once(_shared_first_tokens(docs, sets), "first-tokens")
+    matrix = write_once(_shared_first_tokens(docs), "first-tokens")
     pairs = write_once(_central_pairs(matrix), "central-pairs")
+    group = lambda component, part: F.struct(component.alias("component"), part.cast("int").alias("part")).alias("group")
     alone = group(F.col("b"), F.lit(0))
-    links = write_once(_linked(pairs.select("a", alone), pairs.select(F.col("b").alias("node"), alone).distinct(), docs), "set-links")
+    links = write_once(_linked(pairs.select("a", alone), pairs.select(F.col("b").alias("set"), alone).distinct(), sets, docs), "set-links")
 
-    joined = write_once(sets.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node")), "set-groups")
+    merged = connected_components(links).select("node.set", F.col("component.set").alias("component"))
+    joined = write_once(sets.select("node.set", "size").join(merged, "set", "left").withColumn("component", F.coalesce("component", "set")), "set-groups")
     sizes = joined.groupBy("component").agg(F.count("*").alias("sets"), (1 + F.floor(F.sum("size") / GROUP_TOKENS)).alias("parts"))
     joined = write_once(joined.join(sizes, "component"), "set-groups")
-    members = joined.select("node", group(F.col("component"), F.pmod(F.xxhash64("node"), "parts")))
+    members = joined.select("set", group(F.col("component"), F.pmod(F.xxhash64("set"), "parts")))
     asked = _groups_to_ask(matrix, joined).select("a", "component", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    more = _linked(asked.select("a", group(F.col("component"), F.col("part"))), members, docs)
+    more = _linked(asked.select("a", group(F.col("component"), F.col("part"))), members, sets, docs)
 
     found = connected_components(links.unionAll(more)).select("node.set", F.when(~F.col("component.no_id"), F.col("component.id")).alias("least"))
     single = sets.select("node.set", F.when(~F.col("node.no_id"), F.col("node.id")).alias("own"))
