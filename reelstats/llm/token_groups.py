@@ -167,16 +167,16 @@ def _node() -> Column:
 
 def _linked(asked: DataFrame, members: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """Nodes ``a`` and ``b`` for each set ``a`` that was ``asked`` of a ``group``, and each similar member ``b`` of it (``members``: ``set``, ``group``)."""
-    asked = write_once(asked, "asked-groups")
-    members = write_once(members.join(asked.select("group").distinct(), "group", "left_semi"), "members")
-    needed = write_once(asked.select(F.col("a").alias("set")).unionAll(members.select("set")).distinct().join(sets.select("node.set", "node"), "set"), "needed-sets")
-    field = bit_field(needed.select(F.xxhash64("node.no_id", "node.id")))
+    names = sets.select("node.set", "node")
+    asked = write_once(asked.join(names, F.col("a") == F.col("set")).select("node", "group"), "asked-groups")
+    members = write_once(members.join(asked.select("group").distinct(), "group", "left_semi").join(names, "set").select("node", "group"), "members")
+    field = bit_field(asked.select("node").unionAll(members.select("node")).distinct().select(F.xxhash64("node.no_id", "node.id")))
     key = F.xxhash64(F.col("doc_id").isNull(), F.coalesce("doc_id", F.lit(0)))
     own = docs.select("doc_id", set_tokens(F.col("text"), key, lambda keys: in_field(field, keys)).alias("own")).select("doc_id", "own.*").where("set is not null")
-    own = write_once(own.withColumn("node", _node()).join(needed.select("node"), "node", "left_semi").select("set", "node", "tokens"), "token-sets")
-    packed = members.join(own, "set").groupBy("group").agg(F.collect_list(F.struct("node", "tokens")).alias("members"))
+    own = write_once(own.select(_node().alias("node"), "tokens"), "token-sets")
+    packed = members.join(own, "node").groupBy("group").agg(F.collect_list(F.struct("node", "tokens")).alias("members"))
     packed = packed.withColumn("all_tokens", F.array_distinct(F.flatten("members.tokens"))).withColumn("least", F.array_min(F.transform("members", lambda m: F.size(m["tokens"]))))
-    met = asked.join(own.select(F.col("set").alias("a"), "node", "tokens"), "a").join(packed, "group")
+    met = asked.join(own, "node").join(packed, "group")
     enough = lambda tokens, size: 9 * F.size(F.array_intersect("tokens", tokens)) >= 4 * (F.size("tokens") + size)
     similar = F.when(enough(F.col("all_tokens"), F.col("least")), F.filter("members", lambda m: enough(m["tokens"], F.size(m["tokens"]))))
     return met.select("node", F.explode(similar).alias("b")).select("node", "b.node").toDF("a", "b").distinct()
