@@ -61,11 +61,11 @@ def _valid(block: Block) -> Block:
         return Block(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
 
 
-def by_block(function: Callable[[Block], pa.Array], kind: pa.DataType) -> Callable[[pa.Array], pa.Array]:
+def by_block(function: Callable[[Block], pa.Array], kind: pa.DataType, block_bytes: int = BLOCK_BYTES) -> Callable[[pa.Array], pa.Array]:
     """An Arrow UDF body that applies ``function`` to each block of a text column."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        made = [function(block).cast(kind) for block in blocks(texts)]
+        made = [function(block).cast(kind) for block in blocks(texts, block_bytes)]
         return pa.concat_arrays(made) if made else pa.array([], kind)
 
     return apply

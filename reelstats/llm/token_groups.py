@@ -43,6 +43,8 @@ from reelstats.operators.components import connected_components
 from reelstats.sources.output import write_once
 
 RUN = 5
+#: Bytes of text that a task works on at once.
+TEXT_BYTES = 1 << 18
 #: Tokens of one part of a group, as far as whole sets allow.
 GROUP_TOKENS = 20_000
 #: Size of the bit fields; and how frequent tokens are found: in one of so many sets, at least so often.
@@ -80,7 +82,7 @@ def _set_ids(flat: np.ndarray, firsts: np.ndarray) -> pa.Array:
 
 def _udf(function, arrow: pa.DataType, ddl: str):
     def body(texts: pa.Array) -> pa.Array:
-        return by_block(function, arrow)(texts)
+        return by_block(function, arrow, TEXT_BYTES)(texts)
 
     body.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     return F.arrow_udf(body, ddl).asNondeterministic()
@@ -124,7 +126,7 @@ def set_tokens(text: Column, key: Column, wanted) -> Column:
             flat, firsts = token_sets(block)
             return pa.StructArray.from_arrays([_set_ids(flat, firsts), lists(flat.view(np.int64), firsts)], fields=list(kind))
 
-        found = by_block(tokens, kind)(texts.filter(pa.array(asked)))
+        found = by_block(tokens, kind, TEXT_BYTES)(texts.filter(pa.array(asked)))
         return found.take(pa.array(np.cumsum(asked) - 1, mask=~asked))
 
     body.__annotations__ = {"texts": pa.Array, "keys": pa.Array, "return": pa.Array}
