@@ -26,6 +26,7 @@ import functools
 import html
 import random
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -33,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|iframe)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.IGNORECASE | re.DOTALL)
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|iframe)\b(?:=\s*+\"[^\"]*\"|=\s*+'[^']*'|[^<>])*+>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-z][a-z0-9-]*)((?:=\s*+\"[^\"]*\"|=\s*+'[^']*'|[^<>])*+)>", re.IGNORECASE | re.DOTALL)
 NAMED = re.compile(r"""\b(?:class|id|role|aria-label|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 #: Attributes without any of these hide nothing.
@@ -75,6 +76,11 @@ def is_hidden(attributes: str) -> bool:
 def parse(page: str) -> tuple[list[Node], list[tuple[int, str | None]]]:
     """The page's elements (0 is the page itself), and in page order (element, text), with None where a block begins or ends."""
     nodes, parts, opened, at = [Node("html", -1, 0, [])], [], [0], 0
+    open_tags = Counter()  # tells at once that a tag isn't open, however many others are
+
+    def close_from(place: int) -> None:
+        open_tags.subtract(nodes[k].tag for k in opened[place:])
+        del opened[place:]
 
     def add_text(text: str) -> None:
         if text:
@@ -87,6 +93,7 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str | None]]]:
         nodes.append(Node(tag, opened[-1], len(opened), names, hidden))
         nodes[opened[-1]].children.append(len(nodes) - 1)
         opened.append(len(nodes) - 1)
+        open_tags[tag] += 1
 
     for m in MARKUP.finditer(page):
         add_text(page[at : m.start()])
@@ -99,15 +106,16 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str | None]]]:
         elif tag == "br":
             parts.append((opened[-1], " "))
         if m[2]:
-            for k in range(len(opened) - 1, 0, -1):
+            for k in range(len(opened) - 1, 0, -1) if open_tags[tag] else ():
                 if nodes[opened[k]].tag == tag:
-                    del opened[k:]
+                    close_from(k)
                     break
             continue
-        for k in range(len(opened) - 1, 0, -1):
+        ended = ENDS.get(tag, ())
+        for k in range(len(opened) - 1, 0, -1) if any(open_tags[name] for name in ended) else ():
             name = nodes[opened[k]].tag
-            if name in ENDS.get(tag, ()):
-                del opened[k:]
+            if name in ended:
+                close_from(k)
                 break
             if name in SCOPES:
                 break
@@ -116,7 +124,7 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str | None]]]:
         names = [w for found in NAMED.findall(m[4]) for w in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", "".join(found)).lower())] if m[4] else []
         add_node(tag, names, is_hidden(m[4]))
         if m[0].endswith("/>"):
-            opened.pop()
+            close_from(len(opened) - 1)
     add_text(page[at:])
     for node, text in parts:
         nodes[node].text += len(text.strip()) if text else 0

@@ -48,6 +48,12 @@ HARD_TO_GUESS = 10.0
 COMMON = "password 123456 qwerty admin changeme secret letmein welcome example test default your enter insert here redacted none null undefined true false abc123 master login root guest user token key dummy sample placeholder hunter monkey dragon sunshine princess football".split()
 KEY_ROWS = ["`1234567890-=", "qwertyuiop[]\\", "asdfghjkl;'", "zxcvbnm,./"]
 LONGEST_WORD = 24
+#: Longest part that is sought again right behind itself.
+LONGEST_UNIT = 12
+#: A word of a sentence, with the marks around it.
+PLAIN_WORD = re.compile(r"""[("'\[]*[^\W\d_]?[^\W\d_A-Z]*(?:['’-][^\W\d_A-Z]+)*[.,;:!?)"'\]]*|[^\W\d_a-z]+[.,;:!?]*""")
+#: A part of a path or dotted name, and the guesses (as a power of ten) for each of its letters up to which it counts as made of words.
+NAME, KNOWN_WORDS = re.compile(r"[A-Za-z_-]{1,40}[0-9]{0,4}"), 1.25
 YEARS = range(1900, 2051)
 
 
@@ -91,13 +97,13 @@ def _runs(value: str) -> tuple[list[int], list[int], list[int]]:
     return same, walk, steps
 
 
-def guess_cost(value: str, words: dict[str, int]) -> float:
-    """The fewest guesses for ``value`` over all ways to cut it, as a power of ten."""
+def guess_cost(value: str, words: dict[str, int], enough: float = math.inf) -> float:
+    """The fewest guesses for ``value`` over all ways to cut it, as a power of ten; or, once it can't stay below ``enough``, any such number."""
     lower = value.lower()
     same, walk, steps = _runs(lower)
     kinds = 10 * any(c.isdigit() for c in value) + 26 * any(c.islower() for c in value) + 26 * any(c.isupper() for c in value)
     single = math.log10(kinds + 33 * any(not c.isalnum() for c in value))
-    best = [0.0]
+    best, again = [0.0], [0] * (LONGEST_UNIT + 1)
     for end in range(1, len(value) + 1):
         cost = best[-1] + single
         for length in range(3, min(end, LONGEST_WORD) + 1):
@@ -111,10 +117,34 @@ def guess_cost(value: str, words: dict[str, int]) -> float:
         for run, start in ((same[end - 1], single), (walk[end - 1], math.log10(47 * 4)), (steps[end - 1], 1.5)):
             if run >= 3:
                 cost = min(cost, best[end - run] + start + math.log10(run))
+        for unit in range(2, min(end - 1, LONGEST_UNIT) + 1):  # a part that comes again costs no more than its number of copies
+            again[unit] = again[unit] + 1 if lower[end - 1] == lower[end - 1 - unit] else 0
+            if again[unit] >= unit:
+                cost = min(cost, best[end - again[unit]] + math.log10(again[unit] / unit + 1))
         best.append(cost)
+        if cost >= enough:
+            starts = [end - run for run in (same[end - 1], walk[end - 1], steps[end - 1], *again)]
+            if min(*best[-LONGEST_WORD - 1 :], *(best[start] for start in starts)) >= enough:
+                break
     return best[-1]
 
 
+def is_secret(value: str, words: dict[str, int]) -> bool:
+    """Whether a credential's value is hard to guess and not a sentence, a path or a reference in code.
+
+    Words with blanks between them are judged apart, and plain words not at
+    all. In paths and dotted names each part must be made of known words.
+    """
+    parts = value.split()
+    if len(parts) > 1:
+        return any(not PLAIN_WORD.fullmatch(part) and is_secret(part, words) for part in parts)
+    if guess_cost(value, words, HARD_TO_GUESS) < HARD_TO_GUESS:
+        return False
+    names = [name for name in re.split(r"""[/\\.:${}()\[\]"'`]+""", value) if name]
+    known = lambda name: NAME.fullmatch(name) and guess_cost(name, words) < KNOWN_WORDS * len(name) + 1
+    return len(names) < 2 and value[0] not in "/$" or not all(map(known, names))
+
+
 def _is_date(part: str) -> bool:
     """Whether it is a year, or a day, month and year in some order."""
     digits = re.sub(r"[-/.]", "", part) if len(part) > 6 else part
@@ -135,7 +165,7 @@ def secrets(text: str, words: dict[str, int]) -> list[tuple[str, int, int]]:
     found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     for m in CREDENTIAL.finditer(text):
-        if guess_cost(m[m.lastindex], words) >= HARD_TO_GUESS:
+        if is_secret(m[m.lastindex], words):
             found.append(("value", *m.span(m.lastindex)))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 

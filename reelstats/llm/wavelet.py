@@ -41,10 +41,11 @@ WORDS_AT_ONCE = 1000
 
 
 class WaveletMatrix:
-    """``size`` ids in bit planes, highest bit first: packed ``planes``, and how many ids have a 0 in each."""
+    """``size`` ids in bit planes, highest bit first: packed ``planes``, how many ids have a 0 in each, and ones before every ``SAMPLE_BITS``-th bit."""
 
-    def __init__(self, planes: np.ndarray, zeros: np.ndarray, size: int):
+    def __init__(self, planes: np.ndarray, zeros: np.ndarray, size: int, samples: np.ndarray | None = None):
         self.planes, self.zeros, self.size = planes, zeros, size
+        self.samples = self._count() if samples is None else samples
 
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
@@ -60,14 +61,12 @@ class WaveletMatrix:
             ids = np.concatenate([low, ids[ones]])
         return cls(planes, zeros, len(ids))
 
-    @functools.cached_property
-    def samples(self) -> np.ndarray:
-        """Ones before every ``SAMPLE_BITS``-th bit of each plane."""
+    def _count(self) -> np.ndarray:
         step = SAMPLE_BITS // 8
         padded = np.zeros((len(self.planes), (self.planes.shape[1] // step + 1) * step), np.uint8)
         padded[:, : self.planes.shape[1]] = self.planes
-        counts = np.bitwise_count(padded).reshape(len(padded), -1, step).sum(2, dtype=np.int64)
-        return np.concatenate([np.zeros((len(padded), 1), np.int64), counts.cumsum(1)], 1)
+        counts = np.bitwise_count(padded).reshape(len(padded), -1, step).sum(2, dtype=np.int32)
+        return np.concatenate([np.zeros((len(padded), 1), np.int32), counts.cumsum(1, dtype=np.int32)], 1)
 
     def _ones(self, level: int, end: int) -> int:
         """Ones among the first ``end`` bits of a plane."""
@@ -140,7 +139,11 @@ def _tokenizer(path: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_file(path), {}
+    tokenizer = Tokenizer.from_file(path)
+    encode = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    if encode("Some, words.\nMORE") != [*encode("some"), *encode(","), *encode("words"), *encode("."), *encode("more")]:
+        raise ValueError(f"{path}: only tokenizers that lower-case, and split at white space and punctuation, are supported")
+    return tokenizer, {}
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -149,8 +152,8 @@ def _packed(ids: list[int]) -> bytes:
 
 
 def _stem(word: str) -> str:
-    """The word without a full stop or comma behind its letters; the tokenizer splits there."""
-    return word[:-1] if word[-1] in ".," and word[:-1].isalpha() else word
+    """The word without a full stop or comma behind its letters; the tokenizer splits there, unless lower-casing leaves a mark between them."""
+    return word[:-1] if word[-1] in ".," and word[:-1].isalpha() and word[:-1].lower().isalpha() else word
 
 
 def _learn(new: list[str], path: str) -> None:
@@ -193,7 +196,7 @@ def encode_block(block: Block, path: str) -> tuple[np.ndarray, np.ndarray]:
 
 SHARD = pa.schema([
     ("part", pa.int32()), ("shard", pa.int32()), ("n_tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())),
-    ("zeros", pa.list_(pa.int64())), ("planes", pa.list_(pa.binary())),
+    ("zeros", pa.list_(pa.int64())), ("planes", pa.list_(pa.binary())), ("samples", pa.list_(pa.binary())),
 ])
 
 
@@ -203,7 +206,7 @@ def _shards(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordB
     def made() -> pa.RecordBatch:
         matrix = WaveletMatrix.build(np.concatenate(ids))
         row = {"part": TaskContext.get().partitionId(), "shard": number, "n_tokens": matrix.size, "doc_ids": [x for d, _ in sizes for x in d],
-               "sizes": np.concatenate([n for _, n in sizes]), "zeros": matrix.zeros, "planes": [p.tobytes() for p in matrix.planes]}
+               "sizes": np.concatenate([n for _, n in sizes]), "zeros": matrix.zeros, "planes": [p.tobytes() for p in matrix.planes], "samples": [s.tobytes() for s in matrix.samples]}
         return pa.RecordBatch.from_pylist([row], SHARD)
 
     for batch in batches:
@@ -230,18 +233,19 @@ def write_corpus(docs: DataFrame, path: str, tokenizer_path: str, id_column: str
 
 
 def _ddl() -> str:
-    return "part int, shard int, n_tokens bigint, doc_ids array<bigint>, sizes array<bigint>, zeros array<bigint>, planes array<binary>"
+    return "part int, shard int, n_tokens bigint, doc_ids array<bigint>, sizes array<bigint>, zeros array<bigint>, planes array<binary>, samples array<binary>"
 
 
 def shard_matrix(row) -> WaveletMatrix:
     """The wavelet matrix of one row of the files, for lookups in a shard."""
-    return WaveletMatrix(np.stack([np.frombuffer(p, np.uint8) for p in row["planes"]]), np.array(row["zeros"]), row["n_tokens"])
+    stacked = lambda name, kind: np.stack([np.frombuffer(part, kind) for part in row[name]])
+    return WaveletMatrix(stacked("planes", np.uint8), np.array(row["zeros"]), row["n_tokens"], stacked("samples", np.int32))
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
-            shard = {name: batch.column(name)[row].as_py() for name in ("start", "n_tokens", "doc_ids", "sizes", "zeros", "planes")}
+            shard = {name: batch.column(name)[row].as_py() for name in ("start", "n_tokens", "doc_ids", "sizes", "zeros", "planes", "samples")}
             flat = shard_matrix(shard).ids().astype("<u4")
             ends = np.cumsum([0, *shard["sizes"]])
             tokens = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends * 4), pa.py_buffer(flat)]).cast(pa.binary())
@@ -253,4 +257,4 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     shards = spark.read.parquet(path)
     earlier = Window.orderBy("part", "shard").rowsBetween(Window.unboundedPreceding, -1)
     index = shards.select("part", "shard", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)).alias("start"))
-    return shards.join(index, ["part", "shard"]).mapInArrow(_documents, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    return shards.join(F.broadcast(index), ["part", "shard"]).mapInArrow(_documents, "doc_id bigint, start bigint, n_tokens bigint, ids binary")  # index: three numbers for two million tokens

@@ -77,7 +77,8 @@ def fingerprints(texts: DataFrame) -> DataFrame:
 
 def _long_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Every window of 13 words that a document shares with an item: where it begins in the document."""
-    marks = fingerprints(items).select("hash", "item_id", F.col("place").alias("item_place"), F.col("words").alias("item_words"))
+    back = F.least("place", F.lit(WINDOW - 1))  # of an item only the words around the fingerprint are sent
+    marks = fingerprints(items).select("hash", "item_id", back.alias("item_place"), F.slice("words", F.col("place") - back + 1, SPAN + WINDOW - 1).alias("item_words"))
     found = fingerprints(docs).join(F.broadcast(marks), "hash")
     back = F.least(F.col("place"), F.col("item_place"), F.lit(WINDOW - 1))
     window = lambda words, place, step: F.slice(words, F.col(place) - step + 1, SPAN)

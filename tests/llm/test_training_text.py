@@ -82,6 +82,18 @@ def test_token_files_hold_every_document_in_order(spark, docs, scratch_dir):
             assert np.frombuffer(row.ids, "<u4").tolist() == [*plain.encode(texts[row.doc_id], add_special_tokens=False).ids, wavelet.END_ID]
 
 
+def test_random_texts_encode_as_with_the_library():
+    from tokenizers import Tokenizer
+
+    pick, path = random.Random(8), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["".join(pick.choice("aAbeéÉİıßñ.,'-1 \t\u0301日") for _ in range(pick.randrange(30))) for _ in range(3000)] + ["İ. İ, É."]
+    found = []
+    for block in blocks(pa.array(texts), 5000):
+        ids, begins = wavelet.encode_block(block, path)
+        found += [ids[a:b].tolist() for a, b in zip(begins[:-1], begins[1:])]
+    assert found == [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+
+
 def test_near_duplicates_equal_all_pairs(docs):
     rows = docs.select("doc_id", "text").collect()
     sets = []
@@ -165,6 +177,15 @@ def test_credential_names_with_a_prefix():
     assert not any(guess_cost.secrets(f'{name}: "{value}"', words) for name in ("spin", "compass", "bypass", "Hairpin"))
 
 
+def test_sentences_paths_and_references_are_no_secrets():
+    words = guess_cost.dictionary(byte_bpe.default_ranks())
+    plain = ["Your session has expired, please sign in again", "process.env.DB_PASSWORD", "/home/user/projects/thing", "abcabcabcabcabcabc", "config.get('x')", "${DB_PASSWORD}", "os.environ['DB_PASS']"]
+    made_up = ["x9$Kq2!vZr7#Lw", "aB3.xY9.kL2.pQ7", "my key is x9$Kq2!vZr7#Lw", "Zk3/Qw8x+Lm2Rt7"]  # credentials invented for this test
+    assert not [v for v in plain if guess_cost.is_secret(v, words)] and all(guess_cost.is_secret(v, words) for v in made_up)
+    long = "".join(random.Random(1).choices("abcdefghijkXYZ0123456789", k=300_000))
+    assert guess_cost.is_secret(long, words)
+
+
 def test_license_markup(spark):
     texts = ["Released under the MIT License.", "Copyright (c) 2020 Some One.\nAll rights reserved.", "licensed under the best apache license", "GNU General Public License, version 3", None, ""]
     rows = spark.createDataFrame(list(enumerate(texts)), "k int, t string").select("k", license_templates.license_matches(F.col("t")).alias("m")).orderBy("k").collect()
@@ -266,6 +287,19 @@ def test_page_text_straight_in_the_body_and_hidden_elements():
     assert dom_trees.extract([page], trees) == [text]
 
 
+def test_apostrophes_in_attributes_and_unclosed_tags():
+    trees, text = dom_trees.trained(), prose(9, 40)
+    assert dom_trees.extract([f"<body><article><p class=don't>{text}</p><p title=\"a > b\">It isn't lost.</p></article>"], trees) == [f"{text}\nIt isn't lost."]
+    assert [len(t) > 0 for t in dom_trees.extract(["<p>x " * 50_000, "<a href='" * 50_000 + "x"], trees)][0]
+
+
+def test_a_long_benchmark_item_is_sent_in_small_pieces(spark):
+    item = prose(1, 20_000)
+    docs = spark.createDataFrame([(1, " ".join(item.split()[15_000:15_030])), (2, prose(2, 50))], "doc_id int, text string")
+    found = winnowing.overlap(docs, spark.createDataFrame([(7, item)], "item_id int, text string")).collect()
+    assert sorted((r.doc_id, r.n_hit) for r in found) == [(1, 30), (2, 0)]
+
+
 def test_empty_tables(spark, docs, scratch_dir):
     none, items = docs.limit(0), spark.createDataFrame([], "item_id bigint, text string")
     assert token_groups.near_duplicates(none).count() == 0
