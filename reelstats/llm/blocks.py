@@ -66,6 +66,7 @@ def by_block(function: Callable[[Block], pa.Array], kind: pa.DataType, block_byt
 
     def apply(texts: pa.Array) -> pa.Array:
         made = [function(block).cast(kind) for block in blocks(texts, block_bytes)]
+        pa.default_memory_pool().release_unused()  # workers stay for later tasks; their free memory shouldn't
         return pa.concat_arrays(made) if made else pa.array([], kind)
 
     return apply

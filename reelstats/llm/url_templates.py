@@ -1,16 +1,17 @@
 """URL filter: templates of paths, judged by the labelled pages that share them.
 
 Each host has a tree of path templates. Segments that vary become wildcards:
-those with digits by their form, and in a node with many different children
-those that are rare and alike. A child with enough pages, or with a clearly
-different share of blocked pages, keeps its name. Within a host, templates whose share of blocked pages doesn't
+those with digits by their form, and under each node the children that are
+rare and alike. A child with enough pages, or with a clearly different share
+of blocked pages, keeps its name. Within a host, templates whose share of blocked pages doesn't
 differ clearly from that of the whole host are merged into it; the others
 stay branches of their own. A branch's purity is its share of blocked pages,
 smoothed towards that of the same template on all hosts, and that one towards
 the share over all labelled pages. Pages of templates that are mostly blocked
 are rejected.
 
-Given rules label the pages they fit, and decide those pages themselves.
+Given rules label the pages they fit, and decide those pages themselves. They
+are looked up in a table, so there may be very many.
 
 A NULL URL, or one without ``://``, has an empty host and path. Repeated rows
 get equal results. Pages are counted by template first, so a host with most
@@ -24,10 +25,10 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstats.sources.output import write_once
+
 #: (verdict, host, beginning of the path).
 RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"), ("allow", "com", "/fr/"), ("block", "com", "/de/")]
-#: Different children from which a node's rare and alike children count as one variable segment.
-MANY_CHILDREN = 50
 #: Pages from which a child isn't rare.
 ENOUGH_PAGES = 5
 #: Labelled pages that a prior share weighs as much as.
@@ -45,11 +46,20 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return host, F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)
 
 
-def best_rule(host: Column, path: Column, rules: list[tuple[str, str, str]]) -> Column:
-    """``struct(length, rule, verdict)`` of the longest rule that fits, or NULL."""
-    fits = lambda h, p: ((host == h) | host.endswith("." + h)) & path.startswith(p)
-    found = [F.when(fits(h, p), F.struct(F.lit(len(h + p)).alias("length"), F.lit(h + p).alias("rule"), F.lit(v).alias("verdict"))) for v, h, p in rules]
-    return F.array_max(F.array(*found)) if found else F.lit(None).cast("struct<length int, rule string, verdict string>")
+def best_rules(sites: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
+    """``host``, ``path`` and ``best`` (``length``, ``rule``, ``verdict``), the longest rule that fits, for those ``sites`` that one fits.
+
+    Each host is looked up with all the domains it lies in, and each path with
+    its beginnings of the lengths that the domain's rules have.
+    """
+    table = sites.sparkSession.createDataFrame([(h, p, v) for v, h, p in rules], "domain string, begins string, verdict string")
+    lengths = table.groupBy("domain").agg(F.collect_set(F.length("begins")).alias("lengths"))
+    labels = F.split("host", r"\.")
+    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
+    inside = sites.distinct().select("host", "path", F.explode(domains).alias("domain")).join(lengths, "domain")
+    begun = inside.select("host", "path", "domain", F.explode("lengths").alias("length")).where(F.col("length") <= F.length("path")).withColumn("begins", F.substring("path", F.lit(1), F.col("length")))
+    rule = F.concat("domain", "begins")
+    return begun.join(table, ["domain", "begins"]).groupBy("host", "path").agg(F.max(F.struct(F.length(rule).alias("length"), rule.alias("rule"), "verdict")).alias("best"))
 
 
 def template_segments(path: Column) -> Column:
@@ -64,7 +74,7 @@ def _differs(b: Column, n: Column, usual: Column) -> Column:
 
 
 def _with_wildcards(counts: DataFrame) -> DataFrame:
-    """``template`` for each (host, segments): rare and alike segments of nodes with many children become ``*``.
+    """``template`` for each (host, segments): rare segments that are like their siblings become ``*``.
 
     A labelled child whose siblings have no labels stays apart, as it says nothing about them.
     """
@@ -72,7 +82,7 @@ def _with_wildcards(counts: DataFrame) -> DataFrame:
     nodes = nodes.withColumn("parent", F.array_join(F.slice("segments", F.lit(1), F.col("level")), "/"))
     node = ["host", "level", "parent"]
     children = nodes.groupBy(*node, "segment").agg(F.sum("pages").alias("pages"), F.sum("labelled").alias("n"), F.sum("blocked").alias("b"))
-    wide = children.groupBy(*node).agg(F.count("*").alias("children"), F.sum("n").alias("all_n"), F.sum("b").alias("all_b")).where(F.col("children") >= MANY_CHILDREN)
+    wide = children.groupBy(*node).agg(F.count("*").alias("children"), F.sum("n").alias("all_n"), F.sum("b").alias("all_b")).where("children > 1")
     others = F.col("all_n") - F.col("n")
     apart = (F.col("n") > 0) & ((others == 0) | _differs(F.col("b"), F.col("n"), (F.col("all_b") - F.col("b")) / F.greatest(others, F.lit(1))))
     rare = children.join(wide, node).where((F.col("pages") < ENOUGH_PAGES) & ~apart).select(*node, "segment")
@@ -85,9 +95,10 @@ def judge(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None) ->
     """For each page (``page_id``, ``url``): ``host``, ``path``, ``rule``, ``template``, ``purity`` and ``verdict``."""
     host, path = host_and_path(F.col("url"))
     cut = pages.select("page_id", host.alias("host"), path.alias("path"))
-    found = cut.select("*", best_rule(F.col("host"), F.col("path"), RULES if rules is None else rules).alias("best"), template_segments(F.col("path")).alias("segments"))
+    fitting = best_rules(cut.select("host", "path"), RULES if rules is None else rules)
+    found = write_once(cut.join(fitting, ["host", "path"], "left").withColumn("segments", template_segments(F.col("path"))), "pages-by-rule")
     blocked = F.when(F.col("best.verdict") == "block", 1)
-    counts = found.groupBy("host", "segments").agg(F.count("*").alias("pages"), F.count("best").alias("labelled"), F.count(blocked).alias("blocked"))
+    counts = write_once(found.groupBy("host", "segments").agg(F.count("*").alias("pages"), F.count("best").alias("labelled"), F.count(blocked).alias("blocked")), "path-counts")
     templates = _with_wildcards(counts)
     sums = lambda *keys: [F.sum(F.sum(c)).over(Window.partitionBy(*keys)) for c in ("blocked", "labelled")]
     branch = templates.groupBy("host", "template").agg(F.sum("blocked").alias("b"), F.sum("labelled").alias("n"),

@@ -242,7 +242,7 @@ def test_blocked_pages_do_not_speak_for_other_sections(spark, sections):
     urls = [f"https://x.com/de/{k}" for k in range(60)] + [f"https://y.com/fr/{k}" for k in range(200)] + [f"https://x.com/{name}/7" for name in names]
     rows = url_templates.judge(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")).where("host = 'x.com'").collect()
     assert {(r.path.startswith("/de/"), r.verdict) for r in rows} == {(True, "block"), (False, "allow")}
-    assert len({r.template for r in rows}) == (41 if sections == 40 else 2)
+    assert len({r.template for r in rows}) == 2
 
 
 def test_many_alike_siblings_speak_for_the_rest(spark):
@@ -253,6 +253,28 @@ def test_many_alike_siblings_speak_for_the_rest(spark):
     assert {(r.template, r.verdict) for r in rows} == {("user/*", "block")}
 
 
+def test_one_more_section_changes_no_verdict(spark):
+    names = [a + b for a in "abcdefgh" for b in "abcdefgh"]
+    rules = [("block", "x.com", f"/{name}") for name in names[:35]] + [("allow", "y.com", "/")]
+    found = []
+    for sections in (48, 49, 50, 51):
+        urls = [f"https://x.com/{name}/1" for name in names[:sections]] + [f"https://y.com/fr/{k}" for k in range(200)]
+        rows = url_templates.judge(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string"), rules).where("host = 'x.com'").collect()
+        found.append({r.path: r.verdict for r in rows})
+    assert all(more[path] == verdict for less, more in zip(found, found[1:]) for path, verdict in less.items())
+
+
+def test_many_rules_equal_a_plain_search(spark):
+    pick = random.Random(6)
+    host, path = lambda: ".".join(pick.choices(["a", "b", "com", "org"], k=pick.randrange(1, 4))), lambda: "/" + "/".join(pick.choices(["x", "y", "xy", "1"], k=pick.randrange(4)))
+    rules = list({(h, p): (pick.choice(["allow", "block"]), h, p) for h, p in ((host(), path()) for _ in range(400))}.values()) + [("block", f"h{k}.net", "/") for k in range(10_000)]
+    urls = [f"https://{host()}{path()}" for _ in range(500)]
+    rows = url_templates.judge(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string"), rules).collect()
+    for r in rows:
+        fits = [(len(h + p), h + p) for _, h, p in rules[:-10_000] if (r.host == h or r.host.endswith("." + h)) and r.path.startswith(p)]
+        assert r.rule == (max(fits)[1] if fits else None)
+
+
 def test_rules_on_deep_paths_leave_their_neighbours_alone(spark):
     rules = [("block", "x.com", "/a/b/c/d/e/f/x/"), ("allow", "y.com", "/")]
     urls = [f"https://x.com/a/b/c/d/e/f/{s}/{k}" for s in "xz" for k in range(20)] + [f"https://y.com/fr/{k}" for k in range(60)]
