@@ -104,7 +104,7 @@ def _tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64, kept between blocks."""
     if not _powers or len(_powers[0]) <= size:
         inverse = np.uint64(pow(int(_BASE), -1, 1 << 64))
-        _powers[:] = [np.cumprod(np.concatenate([[np.uint64(1)], np.full(max(size, BLOCK_BYTES), x)])) for x in (_BASE, inverse)]
+        _powers[:] = [np.cumprod(np.concatenate([[np.uint64(1)], np.full(1 << size.bit_length(), x)])) for x in (_BASE, inverse)]
     return _powers[0], _powers[1]
 
 
