@@ -12,6 +12,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+# A task holds this much of an intermediate table before it writes it: less than Parquet's usual 128 MB, as a Python worker runs beside it.
+SCRATCH_BLOCK_BYTES = 16 << 20
+
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` to ``path`` as Parquet, replacing what an earlier run left there."""
@@ -66,5 +69,5 @@ def scratch_path(spark, name: str) -> str:
 def write_once(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new scratch path and read back: computed once, and safe when executors are lost."""
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", SCRATCH_BLOCK_BYTES).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
