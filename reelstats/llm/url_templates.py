@@ -20,6 +20,7 @@ of the pages adds no more rows to later steps than it has templates.
 
 from __future__ import annotations
 
+import json
 import string
 
 from pyspark.sql import Column, DataFrame, Window
@@ -52,7 +53,8 @@ def best_rules(sites: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame
     Each host is looked up with all the domains it lies in, and each path with
     its beginnings of the lengths that the domain's rules have.
     """
-    table = sites.sparkSession.createDataFrame([(h, p, v) for v, h, p in rules], "domain string, begins string, verdict string")
+    given = F.from_json(F.lit(json.dumps([{"domain": h, "begins": p, "verdict": v} for v, h, p in rules])), "array<struct<domain: string, begins: string, verdict: string>>")
+    table = sites.sparkSession.range(1).select(F.inline(given))
     lengths = table.groupBy("domain").agg(F.collect_set(F.length("begins")).alias("lengths"))
     labels = F.split("host", r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
