@@ -1,14 +1 @@
-"""Report and job plans built from the operators, one module per subject area.
-
-``*.sql`` files beside the modules state, in plain SQL over the same tables,
-what a plan returns; the tests run them on DuckDB and compare.
-"""
-
-from __future__ import annotations
-
-from importlib import resources
-
-
-def plan_sql(name: str) -> str:
-    """The SQL statement stored as ``<name>.sql`` beside the plans."""
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+"""Report and job plans built from the operators, one module per subject area."""

@@ -220,17 +220,6 @@ def actor_rental_counts(spark: SparkSession, source: str | Catalog) -> DataFrame
     return reports.actor_rental_counts(catalog(spark, source))
 
 
-ACTOR_RENTAL_COUNTS_SQL = """
-SELECT a.first_name, a.last_name, count(*) AS rent_quantity
-FROM film_actor fa
-JOIN actor a ON fa.actor_id = a.actor_id
-JOIN film f ON fa.film_id = f.film_id
-JOIN inventory i ON f.film_id = i.film_id
-JOIN rental r ON i.inventory_id = r.inventory_id
-GROUP BY a.first_name, a.last_name
-"""
-
-
 def payments_per_rental_id(spark: SparkSession, source: str | Catalog) -> DataFrame:
     """Sum of every stored payment amount per rental_id."""
     cat = catalog(spark, source)

@@ -123,21 +123,6 @@ def top_revenue_category(spark: SparkSession, source: str | Catalog) -> DataFram
     return totals.join(best, "film_amount", "left_semi").select("name", "film_amount")
 
 
-TOP_REVENUE_CATEGORY_SQL = """
-WITH t AS (
-    SELECT c.name, CAST(sum(p.amount) AS DECIMAL(38, 2)) AS film_amount
-    FROM film_category fc
-    JOIN film f ON fc.film_id = f.film_id
-    JOIN category c ON fc.category_id = c.category_id
-    JOIN inventory i ON f.film_id = i.film_id
-    JOIN rental r ON i.inventory_id = r.inventory_id
-    JOIN payment p ON r.rental_id = p.rental_id
-    GROUP BY c.name
-)
-SELECT name, film_amount FROM t WHERE film_amount = (SELECT max(film_amount) FROM t)
-"""
-
-
 def rank_by_value(df: DataFrame, value: str, k: int, name: str = "rank") -> DataFrame:
     """Rows of ``df`` whose competition rank by ``value`` (largest first) is at most ``k``.
 

@@ -11,7 +11,7 @@ from conftest import data_dir, duck
 from pyspark.sql import functions as F
 
 from reelstats.functions.columns import elapsed_hours, hour_start
-from reelstats.plans import activity, pairs, reports, steps
+from reelstats.plans import activity, pairs, reports, steps, variants
 from reelstats.sources.tables import Catalog
 
 
@@ -43,6 +43,55 @@ def counted(df) -> Counter:
     return Counter(tuple(r) for r in df.collect())
 
 
+def rentals_and_income(rows: Rows) -> tuple[Counter, dict]:
+    """Rental rows of each stored film, and payments for them, once for each rental row."""
+    copies, films, payments = rows.by("inventory", "inventory_id"), rows.by("film", "film_id"), rows.by("payment", "rental_id")
+    rented, income = Counter(), {}
+    for rental in rows.all("rental"):
+        for film in [f["film_id"] for copy in copies.get(rental["inventory_id"], ()) for f in films.get(copy["film_id"], ())]:
+            rented[film] += 1
+            for payment in payments.get(rental["rental_id"], ()):
+                income[film] = income.get(film, 0) + payment["amount"]
+    return rented, income
+
+
+def test_films_per_category(spark, folder):
+    rows, found = Rows(folder), Counter()
+    films, names = rows.by("film", "film_id"), rows.by("category", "category_id")
+    for link in rows.all("film_category"):
+        for category in names.get(link["category_id"], ()):
+            if link["film_id"] in films:
+                found[category["name"]] += len(films[link["film_id"]]) * (category["name"] is not None)
+    assert counted(reports.films_per_category(spark, data_dir(folder))) == Counter(found.items())
+
+
+def test_rentals_per_actor_name(spark, folder):
+    rows, found = Rows(folder), Counter()
+    rented, actors = rentals_and_income(rows)[0], rows.by("actor", "actor_id")
+    for part in rows.all("film_actor"):
+        for actor in actors.get(part["actor_id"], ()) if rented[part["film_id"]] else ():
+            found[actor["first_name"], actor["last_name"]] += rented[part["film_id"]]
+    assert counted(steps.actor_rental_counts(spark, data_dir(folder))) == Counter((*name, n) for name, n in found.items())
+    first = sorted(found.items(), key=lambda item: (-item[1], *((name is not None, name or "") for name in item[0])))[:10]
+    assert [tuple(r) for r in reports.top_actors_by_rentals(spark, data_dir(folder)).collect()] == [(*name, n) for name, n in first]
+
+
+def test_income_per_category(spark, folder):
+    rows, found = Rows(folder), {}
+    income, names = rentals_and_income(rows)[1], rows.by("category", "category_id")
+    for link in rows.all("film_category"):
+        for category in names.get(link["category_id"], ()) if link["film_id"] in income else ():
+            found[category["name"]] = found.get(category["name"], 0) + income[link["film_id"]]
+    assert counted(reports.revenue_per_category(spark, data_dir(folder))) == Counter(found.items())
+    assert counted(variants.top_revenue_category(spark, data_dir(folder))) == Counter(item for item in found.items() if item[1] == max(found.values()))
+
+
+def test_titles_without_copies(spark, folder):
+    rows = Rows(folder)
+    copies = rows.by("inventory", "film_id")
+    assert [r.title for r in reports.films_not_in_inventory(spark, data_dir(folder)).collect()] == sorted(f["title"] for f in rows.all("film") if f["film_id"] not in copies)
+
+
 def test_store_city_activity(spark, folder):
     rows, found = Rows(folder), Counter()
     copies, renters, stores = rows.by("inventory", "inventory_id"), rows.by("renter", "customer_id"), rows.by("store", "store_id")

@@ -1,24 +1,12 @@
-"""The seven reports against plain join-then-group SQL run on DuckDB."""
+"""The order of the seven reports' rows, and their plans."""
 
 from __future__ import annotations
 
-import pytest
-from conftest import assert_same_bag, data_dir, duck
+from conftest import data_dir
 
-from reelstats.plans import plan_sql, reports
+from reelstats.plans import reports
 from reelstats.sources.tables import Catalog
 
-FOLDERS = ["sf0.001", "sf0.01", "odd"]
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", ["films_per_category", "top_actors_by_rentals", "revenue_per_category", "films_not_in_inventory"])
-def test_report_matches_sql(spark, folder, name):
-    cat = Catalog(spark, data_dir(folder))
-    df = reports.REPORTS[name](spark, cat)
-    assert_same_bag(df, duck(data_dir(folder)), plan_sql(name))
-
-
 def _values(df, col):
     return [r[col] for r in df.collect()]
 

@@ -22,7 +22,6 @@ CASES = [
     (steps.rentals_per_copy, steps.RENTALS_PER_COPY_SQL),
     (steps.rentals_per_customer_store, steps.RENTALS_PER_CUSTOMER_STORE_SQL),
     (steps.category_name_counts, steps.CATEGORY_NAME_COUNTS_SQL),
-    (steps.actor_rental_counts, steps.ACTOR_RENTAL_COUNTS_SQL),
     (steps.payments_per_rental_id, steps.PAYMENTS_PER_RENTAL_ID_SQL),
     (steps.hours_per_customer_film, steps.HOURS_PER_CUSTOMER_FILM_SQL),
     (steps.films_by_rentals, steps.FILMS_BY_RENTALS_SQL),
@@ -34,7 +33,6 @@ CASES = [
     (variants.rental_hours, variants.RENTAL_HOURS_SQL),
     (variants.rentals_per_film, variants.RENTALS_PER_FILM_SQL),
     (variants.revenue_per_film, variants.REVENUE_PER_FILM_SQL),
-    (variants.top_revenue_category, variants.TOP_REVENUE_CATEGORY_SQL),
     (variants.city_customer_activity, variants.CITY_CUSTOMER_ACTIVITY_SQL),
 ]
 
