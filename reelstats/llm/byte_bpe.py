@@ -48,6 +48,8 @@ NEW_LETTERS = [
 NEW_NUMBERS = [(0x10D40, 0x10D49), (0x116D0, 0x116E3), (0x11BF0, 0x11BF9), (0x16130, 0x16139), (0x16D70, 0x16D79), (0x1CCF0, 0x1CCF9), (0x1E5F1, 0x1E5FA)]
 STRETCH = 256
 LONG_PIECE = 48
+#: Bytes of text worked on at once where memory matters more than speed.
+SMALL_BLOCK_BYTES = 1 << 19
 NO_PAIR = np.int32(2**31 - 1)
 
 
@@ -270,7 +272,7 @@ def encode_ids(text: Column, ranks_path: str) -> Column:
     kind = pa.list_(pa.int32())
 
     def body(texts: pa.Array) -> pa.Array:
-        return by_block(lambda block: encode_block(block, vocabulary(ranks_path)).field("ids"), kind)(texts)
+        return by_block(lambda block: encode_block(block, vocabulary(ranks_path)).field("ids"), kind, SMALL_BLOCK_BYTES)(texts)
 
     body.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     return F.arrow_udf(body, "array<int>").asNondeterministic()(text)
