@@ -6,8 +6,8 @@ number cannot be avoided; what matters is that no task holds a whole hot
 group. The inputs are first reduced to distinct (member, key) rows, the
 self-join is a sort-merge join whose skewed partitions adaptive execution
 splits (``spark.sql.adaptive.skewJoin.enabled``), and the count per pair is
-partially aggregated before its shuffle. The co-rental pairs set the largest
-renters apart before pairing, and the cast-similarity join drops, before the
+partially aggregated before its shuffle. Films in the same baskets are counted
+without moving the pairs, with the largest baskets set apart, and the cast-similarity join drops, before the
 join, pairs whose cast sizes alone rule out the threshold.
 """
 
@@ -23,6 +23,10 @@ from reelstats.sources.tables import Catalog, catalog
 
 DEFAULT_MIN_CUSTOMERS = 3
 DEFAULT_JACCARD_THRESHOLD = 0.5
+# Bits available for set-apart baskets in one BIGINT mask.
+MASK_BITS = 62
+# Pairs of films, repeats included, that one task counts.
+PAIRS_PER_TASK = 2_000_000
 
 
 def cast_links(cat: Catalog) -> DataFrame:
@@ -67,19 +71,68 @@ GROUP BY 1, 2
 """
 
 
+def _basket_lists(baskets: DataFrame, min_customers: int) -> tuple[DataFrame, DataFrame, int]:
+    """Baskets, given as distinct (customer_id, film_id), made ready for counting sets held by ``min_customers`` of them.
+
+    The ``min_customers - 1`` largest baskets (the walk-in account above all)
+    would produce the most sets. They are set apart, each as one bit of a
+    per-film mask: the bits left when the masks of a set's films are ANDed are
+    the set-apart baskets that hold it. A set that no other basket holds has
+    too few baskets, so nothing is missed and every count is exact.
+
+    Returns the films in enough baskets (film_id, customers, mask); the other
+    baskets as (films, mask, later, later_masks) with no film chosen yet and
+    all in ``later``, rarest film first, so that no film is followed by many
+    others in many baskets; and the number of tasks to count in.
+    """
+    order = [F.desc("n"), F.asc("customer_id")]
+    sizes = baskets.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+    largest = top_k(sizes, min(min_customers - 1, MASK_BITS), order)
+    # At most 62 rows, each given its own bit; the broadcast is bounded.
+    bits = F.broadcast(largest.select("customer_id", F.pow(F.lit(2), F.row_number().over(Window.orderBy(*order)) - 1).cast("bigint").alias("bit")))
+    pairs = sizes.join(bits, "customer_id", "left_anti").agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0
+    marked = baskets.join(bits, "customer_id", "left")
+    films = marked.groupBy("film_id").agg(
+        F.count(F.lit(1)).alias("customers"), F.coalesce(F.bit_or("bit"), F.lit(0)).alias("mask")).where(F.col("customers") >= min_customers)
+    lists = marked.where("bit is null").join(films, "film_id").groupBy("customer_id").agg(
+        F.array_sort(F.collect_list(F.struct("customers", "film_id", "mask"))).alias("_films"))
+    lists = lists.select(F.array().cast("array<bigint>").alias("films"), F.lit(-1).cast("bigint").alias("mask"),
+                         F.col("_films.film_id").alias("later"), F.col("_films.mask").alias("later_masks"))
+    return films, lists, int(pairs // PAIRS_PER_TASK) + 1
+
+
+def _choose_next(lists: DataFrame) -> DataFrame:
+    """``lists`` with each film of ``later`` in turn moved to ``films``, followed by those behind it."""
+    rest = lambda column: F.slice(column, F.col("_place") + 2, F.size(column))
+    return (
+        lists.select("*", F.posexplode("later").alias("_place", "_next")).where(F.col("_place") < F.size("later") - 1)
+        .select(F.concat("films", F.array("_next")).alias("films"), F.col("mask").bitwiseAND(F.col("later_masks")[F.col("_place")]).alias("mask"),
+                rest("later").alias("later"), rest("later_masks").alias("later_masks"))
+    )
+
+
+def _count_sets(lists: DataFrame, tasks: int, min_customers: int) -> DataFrame:
+    """(films, added, mask, customers) for ``films`` with one film of ``later``, where enough baskets hold them.
+
+    Lists of the same ``films`` meet in one task before they are taken apart,
+    so the sets themselves are never moved, and a task holds a bounded number.
+    """
+    return (
+        lists.repartition(tasks, "films")
+        .select("films", "mask", F.inline(F.arrays_zip(F.col("later").alias("added"), F.col("later_masks").alias("added_mask"))))
+        .groupBy("films", "added")
+        .agg(F.count(F.lit(1)).alias("_n"), F.max(F.col("mask").bitwiseAND(F.col("added_mask"))).alias("mask"))
+        .select("films", "added", "mask", (F.col("_n") + F.bit_count("mask")).alias("customers"))
+        .where(F.col("customers") >= min_customers)
+    )
+
+
 def film_co_rental_pairs(
     spark: SparkSession, source: str | Catalog, min_customers: int = DEFAULT_MIN_CUSTOMERS
 ) -> DataFrame:
     """Pairs of films (a < b) rented by at least ``min_customers`` common customers (current rentals).
 
-    The customers with the most distinct films (the walk-in account above
-    all) would each produce the square of their film count in pairs. So the
-    ``min_customers - 1`` largest renters are set apart, each as one bit of
-    a per-film mask. Pairs are formed from the other customers only and
-    counted in one aggregation that also ANDs the two films' masks; the
-    bits left are the set-apart customers who rented both films. A pair that
-    no ordinary customer rented has at most ``min_customers - 1`` renters,
-    so nothing qualifying is missed and every count is exact.
+    Baskets are counted as :func:`_basket_lists` describes.
     """
     if min_customers < 1:
         raise ValueError("min_customers must be at least 1")
@@ -93,32 +146,10 @@ def film_co_rental_pairs(
         .select("customer_id", "film_id")
         .distinct()
     )
-    largest = top_k(rented.groupBy("customer_id").agg(F.count(F.lit(1)).alias("films")), min(min_customers - 1, MASK_BITS),
-                    [F.desc("films"), F.asc("customer_id")])
-    # At most min_customers - 1 rows and no more than a BIGINT has bits, each given its own; the broadcast is bounded.
-    hot_bits = largest.select(
-        "customer_id",
-        F.pow(F.lit(2), F.row_number().over(Window.orderBy(F.desc("films"), F.asc("customer_id"))) - 1)
-        .cast("bigint").alias("bit"))
-    film_masks = (
-        rented.join(F.broadcast(hot_bits), "customer_id")
-        .groupBy("film_id").agg(F.bit_or("bit").alias("mask"))
-    )
-    ordinary = (
-        rented.join(F.broadcast(hot_bits.select("customer_id")), "customer_id", "left_anti")
-        .join(film_masks, "film_id", "left")
-        .select("customer_id", "film_id", F.coalesce("mask", F.lit(0)).alias("mask"))
-    )
-    left = ordinary.select("customer_id", F.col("film_id").alias("film_a"), F.col("mask").alias("mask_a"))
-    right = ordinary.select("customer_id", F.col("film_id").alias("film_b"), F.col("mask").alias("mask_b"))
-    return (
-        left.join(right, "customer_id")
-        .where(F.col("film_a") < F.col("film_b"))
-        .groupBy("film_a", "film_b")
-        .agg(F.count(F.lit(1)).alias("_ordinary"), F.max(F.col("mask_a").bitwiseAND(F.col("mask_b"))).alias("_both"))
-        .select("film_a", "film_b", (F.col("_ordinary") + F.bit_count("_both")).alias("customers"))
-        .where(F.col("customers") >= min_customers)
-    )
+    _, lists, tasks = _basket_lists(write_once(rented, "baskets"), min_customers)
+    pairs = _count_sets(_choose_next(lists), tasks, min_customers)
+    first = F.col("films")[0]
+    return pairs.select(F.least(first, "added").alias("film_a"), F.greatest(first, "added").alias("film_b"), "customers")
 
 
 FILM_CO_RENTAL_PAIRS_SQL = f"""
@@ -177,8 +208,6 @@ WHERE shared / (sa.size + sb.size - shared) >= {DEFAULT_JACCARD_THRESHOLD}
 
 DEFAULT_MIN_BASKETS = 50
 DEFAULT_MAX_SET_SIZE = 3
-# Bits available for set-apart baskets in one BIGINT mask.
-MASK_BITS = 62
 
 
 def _baskets(cat: Catalog) -> DataFrame:

@@ -141,3 +141,12 @@ def test_frequent_sets_of_any_size(spark):
     got = {tuple(r.films): r.customers for r in pairs.frequent_film_sets(spark, cat, min_customers=2, max_size=4).collect()}
     assert got == {k: v for k, v in counts.items() if v >= 2}
     assert max(map(len, got)) > 3
+
+
+def test_film_pairs_are_counted_in_more_tasks_when_there_are_more_pairs(spark, monkeypatch):
+    folder = data_dir("sf0.001")
+    want = {tuple(r) for r in pairs.film_co_rental_pairs(spark, folder).collect()}
+    monkeypatch.setattr(pairs, "PAIRS_PER_TASK", 500)
+    split = pairs.film_co_rental_pairs(spark, folder)
+    assert split.rdd.getNumPartitions() > 8  # the session's shuffle partitions
+    assert {tuple(r) for r in split.collect()} == want
