@@ -232,71 +232,33 @@ def frequent_film_sets(
     """Sets of 1 to ``max_size`` films (ids ascending) contained in at least ``min_customers`` baskets.
 
     Level-wise counting (Apriori): a set can only be frequent if each of its
-    subsets is, so level n only counts sets built from frequent sets of
-    level n - 1, and each basket is first cut to its frequent films. The
-    ``min_customers - 1`` largest baskets (the walk-in account above all)
-    would produce the most combinations, so, as in
-    :func:`film_co_rental_pairs`, they are set apart as bits of a per-film
-    mask and counted by ANDing the masks of a set's films; a set no ordinary
-    basket holds has fewer than ``min_customers`` baskets.
+    subsets is, so before a set grows, its baskets are cut to the films that
+    are frequent together with it. Baskets are counted as
+    :func:`_basket_lists` describes.
     """
     if max_size < 1:
         raise ValueError("max_size must be at least 1")
     if min_customers < 1:
         raise ValueError("min_customers must be at least 1")
     cat = catalog(spark, source)
-    baskets = _baskets(cat)
-    singles = baskets.groupBy("film_id").agg(F.count(F.lit(1)).alias("customers")).where(
-        F.col("customers") >= min_customers)
-    result = singles.select(F.array("film_id").alias("films"), "customers")
-    if max_size == 1:
-        return result
-    held = min(min_customers - 1, MASK_BITS)
-    largest = top_k(baskets.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")), held,
-                    [F.desc("n"), F.asc("customer_id")])
-    # At most 62 rows, each given its own bit; the broadcast is bounded.
-    bits = largest.select("customer_id", F.pow(F.lit(2), F.row_number().over(
-        Window.orderBy(F.desc("n"), F.asc("customer_id"))) - 1).cast("bigint").alias("bit"))
-    kept = baskets.join(singles.select("film_id"), "film_id", "left_semi")
-    masks = kept.join(F.broadcast(bits), "customer_id").groupBy("film_id").agg(F.bit_or("bit").alias("mask"))
-    ordinary = (
-        kept.join(F.broadcast(bits.select("customer_id")), "customer_id", "left_anti")
-        .join(masks, "film_id", "left")
-        .select("customer_id", "film_id", F.coalesce("mask", F.lit(0)).alias("mask"))
-    )
-
-    # Each level extends the baskets' sets of the level before by one later film.
-    inside = ordinary.select("customer_id", F.array("film_id").alias("films"), "mask")
-    later = ordinary.select("customer_id", F.col("film_id").alias("added"), F.col("mask").alias("added_mask"))
-    frequent = None
+    films, lists, tasks = _basket_lists(write_once(_baskets(cat), "baskets"), min_customers)
+    result = films.select(F.array("film_id").alias("films"), "customers")
     for size in range(2, max_size + 1):
-        if frequent is None:
-            grown = inside.join(later, "customer_id").where(F.col("films")[0] < F.col("added"))
-        else:
-            grown = inside.join(_extensions(frequent, size), "films").join(later, ["customer_id", "added"])
-        inside = grown.select("customer_id", F.concat("films", F.array("added")).alias("films"),
-                              F.col("mask").bitwiseAND(F.col("added_mask")).alias("mask"))
-        frequent = (
-            inside.groupBy("films").agg(F.count(F.lit(1)).alias("_n"), F.max("mask").alias("_all"))
-            .select("films", (F.col("_n") + F.bit_count("_all")).alias("customers"))
-            .where(F.col("customers") >= min_customers)
-        )
-        if max_size > 3:  # each level uses the one before several times
-            inside, frequent = write_once(inside, "film-sets-held"), write_once(frequent, "film-sets")
-        result = result.unionByName(frequent)
+        lists = _choose_next(lists)
+        frequent = write_once(_count_sets(lists, tasks, min_customers), "film-sets")
+        result = result.unionByName(frequent.select(F.array_sort(F.concat("films", F.array("added"))).alias("films"), "customers"))
+        if size < max_size:
+            lists = _cut_to_frequent(lists, frequent)
     return result
 
 
-def _extensions(frequent: DataFrame, size: int) -> DataFrame:
-    """Sets of ``size`` films that may be frequent, as (films, added): the set without its last film, and that film.
-
-    The sets without the last, the last but one, and the first film are all in ``frequent``.
-    """
-    known = frequent.select("films", F.slice("films", 1, size - 2).alias("shared"), F.col("films")[size - 2].alias("last"))
-    pairs = known.join(known.select("shared", F.col("last").alias("added")), "shared").where(F.col("last") < F.col("added"))
-    rest = F.concat(F.slice("films", 2, size - 2), F.array("added"))
-    return pairs.select("films", "added", rest.alias("rest")).join(
-        frequent.select(F.col("films").alias("rest")), "rest", "left_semi").select("films", "added")
+def _cut_to_frequent(lists: DataFrame, frequent: DataFrame) -> DataFrame:
+    """``lists`` with only those ``later`` films that are frequent together with ``films``, and the masks of both together."""
+    partners = frequent.groupBy("films").agg(F.collect_list(F.struct("added", "mask")).alias("_with"))
+    partners = partners.select("films", F.col("_with.added").alias("_added"), F.col("_with.mask").alias("_masks"))
+    kept = lists.join(partners, "films").withColumn("later", F.array_intersect("later", "_added")).where(F.size("later") > 1)
+    masks = F.transform("later", lambda film: F.element_at("_masks", F.array_position("_added", film).cast("int")))
+    return kept.select("films", "mask", "later", masks.alias("later_masks"))
 
 
 FREQUENT_FILM_SETS_SQL = f"""

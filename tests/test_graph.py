@@ -150,3 +150,12 @@ def test_film_pairs_are_counted_in_more_tasks_when_there_are_more_pairs(spark, m
     split = pairs.film_co_rental_pairs(spark, folder)
     assert split.rdd.getNumPartitions() > 8  # the session's shuffle partitions
     assert {tuple(r) for r in split.collect()} == want
+
+
+def test_film_sets_are_not_moved_between_tasks_to_be_counted(spark):
+    lists = spark.createDataFrame([([1], 0, [2, 3], [0, 0]), ([1], 0, [2], [0]), ([2], 0, [3], [0])],
+                                  "films array<bigint>, mask bigint, later array<bigint>, later_masks array<bigint>")
+    counted = pairs._count_sets(lists, 3, 2)
+    assert [(r.films, r.added, r.customers) for r in counted.collect()] == [([1], 2, 2)]
+    plan = counted._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.index("Generate") < plan.index("Exchange hashpartitioning")
