@@ -7,18 +7,25 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.columns import elapsed_micros, money
 from reelstats.operators.sweep import running_sum
+from reelstats.operators.versions import current_rentals
 from reelstats.plans.facts import CURRENT_RENTAL_SQL, PAYMENT_ONCE_SQL, payments_once, rentals_now
 from reelstats.sources.output import write_once
 from reelstats.sources.tables import Catalog, catalog
 
 
-def level_changes(events: DataFrame, keys: list[str], level: Column) -> DataFrame:
+# Rental rows for each task that sorts loans: this bounds its memory at any size of the feed.
+RENTALS_PER_TASK = 500_000
+
+
+def level_changes(events: DataFrame, keys: list[str], level: Column, tasks: int) -> DataFrame:
     """The moments (``at``) at which a running total of ``delta`` per key reaches ``level`` (``change`` 1) or leaves it (-1).
 
-    Steps of one moment count together, so periods that touch are one.
+    Steps of one moment count together, so periods that touch are one. Each
+    key's steps are spread over ``tasks`` by month.
     """
-    steps = events.groupBy(*keys, "at").agg(F.sum("delta").alias("delta")).where("delta != 0").withColumn("day", F.to_date("at"))
-    known = running_sum(steps, keys, "day", [F.col("at")], "delta", "total")
+    dealt = events.withColumn("month", F.trunc("at", "month")).repartition(tasks, *keys, "month")
+    steps = dealt.groupBy(*keys, "month", "at").agg(F.sum("delta").alias("delta")).where("delta != 0")
+    known = running_sum(steps, keys, "month", [F.col("at")], "delta", "total", tasks)
     reached = lambda total: (total >= level).cast("int")
     return known.withColumn("change", reached(F.col("total")) - reached(F.col("total") - F.col("delta"))).where("change != 0")
 
@@ -28,19 +35,22 @@ def film_stockouts(spark: SparkSession, source: str | Catalog) -> DataFrame:
 
     Loans of a copy are first merged into the times it was away; these are
     then counted per film and store. An open loan lasts until the last moment
-    known from any rental.
+    known from any rental. The number of tasks follows from the rental rows.
     """
     cat = catalog(spark, source)
-    loans = write_once(rentals_now(cat, "inventory_id", "rental_date", "return_date"), "loans")
+    rental = cat.table("rental", "rental_id", "last_update", "inventory_id", "rental_date", "return_date")
+    tasks = rental.count() // RENTALS_PER_TASK + 1
+    states = rental.select("rental_id", "last_update", "inventory_id", "rental_date", "return_date").repartition(tasks, "rental_id")
+    loans = write_once(current_rentals(states).select("inventory_id", "rental_date", "return_date"), "loans")
     last = loans.agg(F.greatest(F.max("rental_date"), F.max("return_date")).alias("last"))
     known = loans.where("inventory_id is not null").crossJoin(F.broadcast(last)).withColumn("end", F.coalesce("return_date", "last")).where("end > rental_date")  # last: one row
     ends = F.explode(F.array(F.struct(F.col("rental_date").alias("at"), F.lit(1).alias("delta")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("delta"))))
-    away = level_changes(known.select("inventory_id", ends.alias("step")).select("inventory_id", "step.*"), ["inventory_id"], F.lit(1))
+    away = level_changes(known.select("inventory_id", ends.alias("step")).select("inventory_id", "step.*"), ["inventory_id"], F.lit(1), tasks)
     place = ["film_id", "store_id"]
     stock = cat.table("inventory").select("inventory_id", *place).where("film_id is not null and store_id is not null")
     copies = stock.groupBy(*place).agg(F.count("*").alias("copies"))
-    out = away.select("inventory_id", "at", F.col("change").alias("delta")).join(stock, "inventory_id").join(copies, place)
-    changes = level_changes(out, [*place, "copies"], F.col("copies"))
+    out = away.select("inventory_id", "at", F.col("change").alias("delta")).repartition(tasks, "inventory_id").join(stock.join(copies, place), "inventory_id")
+    changes = level_changes(out, [*place, "copies"], F.col("copies"), tasks)
     micros = elapsed_micros(F.lit("1970-01-01").cast("timestamp_ntz"), "at").cast("decimal(20,0)")
     told = changes.groupBy(*place, "copies").agg(F.count_if(F.col("change") == 1).alias("stockouts"), F.sum(-F.col("change") * micros).alias("micros"))
     return told.select(*place, "copies", "stockouts", (F.col("micros").cast("double") / 1e6 / 3600).alias("hours"))

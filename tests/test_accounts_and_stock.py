@@ -66,6 +66,17 @@ def test_stockouts_by_the_hour(spark, seed):
     assert {r.film_id: (r.copies, r.stockouts, r.hours) for r in stock.film_stockouts(spark, Catalog(spark, frames=stored)).collect()} == wanted
 
 
+def test_stockouts_take_more_tasks_for_more_rentals(spark, monkeypatch):
+    _, _, stored = made(spark, 5)
+    stored["inventory"] = spark.createDataFrame([(copy, copy, 1) for copy in range(1, 7)], "inventory_id long, film_id long, store_id long")
+    find = lambda: stock.film_stockouts(spark, Catalog(spark, frames=stored))
+    in_one = sorted(find().collect())
+    monkeypatch.setattr(stock, "RENTALS_PER_TASK", 40)
+    spread = find()
+    assert sorted(spread.collect()) == in_one and in_one
+    assert ", 12), REPARTITION_BY_NUM" in spread._jdf.queryExecution().executedPlan().toString()  # 450 rental rows
+
+
 def test_copies_are_shared_by_exact_remainders(spark):
     big = 3_000_000_000_001  # remainders that differ by one in a trillion
     rows = [(1, 1, 5, 1), (1, 2, 0, 1), (1, 3, 0, 1), (2, 1, 1, big), (2, 2, 0, big + 1), (3, 1, 4, 0), (4, 9, 0, 7)]
