@@ -426,19 +426,17 @@ FROM {child} c"""
 
 
 def profile_table(name: str, df: DataFrame) -> DataFrame:
-    """(table_name, column_name, rows, nulls, distinct_values) for every column of ``df``, exact."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count(F.col(c)).alias(f"n{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"d{i}"))
-    totals = df.agg(*aggs)
-    per_column = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), (F.col("rows") - F.col(f"n{i}")).alias("nulls"),
-                 F.col(f"d{i}").alias("distinct_values"))
-        for i, c in enumerate(df.columns)
-    ])
-    return totals.select(F.lit(name).alias("table_name"), "rows", F.inline(per_column)).select(
-        "table_name", "column_name", "rows", "nulls", "distinct_values")
+    """(table_name, column_name, rows, nulls, distinct_values) for every column of ``df``, exact.
+
+    Each column is counted on its own, so a task holds the values of one column at a time, not of all.
+    """
+    def profile(column: str) -> DataFrame:
+        held = df.select(F.col(column).alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+        total = lambda n: F.coalesce(F.sum(n), F.lit(0)).cast("bigint")
+        return held.agg(total(F.col("n")).alias("rows"), total(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"), F.count("value").alias("distinct_values")).select(
+            F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), "rows", "nulls", "distinct_values")
+
+    return reduce(DataFrame.unionByName, map(profile, df.columns))
 
 
 def table_profile(spark: SparkSession, source: str | Catalog, out_root: str | None = None) -> DataFrame:

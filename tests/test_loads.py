@@ -150,3 +150,11 @@ def test_quarantine_reasons_in_order(spark):
     got = {r.rental_id: r.reason for r in loads.quarantine_rentals(rental, inventory, renter).collect()}
     assert got == {1: "null_inventory", 2: "unknown_inventory", 3: "null_customer", 4: "unknown_customer",
                    5: "return_before_rental", 6: None}
+
+
+def test_profile_holds_one_column_at_a_time(spark):
+    rows = spark.createDataFrame([(1, "a", []), (1, None, ["x"]), (2, "A", ["x"]), (None, "a", None)], "id long, name string, tags array<string>")
+    found = loads.profile_table("t", rows)
+    assert sorted(map(tuple, found.collect())) == [("t", "id", 4, 1, 2), ("t", "name", 4, 1, 2), ("t", "tags", 4, 1, 2)]
+    assert sorted(map(tuple, loads.profile_table("t", rows.limit(0)).collect())) == [("t", c, 0, 0, 0) for c in ("id", "name", "tags")]
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()  # which repeats each row for every column
