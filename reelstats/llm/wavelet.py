@@ -54,11 +54,11 @@ class WaveletMatrix:
         zeros = np.empty(depth, np.int64)
         ids = ids.astype(np.uint16 if depth <= 16 else np.uint32)
         for level in range(depth):
-            ones = (ids >> (depth - 1 - level) & 1).astype(bool)
+            ones = (ids & ids.dtype.type(1 << (depth - 1 - level))) != 0
             planes[level] = np.packbits(ones)
-            low = ids[~ones]
+            low = np.compress(~ones, ids)  # several times as fast as ids[~ones]
             zeros[level] = len(low)
-            ids = np.concatenate([low, ids[ones]])
+            ids = np.concatenate([low, np.compress(ones, ids)])
         return cls(planes, zeros, len(ids))
 
     def _count(self) -> np.ndarray:
@@ -159,7 +159,8 @@ def _stem(word: str) -> str:
 def _learn(new: list[str], path: str) -> None:
     """Encode words that aren't known yet."""
     tokenizer, known = _tokenizer(path)
-    stems = list({".", ",", *map(_stem, new)} - known.keys())
+    stopped = {word: stem for word in new if word[-1] in ".," and (stem := _stem(word)) != word}
+    stems = [word for word in {".", ",", *stopped.values(), *(word for word in new if word not in stopped)} if word not in known]
     plain = [word for word in stems if word.isascii() and word.isalpha()]
     known.update((word, _packed([token.id for token in tokenizer.model.tokenize(word.lower())])) for word in plain)
     rest = [word for word in stems if word not in known]
@@ -170,7 +171,7 @@ def _learn(new: list[str], path: str) -> None:
         cuts = np.searchsorted([first for first, _ in coded.offsets], begins).tolist()
         ids = coded.ids
         known.update((word, _packed(ids[a:b])) for word, a, b in zip(some, cuts[:-1], cuts[1:]))
-    known.update((word, known[_stem(word)] + known[word[-1]]) for word in new if word not in known)
+    known.update((word, known[stem] + known[word[-1]]) for word, stem in stopped.items())
 
 
 def encode_block(block: Block, path: str) -> tuple[np.ndarray, np.ndarray]:
@@ -189,7 +190,7 @@ def encode_block(block: Block, path: str) -> tuple[np.ndarray, np.ndarray]:
     if len(known) > CACHED_WORDS:
         known.clear()
     _learn([word for word in found if word not in known], path)
-    ids = [known[word] for word in found]
+    ids = list(map(known.__getitem__, found))
     flat, begins = spread(np.frombuffer(b"".join(ids), np.int32), np.cumsum([0, *map(len, ids)]) // 4, chosen)
     return flat, begins[texts]
 
