@@ -12,9 +12,13 @@ linked if they share at least 80 of 100 elements of their union.
    tokens: that which shares most of its own with others, such as the text that
    many copies were made from. Linked sets need no more comparing with each
    other. They form groups, cut into parts of about ``GROUP_TOKENS`` tokens.
+   Before whole sets are moved to each other, their outlines are compared:
+   bits that each token flips. Sets differ in at least as many tokens as
+   their outlines do in bits, which rules out most pairs.
 4. **Token-group matrix.** For each first token, the groups that have it are
    listed. The number of such tokens bounds what a set can have in common with
    any member of a group; where it can't reach 80 %, the group is left out.
+   So is a group of one set if the outlines differ in too many bits.
 5. **Opening.** The set is counted against the union of all tokens of each
    remaining group. Only if that can reach 80 % is the group opened and each
    member compared in full.
@@ -35,7 +39,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.llm.blocks import LOWER, SPACES, Block, by_block, lists, mix, span_hashes, words
@@ -51,6 +55,8 @@ GROUP_TOKENS = 20_000
 FIELD_BITS = 25
 SAMPLED_SETS = 16
 FREQUENT_FROM = 2
+#: 64-bit numbers of an outline; a power of two.
+OUTLINE_WORDS = 16
 
 
 def token_sets(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -80,6 +86,15 @@ def _set_ids(flat: np.ndarray, firsts: np.ndarray) -> pa.Array:
     return pa.array(mix(sums).view(np.int64), mask=~full)
 
 
+def outlines(flat: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """``OUTLINE_WORDS`` numbers for each set: every token flips one of their bits, so what two sets share leaves no difference."""
+    bits = np.zeros((len(firsts) - 1) * OUTLINE_WORDS, np.uint64)
+    own = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts)) * OUTLINE_WORDS
+    high = flat >> np.uint64(32)
+    np.bitwise_xor.at(bits, own + (high >> np.uint64(6)).astype(np.int64) % OUTLINE_WORDS, np.uint64(1) << (high & np.uint64(63)))
+    return bits
+
+
 def _udf(function, arrow: pa.DataType, ddl: str):
     def body(texts: pa.Array) -> pa.Array:
         return by_block(function, arrow, TEXT_BYTES)(texts)
@@ -115,6 +130,11 @@ def bit_field(values: DataFrame) -> np.ndarray:
     return field
 
 
+def _short(token: str) -> Column:
+    """A token's lower bits, for counts that only fill a bit field: less to move, and tokens taken for one another are few and set no bit too few."""
+    return F.col(token).bitwiseAND((1 << 40) - 1).alias("token")
+
+
 def set_tokens(text: Column, key: Column, wanted) -> Column:
     """``struct(set, tokens)``: the set's number and all its tokens; none for rows whose ``key`` isn't ``wanted`` (numbers to flags)."""
     kind = pa.struct([("set", pa.int64()), ("tokens", pa.list_(pa.int64()))])
@@ -134,11 +154,11 @@ def set_tokens(text: Column, key: Column, wanted) -> Column:
 
 
 def first_tokens(text: Column, frequent: np.ndarray, shared: np.ndarray | None = None) -> Column:
-    """``struct(set, size, shared, tokens)``: those first tokens of which similar sets must share one, frequent ones last.
+    """``struct(set, size, shared, tokens, outline)``: those first tokens of which similar sets must share one, frequent ones last.
 
     With a field of ``shared`` tokens the others are only left out, and a set none of whose partners could be similar enough has none.
     """
-    kind = pa.struct([("set", pa.int64()), ("size", pa.int64()), ("shared", pa.int64()), ("tokens", pa.list_(pa.int64()))])
+    kind = pa.struct([("set", pa.int64()), ("size", pa.int64()), ("shared", pa.int64()), ("tokens", pa.list_(pa.int64())), ("outline", pa.list_(pa.int64()))])
 
     def tokens(block: Block) -> pa.Array:
         flat, firsts = token_sets(block)
@@ -150,16 +170,17 @@ def first_tokens(text: Column, frequent: np.ndarray, shared: np.ndarray | None =
             if shared is not None:
                 chosen[-1] = chosen[-1][in_field(shared, chosen[-1])]
         sizes = np.array(list(map(len, chosen)), np.int64)
-        return pa.StructArray.from_arrays([_set_ids(flat, firsts), pa.array(np.diff(firsts)), pa.array(sizes), lists(np.concatenate([*chosen, flat[:0]]).view(np.int64), np.append(0, np.cumsum(sizes)))], fields=list(kind))
+        outline = lists(outlines(flat, firsts).view(np.int64), np.arange(len(firsts)) * OUTLINE_WORDS)
+        return pa.StructArray.from_arrays([_set_ids(flat, firsts), pa.array(np.diff(firsts)), pa.array(sizes), lists(np.concatenate([*chosen, flat[:0]]).view(np.int64), np.append(0, np.cumsum(sizes))), outline], fields=list(kind))
 
-    return _udf(tokens, kind, "set bigint, size bigint, shared bigint, tokens array<bigint>")(text)
+    return _udf(tokens, kind, "set bigint, size bigint, shared bigint, tokens array<bigint>, outline array<bigint>")(text)
 
 
 def _frequent_tokens(docs: DataFrame) -> np.ndarray:
     """A bit for each hash of a token that many texts hold."""
     sampled = lambda keys: keys % np.uint64(SAMPLED_SETS) == 0
     some = docs.select(set_tokens(F.col("text"), F.xxhash64("text"), sampled).alias("own")).groupBy("own.set").agg(F.any_value("own.tokens").alias("tokens"))
-    return bit_field(some.select(F.explode("tokens").alias("token")).groupBy("token").count().where(F.col("count") >= FREQUENT_FROM).select("token"))
+    return bit_field(some.select(F.explode("tokens").alias("token")).groupBy(_short("token")).count().where(F.col("count") >= FREQUENT_FROM).select("token"))
 
 
 def _node() -> Column:
@@ -194,25 +215,35 @@ def _may_link(common: Column, small: Column, large: Column) -> Column:
     return 9 * (common + _behind(large)) >= 4 * (small + large)
 
 
+def _alike(a: str, b: str) -> Column:
+    """Whether the outlines of two sets (columns ``a_size``, ``a_outline`` and so on) allow them to be similar: those differ in at most a ninth of both sizes."""
+    differing = F.zip_with(f"{a}_outline", f"{b}_outline", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return 9 * F.aggregate(differing, F.lit(0), lambda total, bits: total + bits) <= F.col(f"{a}_size") + F.col(f"{b}_size")
+
+
+def _side(matrix: DataFrame, name: str, *columns: str) -> DataFrame:
+    return matrix.select(F.col("set").alias(name), *(F.col(column).alias(f"{name}_{column}") for column in columns))
+
+
 def _shared_first_tokens(docs: DataFrame) -> DataFrame:
-    """``set``, ``size``, and those first ``tokens`` that another set has as well; ``shared`` is their number."""
+    """``set``, ``size``, ``outline``, and those first ``tokens`` that another set has as well; ``shared`` is their number."""
     frequent = _frequent_tokens(docs)
     first = docs.select(first_tokens(F.col("text"), frequent).alias("own")).select("own.set", F.explode("own.tokens").alias("token"))
-    shared = bit_field(first.groupBy("token").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high").select("token"))
+    shared = bit_field(first.groupBy(_short("token")).agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high").select("token"))
     own = docs.select(first_tokens(F.col("text"), frequent, shared).alias("own")).select("own.*").where("shared > 0")
-    return own.groupBy("set").agg(F.any_value(F.struct("size", "shared", "tokens")).alias("own")).select("set", "own.*")
+    return own.groupBy("set").agg(F.any_value(F.struct("size", "shared", "tokens", "outline")).alias("own")).select("set", "own.*")
 
 
 def _central_pairs(matrix: DataFrame) -> DataFrame:
     """``a`` and ``b``: each set with the one that is most central for at least half of its tokens, if they may be similar."""
     share = F.col("shared") / (F.col("size") - _behind(F.col("size")))
-    known = matrix.select("set", "size", "shared", share.alias("share"), F.explode("tokens").alias("token"))
-    central = known.groupBy("token").agg(F.max(F.struct("share", "size", "set")).alias("first"), F.count("*").alias("sets")).where("sets > 1")
-    met = known.join(central.select("token", F.col("first.set").alias("b")), "token").where("set != b").groupBy("set", "b").agg(F.count("*").alias("common"), F.any_value("shared").alias("shared"))
+    known = matrix.select("set", "size", "shared", F.explode("tokens").alias("token"))
+    central = F.max(F.struct(share.alias("share"), "size", "set")).over(Window.partitionBy("token"))
+    met = known.select("set", "shared", central["set"].alias("b")).where("set != b").groupBy("set", "b").agg(F.count("*").alias("common"), F.any_value("shared").alias("shared"))
     pairs = write_once(met.where(2 * F.col("common") >= F.col("shared")).select(F.col("set").alias("a"), "b"), "central-sets")
-    side = lambda name: matrix.select(F.col("set").alias(name), F.col("size").alias(f"{name}_size"), F.col("tokens").alias(f"{name}_tokens"))
+    side = lambda name: _side(matrix, name, "size", "tokens", "outline")
     common = F.size(F.array_intersect("a_tokens", "b_tokens"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(_may_link(common, F.least("a_size", "b_size"), F.greatest("a_size", "b_size"))).select("a", "b")
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(_alike("a", "b") & _may_link(common, F.least("a_size", "b_size"), F.greatest("a_size", "b_size"))).select("a", "b")
 
 
 def _groups_to_ask(matrix: DataFrame, groups: DataFrame) -> DataFrame:
@@ -235,8 +266,12 @@ def _groups_to_ask(matrix: DataFrame, groups: DataFrame) -> DataFrame:
     spare = ((F.col("most") >= size) & (F.col("spare_if_larger") >= 4 * size)) | ((F.col("least") < size) & (F.col("spare_if_smaller") + 9 * _behind(size) >= 4 * size))
     smaller = (F.col("sets") < F.col("other_sets")) | ((F.col("sets") == F.col("other_sets")) & (F.col("own") < F.col("component")))
     met = asking.join(cells, "token").where(smaller & near & may(shared) & spare)
-    counted = met.groupBy("a", "size", "component", "parts").agg(F.count("*").alias("common"), F.min("least").alias("least"), F.max("most").alias("most"))
-    return counted.where(may(F.col("common"))).select("a", "component", "parts")
+    counted = met.groupBy("a", "size", "component", "parts").agg(F.count("*").alias("common"), F.min("least").alias("least"), F.max("most").alias("most"), F.max("other_sets").alias("other_sets"))
+    found = write_once(counted.where(may(F.col("common"))).select("a", "component", "parts", "other_sets"), "groups-to-ask")
+    side = lambda name: _side(matrix, name, "size", "outline")
+    single = found.where("other_sets = 1").withColumnRenamed("component", "b")  # named by its only set
+    alike = single.join(side("a"), "a").join(side("b"), "b").where(_alike("a", "b"))
+    return found.where("other_sets > 1").select("a", "component", "parts").unionAll(alike.select("a", "b", "parts"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -51,3 +51,17 @@ def test_no_link_is_lost_among_many_alike(spark, monkeypatch, seed):
     rows = {k: " ".join(words) for k, words in enumerate(texts)}
     found = token_groups.near_duplicates(spark.createDataFrame(list(rows.items()), "doc_id bigint, text string").repartition(6))
     assert {r.doc_id: r.component_id for r in found.collect()} == groups(rows)
+
+
+def test_sets_that_differ_too_much_are_ruled_out_by_their_outlines(spark):
+    pick = random.Random(4)
+    words = lambda n: ["".join(pick.choices("etaoinshr", k=8)) for _ in range(n)]
+    base = words(400)
+    texts = [base, base[:-1] + words(1), *(base[:260] + words(140) for _ in range(20))]  # one near copy, and texts that share two thirds
+    docs = spark.createDataFrame([(k, " ".join(text)) for k, text in enumerate(texts)], "doc_id bigint, text string")
+    matrix = token_groups._shared_first_tokens(docs).localCheckpoint()
+    pairs = {frozenset(pair) for pair in token_groups._central_pairs(matrix).collect()}
+    sets = {r.doc_id: r.set for r in docs.select("doc_id", token_groups.set_profile(docs.text).alias("own")).select("doc_id", "own.set").collect()}
+    assert len(matrix.collect()) == len(texts)
+    assert pairs <= {frozenset((sets[0], sets[1]))}
+    assert {r.component_id for r in token_groups.near_duplicates(docs).collect() if r.doc_id < 2} == {0}
